@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import stats
+from earshot.operators import profiles, review, stats, trends
 from earshot.sources import tables
 
 # Default month range of the range reports.
@@ -152,3 +152,95 @@ def range_date_range(spark: SparkSession, root: str, start_month: str | None = D
 def range_peak_month(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                      end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
     return stats.range_peak_month(_plays(spark, root), start_month, end_month)
+
+
+# Time-of-day profiles.
+
+def daypart_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and daypart: exact minutes and unrounded share."""
+    return profiles.daypart_shares(_plays(spark, root))
+
+
+def listening_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: the all-time time-of-day profile."""
+    return profiles.listening_profile(_plays(spark, root))
+
+
+def range_profile(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
+                  end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: the profile within a month range, from whole minutes per hour."""
+    return profiles.range_profile(_plays(spark, root), start_month, end_month)
+
+
+# Multi-year trend.
+
+def year_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and year: baseline, partial, kept, low-signal and stable flags."""
+    return trends.year_quality(_plays(spark, root))
+
+
+def year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and year: change in minutes and percent from the previous year."""
+    return trends.year_over_year(_plays(spark, root))
+
+
+def trend_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: peak and lowest kept year."""
+    return trends.trend_extremes(_plays(spark, root))
+
+
+def trend_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: growth, decline and recovery spans."""
+    return trends.trend_segments(_plays(spark, root))
+
+
+def trend_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: increasing, decreasing, stable or volatile."""
+    return trends.trend_direction(_plays(spark, root))
+
+
+def platform_switch(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: possible platform switch flag and data confidence."""
+    return trends.platform_switch(_plays(spark, root))
+
+
+def trend_insights(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: the ordered trend sentences."""
+    return trends.trend_insights(_plays(spark, root))
+
+
+def trend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: the complete multi-year trend record."""
+    return trends.trend_report(_plays(spark, root))
+
+
+# Year in review.
+
+def review_years(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: eligible review years with totals and the default year."""
+    return review.review_years(_plays(spark, root))
+
+
+def review_top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and eligible year: the five artists with the most minutes."""
+    return review.review_top_artists(_plays(spark, root))
+
+
+def review_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and eligible year: the five tracks with the most minutes."""
+    return review.review_top_tracks(_plays(spark, root))
+
+
+def review_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and eligible year: peak month and peak hour."""
+    return review.review_peaks(_plays(spark, root))
+
+
+def review_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and eligible year: daypart shares and primary daypart."""
+    return review.review_profile(_plays(spark, root))
+
+
+def year_in_review(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: the review record of the latest eligible year."""
+    return review.year_in_review(_plays(spark, root))
