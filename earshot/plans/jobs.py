@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import profiles, review, stats, trends
+from earshot.operators import archives, ingest, profiles, reports, review, stats, trends, validation
+from earshot.plans import onboarding
 from earshot.sources import tables
 
 # Default month range of the range reports.
@@ -244,3 +245,149 @@ def review_profile(spark: SparkSession, root: str) -> DataFrame:
 def year_in_review(spark: SparkSession, root: str) -> DataFrame:
     """Per listener: the review record of the latest eligible year."""
     return review.year_in_review(_plays(spark, root))
+
+
+# Dashboard reports.
+
+def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: the dashboard summary."""
+    return reports.dashboard_summary(_plays(spark, root))
+
+
+def range_dashboard(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
+                    end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: the dashboard within a month range with series and top 25 rankings."""
+    return reports.range_dashboard(_plays(spark, root), start_month, end_month)
+
+
+def insight_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: up to five narrative dashboard cards."""
+    return reports.insight_cards(reports.dashboard_summary(_plays(spark, root)))
+
+
+def history_headline(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: the one-sentence headline of their history."""
+    return reports.history_headline(reports.dashboard_summary(_plays(spark, root)))
+
+
+# Uploaded archives and their validation.
+
+def _archive_tables(spark: SparkSession, root: str):
+    return tables.uploads(spark, root), tables.archive_members(spark, root), tables.history_files(spark, root)
+
+
+def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: its JSON history files in import order."""
+    up, mem, _ = _archive_tables(spark, root)
+    return archives.manifest(up, mem)
+
+
+def zip_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per ZIP upload: accept, or the first safety rule it fails."""
+    up, mem, hf = _archive_tables(spark, root)
+    return archives.zip_audit(up, mem, hf)
+
+
+def detect_export_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload with files: account-export markers and the export type."""
+    up, mem, _ = _archive_tables(spark, root)
+    return archives.detect_export_type(archives.manifest(up, mem))
+
+
+def _validation(spark: SparkSession, root: str, as_of: str = validation.DEFAULT_AS_OF) -> validation.Validation:
+    up, mem, hf = _archive_tables(spark, root)
+    return validation.Validation(up, mem, hf, _plays(spark, root), as_of)
+
+
+def validation_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Files and entries each upload's validation inspects."""
+    return _validation(spark, root).sample()
+
+
+def archive_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: validation issues in report order."""
+    return _validation(spark, root).issues()
+
+
+def archive_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: sampled entries, URI coverage and expected-key match."""
+    return _validation(spark, root).completeness()
+
+
+def archive_timespan(spark: SparkSession, root: str) -> DataFrame:
+    """Per upload: earliest and latest parsable timestamp in the sample."""
+    return _validation(spark, root).timespan()
+
+
+def recommend_mode(spark: SparkSession, root: str, as_of: str = validation.DEFAULT_AS_OF) -> DataFrame:
+    """Per upload: backfill or top-up recommendation with its reason."""
+    return _validation(spark, root, as_of).recommendation()
+
+
+def validate_archive(spark: SparkSession, root: str, as_of: str = validation.DEFAULT_AS_OF,
+                     generated_at: str = onboarding.DEFAULT_GENERATED_AT) -> DataFrame:
+    """Per upload: the full validation report, also exported as JSON documents."""
+    return onboarding.validate_and_export(spark, _validation(spark, root, as_of), generated_at)
+
+
+# Reading and importing history files.
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of every valid JSON array body."""
+    return ingest.read_history(tables.history_files(spark, root))
+
+
+def read_zip_history(spark: SparkSession, root: str) -> DataFrame:
+    """Elements of the JSON members of accepted ZIP uploads."""
+    up, mem, hf = _archive_tables(spark, root)
+    return ingest.read_zip_history(up, mem, hf)
+
+
+def normalize_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Every history entry with a track URI as a cleaned, fingerprinted store row."""
+    return ingest.normalize_plays(tables.uploads(spark, root), tables.history_files(spark, root))
+
+
+def dedupe_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The first cleaned entry per listener and fingerprint across all uploads."""
+    return ingest.dedupe_plays(tables.uploads(spark, root), tables.history_files(spark, root))
+
+
+def import_history(spark: SparkSession, root: str) -> DataFrame:
+    """Import every directory upload into a copy-on-append store; per-file counts."""
+    return onboarding.import_directories(spark, root)
+
+
+def import_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Gate and import every upload; one report row per upload."""
+    return onboarding.import_all(spark, root).uploads
+
+
+def resume_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import all accepted uploads in resumable steps; the whole store afterwards."""
+    return onboarding.resumable_import(spark, root)
+
+
+def onboard_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every upload, then import those not blocked; one record per upload."""
+    return onboarding.onboard(spark, root)
+
+
+def refresh_touched_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Import all uploads, then recompute dashboards only for listeners that gained plays."""
+    return onboarding.refresh_touched(spark, root)
+
+
+def repair_store_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the store keeping the earliest row per listener and fingerprint."""
+    return onboarding.repair_store(spark, root)
+
+
+def export_report(spark: SparkSession, root: str, generated_at: str = onboarding.DEFAULT_GENERATED_AT) -> DataFrame:
+    """Write each listener's dashboard summary as a JSON document; the documents."""
+    return onboarding.export_summaries(spark, _plays(spark, root), generated_at)
+
+
+def all_year_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Year-in-review records for every eligible year, written partitioned by year."""
+    return onboarding.write_all_year_reviews(spark, _plays(spark, root))
