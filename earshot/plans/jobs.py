@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import archives, ingest, profiles, reports, review, stats, trends, validation
 from earshot.plans import onboarding
+from earshot.plans.workspace import run_folder
+from earshot.streaming import incremental, rollups
 from earshot.sources import tables
 
 # Default month range of the range reports.
@@ -391,3 +393,26 @@ def export_report(spark: SparkSession, root: str, generated_at: str = onboarding
 def all_year_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Year-in-review records for every eligible year, written partitioned by year."""
     return onboarding.write_all_year_reviews(spark, _plays(spark, root))
+
+
+# Streams.
+
+def incremental_import_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream history files into a store; the plays the stream added."""
+    work = work or run_folder(spark, "import-stream")
+    store = onboarding.new_store(spark, root, work)
+    return incremental.incremental_import(
+        spark, tables.uploads(spark, root), tables.archive_members(spark, root),
+        tables.table_path(root, "history_files"), store, work)
+
+
+def stream_listener_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the store; per-listener totals over distinct fingerprints."""
+    work = work or run_folder(spark, "listener-totals")
+    return rollups.listener_totals_stream(spark, tables.table_path(root, "plays"), work)
+
+
+def stream_monthly_rollup(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the store; per-listener monthly plays and minutes over distinct fingerprints."""
+    work = work or run_folder(spark, "monthly-rollup")
+    return rollups.monthly_rollup_stream(spark, tables.table_path(root, "plays"), work)

@@ -18,12 +18,18 @@ is truncated, text must be an integer literal, `true` is 1, anything else is
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's functions with each task, so executors need only the
+# standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Keys a history entry is expected to carry (validation measures these).
 EXPECTED_KEYS = (
     "ts",
@@ -45,7 +51,6 @@ ELEMENT_SCHEMA = (
 _WS = " \t\n\r"
 _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 _SKIP_TRUE = (1, True, "1", "true", "True")
-_decoder = json.JSONDecoder()
 
 
 def _skip_ws(s: str, i: int) -> int:
@@ -62,13 +67,14 @@ def split_array(text: str) -> tuple[str, list[tuple[str, object]]]:
     and `unparsable` otherwise. Element text is exactly as it stands in the
     document, without the surrounding white space and commas.
     """
+    decoder = json.JSONDecoder()
     n = len(text)
     i = _skip_ws(text, 0)
     if i >= n:
         return FILE_UNPARSABLE, []
     if text[i] != "[":
         try:
-            _, end = _decoder.raw_decode(text, i)
+            _, end = decoder.raw_decode(text, i)
         except ValueError:
             return FILE_UNPARSABLE, []
         return (FILE_NOT_ARRAY if _skip_ws(text, end) == n else FILE_UNPARSABLE), []
@@ -79,7 +85,7 @@ def split_array(text: str) -> tuple[str, list[tuple[str, object]]]:
     else:
         while True:
             try:
-                value, end = _decoder.raw_decode(text, i)
+                value, end = decoder.raw_decode(text, i)
             except ValueError:
                 return FILE_UNPARSABLE, []
             out.append((text[i:end], value))
