@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder path for one run of job `name`."""
     return f"{checkpoint_root(spark)}/earshot/{name}-{uuid.uuid4().hex}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage, for results read by several branches.
+
+    Uses a reliable checkpoint in the shared checkpoint folder, so a lost
+    executor does not force recomputing the input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import parse_instant, round_exact
+from earshot.functions.workspace import reuse
 from earshot.operators.archives import detect_export_type, manifest, zip_audit
 from earshot.operators.stats import store_state
 from earshot.sources.history import EXPECTED_KEYS, FILE_NOT_ARRAY, FILE_OK, FILE_UNPARSABLE, split_history_files
@@ -153,11 +154,13 @@ class Validation:
     def __init__(self, uploads: DataFrame, members: DataFrame, history_files: DataFrame, plays: DataFrame,
                  as_of: str = DEFAULT_AS_OF):
         self.uploads = uploads
-        self.files = manifest(uploads, members)
-        self.audit = zip_audit(uploads, members, history_files)
+        # Listing-level results and the parsed sample feed every report
+        # field, so each is computed once.
+        self.files = reuse(manifest(uploads, members))
+        self.audit = reuse(zip_audit(uploads, members, history_files))
         self.inspected = eligible_files(uploads, self.files, self.audit)
         self.sampled = sample_files(self.inspected)
-        self.elements = sample_elements(self.sampled, history_files)
+        self.elements = reuse(sample_elements(self.sampled, history_files))
         self.exports = detect_export_type(self.files)
         self.state = store_state(plays)
         self.as_of = as_of

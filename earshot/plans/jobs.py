@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.functions.workspace import run_folder
 from earshot.operators import archives, ingest, profiles, reports, review, stats, trends, validation
 from earshot.plans import onboarding
-from earshot.plans.workspace import run_folder
 from earshot.streaming import incremental, rollups
 from earshot.sources import tables
 

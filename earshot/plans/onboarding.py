@@ -1,7 +1,7 @@
 """End-to-end jobs that write: imports, onboarding, store repair and exports.
 
 Each job works in a fresh run folder under the cluster's checkpoint folder
-(`earshot.plans.workspace`). The given plays table is read-only; a job's
+(`earshot.functions.workspace`). The given plays table is read-only; a job's
 store is that table plus the batches the job appends, so the input is never
 modified and a job can be re-run from scratch.
 """
@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.workspace import reuse, run_folder
 from earshot.operators import archives, reports, review, validation
 from earshot.plans.imports import Importer, summarize_uploads, upload_gates
 from earshot.plans.store import PlayStore, rename
-from earshot.plans.workspace import run_folder
 from earshot.sources import tables
 
 DEFAULT_GENERATED_AT = "2027-01-01T00:00:00Z"
@@ -61,8 +61,8 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
     """
     work = work or run_folder(spark, "import-archive")
     up, mem, hf = _inputs(spark, root)
-    files = archives.manifest(up, mem)
-    gates = upload_gates(up, mem, hf, files)
+    files = reuse(archives.manifest(up, mem))
+    gates = reuse(upload_gates(up, mem, hf, files))
     selected = gates.filter(F.col("reason").isNull())
     if refused is not None:
         selected = selected.join(refused, "archive_id", "left_anti")
@@ -94,8 +94,9 @@ def validate_and_export(spark: SparkSession, v: validation.Validation, generated
                         folder: str | None = None) -> DataFrame:
     """Validation reports, also written as JSON documents under meta and data."""
     folder = folder or run_folder(spark, "validation-reports")
-    rep = v.report()
-    reports.export_documents(rep, generated_at, by=["archive_id"]).select("document").write.text(folder)
+    v.report().write.parquet(f"{folder}/reports")
+    rep = spark.read.parquet(f"{folder}/reports")
+    reports.export_documents(rep, generated_at, by=["archive_id"]).select("document").write.text(f"{folder}/json")
     return rep
 
 
