@@ -31,48 +31,58 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, TS_PATTERN, i)
+def _field(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
 
 
-def _int_or_zero(c: Column) -> Column:
-    return F.coalesce(F.nullif(c, F.lit("")).try_cast("int"), F.lit(0))
+def epoch_seconds(ts: str | Column) -> Column:
+    """UTC seconds since 1970 of a timestamp text, or null if it does not parse.
+
+    One regular-expression check validates the layout; the fields are then
+    read by position and combined arithmetically, so no time-zone object is
+    built per row. Impossible dates such as day 32 give null.
+    """
+    c = col(ts)
+    has_time = F.length(c) > 10
+    hour = F.when(has_time, _field(c, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, _field(c, 15, 2)).otherwise(F.lit(0))
+    second = F.when(F.substring(c, 17, 1) == ":", _field(c, 18, 2)).otherwise(F.lit(0))
+    tail = F.substring(c, -6, 6)
+    sign = F.substring(tail, 1, 1)
+    offset = F.when(has_time & sign.isin("+", "-"),
+                    (_field(tail, 2, 2) * 60 + _field(tail, 5, 2)) * F.when(sign == "-", -1).otherwise(1)
+                    ).otherwise(F.lit(0))
+    local = F.try_make_timestamp_ntz(_field(c, 1, 4), _field(c, 6, 2), _field(c, 9, 2), hour, minute,
+                                     second.cast("decimal(16,6)"))
+    seconds = (F.unix_date(local.cast("date")).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
+               - offset * 60)
+    return F.when(c.rlike(TS_PATTERN) & local.isNotNull(), seconds)
 
 
 def parse_instant(ts: str | Column) -> Column:
     """The instant a timestamp text names, or null if it does not parse.
 
-    A missing offset means UTC; a bare date is midnight. Impossible dates
-    such as day 32 give null.
+    A missing offset means UTC; a bare date is midnight. Fractions of a
+    second are kept to the microsecond.
     """
     c = col(ts)
-    fraction = F.substring(_part(c, 7), 1, 7)
-    seconds = _int_or_zero(_part(c, 6)).cast("decimal(16,6)") + F.coalesce(
-        F.concat(F.lit("0"), F.nullif(fraction, F.lit(""))).try_cast("decimal(16,6)"),
-        F.lit(0).cast("decimal(16,6)"),
-    )
-    offset = _part(c, 8)
-    zone = F.when(offset.isin("", "Z"), F.lit("UTC")).otherwise(offset)
-    made = F.try_make_timestamp(
-        _part(c, 1).try_cast("int"),
-        _part(c, 2).try_cast("int"),
-        _part(c, 3).try_cast("int"),
-        _int_or_zero(_part(c, 4)),
-        _int_or_zero(_part(c, 5)),
-        seconds,
-        zone,
-    )
-    return F.when(c.rlike(TS_PATTERN), made)
+    digits = F.regexp_extract(c, r"^.{19}\.(\d+)", 1)
+    micros = F.coalesce(F.rpad(F.substring(digits, 1, 6), 6, "0").try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.timestamp_micros(epoch_seconds(c) * 1_000_000 + F.when(digits != "", micros).otherwise(0))
+
+
+def hour_of_seconds(seconds: Column) -> Column:
+    return F.pmod(F.floor(seconds / 3600), F.lit(24)).cast("int")
 
 
 def utc_hour_of(instant: Column) -> Column:
     """UTC hour of day of a timestamp, whatever the session time zone."""
-    return F.pmod(F.floor(F.unix_seconds(instant) / 3600), F.lit(24)).cast("int")
+    return hour_of_seconds(F.unix_seconds(instant))
 
 
 def utc_hour(ts: str | Column) -> Column:
     """UTC hour of day of a timestamp text, null if it does not parse."""
-    return utc_hour_of(parse_instant(ts))
+    return hour_of_seconds(epoch_seconds(ts))
 
 
 def daypart(hour: str | Column) -> Column:

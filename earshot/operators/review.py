@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.columns import DAYPARTS, parse_instant, utc_hour_of, whole_minutes
+from earshot.functions.columns import DAYPARTS, epoch_seconds, hour_of_seconds, whole_minutes
 from earshot.operators.profiles import first_max_daypart
 
 LISTENER = ("listener_id",)
@@ -27,14 +27,14 @@ HOURS = range(24)
 
 def _parsed(plays: DataFrame, by: Sequence[str], *cols: str) -> DataFrame:
     """Plays whose timestamp parses, with their integer year and UTC hour."""
-    inst = parse_instant("ts")
-    rows = plays.select(
+    rows = plays.select(*by, *cols, "ms_played", epoch_seconds("ts").alias("_secs"), "ts")
+    rows = rows.filter(F.col("_secs").isNotNull())
+    return rows.select(
         *by, *cols, "ms_played",
-        F.when(inst.isNotNull(), F.substring("ts", 1, 4).try_cast("int")).alias("year"),
-        F.when(inst.isNotNull(), F.substring("ts", 6, 2)).alias("month_of_year"),
-        utc_hour_of(inst).alias("hour"),
+        F.substring("ts", 1, 4).try_cast("int").alias("year"),
+        F.substring("ts", 6, 2).alias("month_of_year"),
+        hour_of_seconds(F.col("_secs")).alias("hour"),
     )
-    return rows.filter(F.col("year").isNotNull())
 
 
 def year_figures(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:

@@ -35,7 +35,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.columns import parse_instant, whole_minutes
+from earshot.functions.columns import epoch_seconds, whole_minutes
 
 LISTENER = ("listener_id",)
 EN_DASH = "–"
@@ -46,7 +46,7 @@ NOT_ENOUGH = "Not enough data for trend analysis"
 
 def parsed_year(ts: str = "ts"):
     """Integer year of a timestamp whose text parses, else null."""
-    return F.when(parse_instant(ts).isNotNull(), F.substring(F.col(ts), 1, 4).try_cast("int"))
+    return F.when(epoch_seconds(ts).isNotNull(), F.substring(F.col(ts), 1, 4).try_cast("int"))
 
 
 def yearly_series(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:

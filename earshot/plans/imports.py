@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.archives import detect_export_type, manifest, zip_audit
+from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_export_type, manifest, zip_audit
 from earshot.operators.ingest import (
     STORE_FIELDS,
     first_per_fingerprint,
@@ -49,9 +49,13 @@ FILE_REPORT_SCHEMA = (
 )
 
 
-def upload_gates(uploads: DataFrame, members: DataFrame, history_files: DataFrame,
+def upload_gates(uploads: DataFrame, members: DataFrame, history_files: DataFrame | None = None,
                  files: DataFrame | None = None) -> DataFrame:
-    """Per upload: `reason` it is refused for (null if accepted), first failing gate first."""
+    """Per upload: `reason` it is refused for (null if accepted), first failing gate first.
+
+    Without `history_files` the ZIP body-length rule is left to the import,
+    which measures bodies while parsing them instead of reading them twice.
+    """
     files = manifest(uploads, members) if files is None else files
     audit = zip_audit(uploads, members, history_files).select("archive_id", F.col("rule").alias("_rule"))
     exports = detect_export_type(files).select("archive_id", "markers")
@@ -72,6 +76,7 @@ class ImportRun:
     """Outputs of one import run."""
 
     files: DataFrame      # per-file report, FILE_REPORT_SCHEMA plus listener_id and order columns
+    refused: DataFrame    # (archive_id, member_ord) of ZIP uploads refused for a body over the limit
     store: PlayStore
 
 
@@ -97,15 +102,18 @@ class Importer:
     def _report(self, chunk: str) -> str:
         return f"{self.work}/reports/{chunk}"
 
+    def _refused(self, chunk: str) -> str:
+        return f"{self.work}/reports/{chunk}/refused"
+
     def run(self, selected: DataFrame, files: DataFrame, history_files: DataFrame,
             chunk: str | None = None, stop_after: int | None = None) -> ImportRun:
-        """Import `selected` uploads (archive_id, listener_id, uploaded_ts).
+        """Import `selected` uploads (archive_id, listener_id, uploaded_ts, kind).
 
         `files` is the manifest; `chunk` a time unit for `date_trunc` that
         splits uploads into steps ("month", "day", ...), or None for one step.
         `stop_after` stops after that many steps, as a crash would.
         """
-        sel = selected.select("archive_id", "listener_id", "uploaded_ts").withColumn("_chunk", _chunk_key(chunk))
+        sel = selected.select("archive_id", "listener_id", "uploaded_ts", "kind").withColumn("_chunk", _chunk_key(chunk))
         chunks = [r[0] for r in sel.select("_chunk").distinct().orderBy("_chunk").collect()]
         ran = 0
         for name in chunks:
@@ -116,9 +124,13 @@ class Importer:
             part = sel.filter(F.col("_chunk") == name).drop("_chunk")
             self._step(name, part, files, history_files)
             ran += 1
-        reports = [self._report(c) for c in chunks]
-        report = self.spark.read.parquet(*reports) if reports else self.spark.createDataFrame([], _REPORT_WITH_KEYS)
-        return ImportRun(files=report, store=self.store)
+        if chunks:
+            report = self.spark.read.parquet(*[f"{self._report(c)}/files" for c in chunks])
+            refused = self.spark.read.parquet(*[self._refused(c) for c in chunks])
+        else:
+            report = self.spark.createDataFrame([], _REPORT_WITH_KEYS)
+            refused = self.spark.createDataFrame([], "archive_id bigint, member_ord int")
+        return ImportRun(files=report, refused=refused, store=self.store)
 
     def _step(self, name: str, uploads_part: DataFrame, files: DataFrame, history_files: DataFrame) -> None:
         batch = f"{self.tag}-{name}"
@@ -131,8 +143,18 @@ class Importer:
         parsed_path = f"{self.work}/parsed/{name}-{_uid()}"
         split_unique(bodies).drop("path").write.parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
-        el = parsed.join(f.select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts"),
-                         ["archive_id", "member_ord"])
+        # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.
+        too_long = (
+            parsed.filter(F.col("n_bytes") > MAX_ZIP_FILE_UNCOMPRESSED_BYTES)
+            .join(f.filter(F.col("kind") == "zip").select("archive_id", "member_ord"), ["archive_id", "member_ord"])
+            .groupBy("archive_id").agg(F.min("member_ord").alias("member_ord"))
+        )
+        tmp = f"{self.work}/reports-staging/{name}-{_uid()}"
+        too_long.write.parquet(f"{tmp}/refused")
+        refused = self.spark.read.parquet(f"{tmp}/refused")
+        el = parsed.join(refused.select("archive_id"), "archive_id", "left_anti").join(
+            f.select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts"),
+            ["archive_id", "member_ord"])
         entries = with_fingerprint(el.filter(F.col("entry_ord").isNotNull()))
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
         winners = first_per_fingerprint(entries, order, ["member_ord", *STORE_FIELDS])
@@ -141,8 +163,7 @@ class Importer:
         staged_rows = new.withColumn("play_id", F.lit(max_id + 1) + F.monotonically_increasing_id())
         staged = self._stage_with_source(staged_rows, batch)
         report = self._file_report(el, self.spark.read.parquet(staged), before)
-        tmp = f"{self.work}/reports-staging/{name}-{_uid()}"
-        report.write.parquet(tmp)
+        report.write.parquet(f"{tmp}/files")
         if not path_exists(self.spark, self._report(name)):
             rename(self.spark, tmp, self._report(name))
         self.store.commit(staged, batch)
@@ -193,11 +214,17 @@ def _uid() -> str:
     return uuid.uuid4().hex
 
 
-def summarize_uploads(gates: DataFrame, file_report: DataFrame, store_before: DataFrame) -> DataFrame:
+def summarize_uploads(gates: DataFrame, file_report: DataFrame, store_before: DataFrame,
+                      refused: DataFrame | None = None) -> DataFrame:
     """One row per upload: status, refusal reason, summed counts, store size and outcome.
 
-    `store_before` is the store as it was before the import.
+    `store_before` is the store as it was before the import; `refused` lists
+    uploads the import refused for an over-long body (ZIP rule 12).
     """
+    if refused is not None:
+        late = refused.select("archive_id", F.lit("zip_rule_12").alias("_late"))
+        gates = gates.join(late, "archive_id", "left").withColumn(
+            "reason", F.coalesce("reason", "_late")).drop("_late")
     per = file_report.groupBy("archive_id").agg(
         F.count(F.lit(1)).alias("files_processed"),
         F.sum("attempted").alias("attempted"),

@@ -61,8 +61,8 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
     """
     work = work or run_folder(spark, "import-archive")
     up, mem, hf = _inputs(spark, root)
-    files = reuse(archives.manifest(up, mem))
-    gates = reuse(upload_gates(up, mem, hf, files))
+    files = archives.manifest(up, mem)
+    gates = reuse(upload_gates(up, mem, None, files))
     selected = gates.filter(F.col("reason").isNull())
     if refused is not None:
         selected = selected.join(refused, "archive_id", "left_anti")
@@ -70,7 +70,7 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
     store = new_store(spark, root, work)
     before = store.read()
     run = Importer(spark, store, work).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
-    return ArchiveImport(uploads=summarize_uploads(gates, run.files, before), files=run.files,
+    return ArchiveImport(uploads=summarize_uploads(gates, run.files, before, run.refused), files=run.files,
                          store=store, before=before)
 
 

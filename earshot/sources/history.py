@@ -42,7 +42,7 @@ EXPECTED_KEYS = (
 FILE_OK, FILE_UNPARSABLE, FILE_NOT_ARRAY = "ok", "unparsable", "not_array"
 
 ELEMENT_SCHEMA = (
-    "archive_id bigint, member_ord int, path string, status string, n_entries int, "
+    "archive_id bigint, member_ord int, path string, n_bytes bigint, status string, n_entries int, "
     "entry_ord int, entry string, kind string, has_uri boolean, key_count int, "
     "ts string, track_uri string, track_name string, artist_name string, album_name string, "
     "platform string, ms_played bigint, ms_text string, skipped boolean"
@@ -194,13 +194,13 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
         for archive_id, member_ord, path, body in zip(
             pdf["archive_id"], pdf["member_ord"], pdf["path"], pdf["body"]
         ):
+            raw = bytes(body)
             try:
-                text = bytes(body).decode("utf-8")
-                status, elements = split_array(text)
-            except (UnicodeDecodeError, RecursionError, TypeError):
+                status, elements = split_array(raw.decode("utf-8"))
+            except (UnicodeDecodeError, RecursionError):
                 status, elements = FILE_UNPARSABLE, []
             n = len(elements) if status == FILE_OK else None
-            head = (int(archive_id), int(member_ord), path, status, n)
+            head = (int(archive_id), int(member_ord), path, len(raw), status, n)
             if not elements:
                 rows.append(head + (None, None) + (None,) * 12)
             for ord_, (etext, value) in enumerate(elements):
@@ -215,7 +215,8 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
 def split_history_files(files: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per array element of each body, plus one row per empty or bad file.
 
-    `files` needs archive_id, member_ord, path and body. Element rows have a
+    `files` needs archive_id, member_ord, path and body; `n_bytes` is the
+    body's length. Element rows have a
     non-null `entry_ord`; a file with no elements (an empty array, a body that
     is not an array, or one that does not parse) keeps a single row with a
     null `entry_ord` so its status survives. Bodies never cross a shuffle.
