@@ -114,7 +114,10 @@ class Importer:
         `stop_after` stops after that many steps, as a crash would.
         """
         sel = selected.select("archive_id", "listener_id", "uploaded_ts", "kind").withColumn("_chunk", _chunk_key(chunk))
-        chunks = [r[0] for r in sel.select("_chunk").distinct().orderBy("_chunk").collect()]
+        if chunk is None:
+            chunks = ["all"]
+        else:
+            chunks = [r[0] for r in sel.select("_chunk").distinct().orderBy("_chunk").collect()]
         ran = 0
         for name in chunks:
             if path_exists(self.spark, self._done(name)):

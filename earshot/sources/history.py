@@ -118,14 +118,16 @@ def _kind(v: object) -> str:
 
 def _text(v: object) -> str | None:
     """A metadata value as text: strings as they are, other values as JSON."""
-    if v is None:
+    if v is None or type(v) is str:
+        return v
+    return json.dumps(v, ensure_ascii=False)
+
+
+def _clean(s: str | None) -> str | None:
+    """Replace lone surrogates (from escapes like \\ud800), which UTF-8 cannot hold."""
+    if s is None:
         return None
-    s = v if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
-    try:
-        s.encode("utf-8")
-    except UnicodeEncodeError:
-        s = s.encode("utf-8", "replace").decode("utf-8")
-    return s
+    return s.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
 
 
 def coerce_ms_played(raw: object) -> int:
@@ -146,29 +148,33 @@ def coerce_skipped(raw: object) -> bool:
         return False
 
 
-def _entry_row(value: object) -> tuple:
+def _entry_row(value: object, text: str) -> tuple:
     """(kind, has_uri, key_count, ts, uri, track, artist, album, platform, ms, ms_text, skipped)."""
-    kind = _kind(value)
-    if kind != "object":
-        return (kind, False, None) + (None,) * 9
+    if type(value) is not dict:
+        return (_kind(value), False, None) + (None,) * 9
     e = value
     uri = e.get("spotify_track_uri")
-    has_uri = isinstance(uri, str) and uri != ""
+    has_uri = type(uri) is str and uri != ""
     ts = e.get("ts")
-    return (
-        kind,
+    raw_ms = e.get("ms_played", "")
+    row = (
+        "object",
         has_uri,
-        sum(1 for k in EXPECTED_KEYS if k in e),
-        _text(ts) if isinstance(ts, str) else None,
-        _text(uri) if has_uri else None,
+        ("ts" in e) + ("ms_played" in e) + ("spotify_track_uri" in e)
+        + ("master_metadata_track_name" in e) + ("master_metadata_album_artist_name" in e),
+        ts if type(ts) is str else None,
+        uri if has_uri else None,
         _text(e.get("master_metadata_track_name")),
         _text(e.get("master_metadata_album_artist_name")),
         _text(e.get("master_metadata_album_album_name")),
         _text(e.get("platform")),
         coerce_ms_played(e.get("ms_played")),
-        _text(str(e.get("ms_played", ""))),
+        raw_ms if type(raw_ms) is str else str(raw_ms),
         coerce_skipped(e.get("skipped", False)),
     )
+    if "\\u" in text:
+        row = tuple(_clean(v) if type(v) is str else v for v in row)
+    return row
 
 
 _COLUMNS = [c.split()[0] for c in ELEMENT_SCHEMA.split(", ")]
@@ -204,7 +210,7 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
             if not elements:
                 rows.append(head + (None, None) + (None,) * 12)
             for ord_, (etext, value) in enumerate(elements):
-                rows.append(head + (ord_, etext if keep_text else None) + _entry_row(value))
+                rows.append(head + (ord_, etext if keep_text else None) + _entry_row(value, etext))
             if len(rows) >= rows_per_chunk:
                 yield _frame(rows)
                 rows = []
@@ -222,6 +228,11 @@ def split_history_files(files: DataFrame, keep_text: bool = False) -> DataFrame:
     null `entry_ord` so its status survives. Bodies never cross a shuffle.
     """
     src = files.select("archive_id", "member_ord", "path", "body")
+    # A scan with fewer tasks than cores (a few large files) is spread out,
+    # so splitting runs in parallel; large inputs are left where they are.
+    cores = src.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores)
     return src.mapInPandas(lambda it: _split_batches(it, keep_text), ELEMENT_SCHEMA)
 
 
