@@ -115,6 +115,40 @@ def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str |
     )
 
 
+def stats_report(plays: DataFrame, by: Sequence[str] = LISTENER, k: int = 10) -> DataFrame:
+    """The combined statistics view per listener.
+
+    Totals, the all-time time-of-day profile, the top `k` artists and
+    tracks, and the monthly, yearly and hourly series with the peak of each.
+    """
+    key = list(by)
+    overall = stats.overall_stats(plays, by)
+    prof = profiles.listening_profile(plays, by, keep_unparsed=True).select(
+        *key, "primary", "primary_pct", "confidence", "skew", "very_low_night",
+        *[f"{d}_pct" for d in DAYPARTS], F.col("peak_hour").alias("profile_peak_hour"),
+        F.col("total_minutes").alias("profile_minutes_exact"))
+    monthly = stats.monthly_stats(plays, by)
+    yearly = stats.yearly_stats(plays, by)
+    hourly = stats.hourly_stats(plays, by)
+    parts = [
+        prof,
+        _ranked_array(stats.top_artists(plays, k, by), key, {"artist_name": "artist_name", "minutes": "minutes"},
+                      "top_artists"),
+        _ranked_array(stats.top_tracks(plays, k, by), key,
+                      {"track_name": "track_name", "artist_name": "artist_name", "minutes": "minutes"}, "top_tracks"),
+        _series_array(monthly, key, ["month", "plays", "minutes"], "monthly"),
+        _series_array(yearly, key, ["year", "plays", "minutes"], "yearly"),
+        _series_array(hourly, key, ["hour", "plays", "minutes"], "hourly"),
+        stats.peak_of(monthly, "month", by, "peak_month").select(*key, "peak_month"),
+        stats.peak_of(yearly, "year", by, "peak_year").select(*key, "peak_year"),
+        stats.peak_of(hourly, "hour", by, "peak_hour").select(*key, "peak_hour"),
+    ]
+    j = overall
+    for part in parts:
+        j = j.join(part, key, "left")
+    return j
+
+
 CARD_FIELDS = "kind string, daypart string, pct bigint, peak_year int, peak_month string, span string, note string"
 MAX_CARDS = 5
 

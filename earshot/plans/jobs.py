@@ -256,6 +256,11 @@ def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.dashboard_summary(_plays(spark, root))
 
 
+def stats_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: totals, profile, top 10 artists and tracks, series and peaks."""
+    return reports.stats_report(_plays(spark, root))
+
+
 def range_dashboard(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                     end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
     """Per listener: the dashboard within a month range with series and top 25 rankings."""

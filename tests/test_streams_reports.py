@@ -78,3 +78,12 @@ def test_cards_and_headline(spark):
     no_dates = make_plays(spark, [(None, "t:1", "A", "B", 1000)])
     head2 = reports.history_headline(reports.dashboard_summary(no_dates)).first().headline
     assert head2 == "1 plays logged locally, with listening centered around the night."
+
+
+def test_stats_report_equals_parts(spark):
+    plays = make_plays(spark, SEVEN_PLAYS)
+    r = reports.stats_report(plays).first()
+    assert (r.total_plays, r.total_minutes, r.total_hours) == (7, 9, 0.1)
+    assert [a.artist_name for a in r.top_artists] == ["Ann", "Bob", "Cy"]
+    assert [m.month for m in r.monthly] == ["2022-01", "2022-02", "2022-12", "2023-01", "2023-03"]
+    assert (r.peak_month, r.peak_year, r.peak_hour, r.primary) == ("2022-01", "2022", 6, "morning")
