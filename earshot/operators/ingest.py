@@ -63,14 +63,15 @@ def with_fingerprint(elements: DataFrame) -> DataFrame:
     return plays.withColumn("hash", fingerprint(F.col("ts"), F.col("track_uri"), F.col("ms_text")))
 
 
-def normalize_plays(uploads: DataFrame, history_files: DataFrame) -> DataFrame:
+def normalize_plays(uploads: DataFrame, history_files: DataFrame, *upload_cols: str) -> DataFrame:
     """Every history entry with a track URI as a store row with its fingerprint.
 
-    All uploads and bodies, no gate and no deduplication.
+    All uploads and bodies, no gate and no deduplication. `upload_cols` adds
+    more upload columns (such as the arrival time) to each row.
     """
     el = with_fingerprint(elements_only(split_unique(history_files)))
-    el = el.join(uploads.select("archive_id", "listener_id"), "archive_id")
-    return el.select(*ENTRY_KEYS, "listener_id", *STORE_FIELDS, "hash")
+    el = el.join(uploads.select("archive_id", "listener_id", *upload_cols), "archive_id")
+    return el.select(*ENTRY_KEYS, "listener_id", *STORE_FIELDS, "hash", *upload_cols)
 
 
 def first_per_fingerprint(entries: DataFrame, order: list[str], payload: list[str]) -> DataFrame:
@@ -87,7 +88,7 @@ def dedupe_plays(uploads: DataFrame, history_files: DataFrame) -> DataFrame:
     Order: uploads by arrival time then id, files by listing position,
     entries by array position. Later copies with other names are dropped.
     """
-    norm = normalize_plays(uploads, history_files).join(uploads.select("archive_id", "uploaded_ts"), "archive_id")
+    norm = normalize_plays(uploads, history_files, "uploaded_ts")
     order = ["uploaded_ts", "archive_id", "member_ord", "entry_ord"]
     firsts = first_per_fingerprint(norm, order, STORE_FIELDS)
     return firsts.select("listener_id", "hash", "archive_id", "member_ord", "entry_ord", *STORE_FIELDS)

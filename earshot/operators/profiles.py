@@ -26,22 +26,36 @@ LISTENER = ("listener_id",)
 HOURS = range(24)
 
 
-def hour_sums(plays: DataFrame, by: Sequence[str], cond: Column | None = None,
-              extra: Sequence[Column] = ()) -> DataFrame:
-    """Per group: `h0`..`h23`, the millisecond sum per UTC hour (null if no play).
+def hour_grid(plays: DataFrame, by: Sequence[str], cond: Column | None = None) -> DataFrame:
+    """Per group and UTC hour: plays `n` and milliseconds `ms`.
 
-    Only rows whose timestamp parses (and that satisfy `cond`) count; every
-    group of the input still gets a row.
+    Rows whose timestamp does not parse (or that fail `cond`) fall in the
+    null hour, so every group of the input keeps a row. This narrow
+    aggregation is partial before the shuffle and bounded by 25 rows per group.
     """
     hour = utc_hour("ts")
     ok = hour.isNotNull() if cond is None else (hour.isNotNull() & cond)
-    rows = plays.select(*by, F.when(ok, hour).alias("_hour"), "ms_played", *extra)
-    aggs = [F.sum(F.when(F.col("_hour") == h, F.col("ms_played"))).alias(f"h{h}") for h in HOURS]
-    aggs.append(F.count_if(F.col("_hour").isNotNull()).alias("parsed_rows"))
-    grouped = rows.groupBy(*by) if by else rows.groupBy()
+    rows = plays.select(*by, F.when(ok, hour).alias("hour"), "ms_played")
+    return rows.groupBy(*by, "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("ms_played").alias("ms"))
+
+
+def hour_sums_from_grid(grid: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: `h0`..`h23` (milliseconds per hour, null if none) and `parsed_rows`.
+
+    `grid` has columns hour, n and ms at any finer grain; null hours are
+    counted as unparsed.
+    """
+    aggs = [F.sum(F.when(F.col("hour") == h, F.col("ms"))).alias(f"h{h}") for h in HOURS]
+    aggs.append(F.coalesce(F.sum(F.when(F.col("hour").isNotNull(), F.col("n"))), F.lit(0)).alias("parsed_rows"))
+    grouped = grid.groupBy(*by) if by else grid.groupBy()
     return grouped.agg(*aggs)
 
 
+def hour_sums(plays: DataFrame, by: Sequence[str], cond: Column | None = None) -> DataFrame:
+    """Per group: milliseconds per UTC hour of the rows that parse (and satisfy `cond`)."""
+    return hour_sums_from_grid(hour_grid(plays, by, cond), by)
+
+
 def _daypart_sum(values: list[Column], part: int) -> Column:
     lo = part * 6
     total = F.lit(0).cast("bigint")
@@ -125,7 +139,11 @@ def listening_profile(plays: DataFrame, by: Sequence[str] = LISTENER, keep_unpar
 
     Groups with no parsable timestamp are left out unless `keep_unparsed`.
     """
-    prof = profile_fields(_exact_profile(hour_sums(plays, by), by), by)
+    return profile_from_sums(hour_sums(plays, by), by, keep_unparsed)
+
+
+def profile_from_sums(sums: DataFrame, by: Sequence[str], keep_unparsed: bool = False) -> DataFrame:
+    prof = profile_fields(_exact_profile(sums, by), by)
     if not keep_unparsed:
         prof = prof.filter(F.col("parsed_rows") > 0)
     return prof.drop("parsed_rows")
@@ -138,7 +156,10 @@ def range_profile(plays: DataFrame, start_month: str | None, end_month: str | No
     Shares are rounded to one decimal before the primary daypart is chosen;
     with no positive total the primary is `unknown` and the peak hour null.
     """
-    sums = hour_sums(plays, by, in_month_range("ts", start_month, end_month))
+    return rounded_profile_from_sums(hour_sums(plays, by, in_month_range("ts", start_month, end_month)), by)
+
+
+def rounded_profile_from_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     hm = [whole_minutes(F.col(f"h{h}")) for h in HOURS]
     parts = [_daypart_sum(hm, i) for i in range(4)]
     total = parts[0] + parts[1] + parts[2] + parts[3]

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import (
     DAYPARTS,
+    exact_minutes,
+    floor_minutes,
     in_month_range,
     parse_instant,
     round_exact,
     round_half_up_int,
+    whole_minutes,
 )
+from earshot.functions.workspace import reuse
 from earshot.operators import profiles, stats, trends
 
 LISTENER = ("listener_id",)
@@ -38,22 +42,57 @@ def _dominant(primary, suffix: str = ""):
                     F.lit(" is your dominant listening period" + suffix))
 
 
+def _grid_totals(grid: DataFrame, key: list[str]) -> DataFrame:
+    """Totals and first/last timestamp over the grid rows in range; zeros if none."""
+    agg = grid.groupBy(*key).agg(
+        F.coalesce(F.sum(F.when(F.col("in_range"), F.col("n"))), F.lit(0)).alias("total_plays"),
+        F.coalesce(F.sum(F.when(F.col("in_range"), F.col("ms"))), F.lit(0)).cast("bigint").alias("_ms"),
+        F.min(F.when(F.col("in_range"), F.col("first_ts"))).alias("first_ts"),
+        F.max(F.when(F.col("in_range"), F.col("last_ts"))).alias("last_ts"),
+    )
+    return agg.select(
+        *key, "total_plays",
+        round_exact(exact_minutes("_ms"), 2).alias("total_minutes_exact"),
+        round_exact(floor_minutes("_ms") / F.lit(60.0), 1).alias("total_hours"),
+        "first_ts", "last_ts",
+    )
+
+
+def _grid_series(grid: DataFrame, key: list[str], name: str, value) -> DataFrame:
+    """A plays-and-minutes series from the grid rows in range with a timestamp."""
+    rows = grid.filter(F.col("in_range") & F.col("month").isNotNull()).select(*key, value.alias(name), "n", "ms")
+    return rows.groupBy(*key, name).agg(F.sum("n").alias("plays"), whole_minutes(F.sum("ms")).alias("minutes"))
+
+
+def _grid_years(grid: DataFrame, key: list[str]) -> DataFrame:
+    """(group, integer year, plays, ms) over parsed timestamps; null year keeps the group."""
+    year = F.when(F.col("hour").isNotNull(), F.substring("month", 1, 4).try_cast("int"))
+    rows = grid.select(*key, year.alias("year"), "n", "ms")
+    return rows.groupBy(*key, "year").agg(F.sum("n").alias("plays"), F.sum("ms").alias("ms"))
+
+
 def dashboard_summary(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
-    """Per listener: totals, time-of-day profile, peaks, trend, segments and insights."""
+    """Per listener: totals, time-of-day profile, peaks, trend, segments and insights.
+
+    One scan builds the shared grid (see `stats.listening_grid`) and one
+    more counts distinct artists and tracks; every other part is derived
+    from the small grid.
+    """
     key = list(by)
-    overall = stats.overall_stats(plays, by).select(
-        *key, "total_plays", round_exact("total_minutes_exact", 2).alias("total_minutes_exact"), "total_hours")
-    artists = stats.unique_artists(plays, by)
-    tracks = stats.unique_tracks(plays, by)
-    dates = stats.date_range(plays, by)
-    prof = profiles.listening_profile(plays, by, keep_unparsed=True).select(
+    # Every part below reads the grid; computing it once scans the plays once.
+    grid = reuse(stats.listening_grid(plays, by))
+    totals = _grid_totals(grid, key)
+    distinct = stats.distinct_counts(plays, by)
+    sums = profiles.hour_sums_from_grid(grid, by)
+    prof = profiles.profile_from_sums(sums, by, keep_unparsed=True).select(
         *key, "primary", round_exact("primary_pct", 1).alias("primary_pct"),
         *[f"{d}_pct" for d in DAYPARTS], "peak_hour")
-    month = stats.peak_month(plays, by).select(*key, "peak_month")
-    trend = trends.trend_report(plays, by).select(
+    month = stats.peak_of(_grid_series(grid, key, "month", F.col("month")), "month", by, "peak_month").select(
+        *key, "peak_month")
+    trend = trends.trend_report(None, by, per_year=_grid_years(grid, key)).select(
         *key, "peak_year", "trend", "growth", "decline", "recovery", F.col("insights").alias("_trend_insights"))
-    j = overall
-    for part in (artists, tracks, dates, prof, month, trend):
+    j = totals
+    for part in (distinct, prof, month, trend):
         j = j.join(part, key, "left")
     insights = F.concat(F.array(_dominant(F.col("primary"))), F.slice(F.col("_trend_insights"), 1, 3))
     return j.select(*[c for c in SUMMARY_COLUMNS if c != "insights"], insights.alias("insights"))
@@ -71,28 +110,33 @@ def _ranked_array(df: DataFrame, key: list[str], fields: dict[str, str], out: st
 
 def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str | None,
                     by: Sequence[str] = LISTENER, k: int = 25) -> DataFrame:
-    """The dashboard within a month range, with its series and top-`k` rankings."""
+    """The dashboard within a month range, with its series and top-`k` rankings.
+
+    Totals, series, peaks and the profile come from one grid keyed by
+    whether a play is in range; rankings and distinct counts read the plays
+    with the range filter pushed to the scan.
+    """
     key = list(by)
     cond = in_month_range("ts", start_month, end_month)
-    overall = stats.range_overall_stats(plays, start_month, end_month, by).select(
-        *key, "total_plays", round_exact("total_minutes_exact", 2).alias("total_minutes_exact"), "total_hours")
-    artists = stats.unique_artists(plays, by, cond)
-    tracks = stats.unique_tracks(plays, by, cond)
-    dates = stats.date_range(plays, by, cond)
-    prof = profiles.range_profile(plays, start_month, end_month, by).select(
-        *key, "primary", "primary_pct", *[f"{d}_pct" for d in DAYPARTS], "peak_hour")
-    month = stats.peak_month(plays, by, cond).select(*key, "peak_month")
-    yearly = stats.yearly_stats(plays, by, cond)
+    grid = reuse(stats.listening_grid(plays, by, cond))
+    totals = _grid_totals(grid, key)
+    distinct = stats.distinct_counts(plays, by, cond)
+    sums = profiles.hour_sums_from_grid(grid.withColumn("hour", F.when(F.col("in_range"), F.col("hour"))), by)
+    prof = profiles.rounded_profile_from_sums(sums, by)
+    monthly = _grid_series(grid, key, "month", F.col("month"))
+    yearly = _grid_series(grid, key, "year", F.substring("month", 1, 4))
+    hourly = _grid_series(grid, key, "hour", F.col("hour"))
+    month = stats.peak_of(monthly, "month", by, "peak_month").select(*key, "peak_month")
     peak_year = stats.peak_of(yearly, "year", by, "_py").select(*key, F.col("_py").cast("int").alias("peak_year"))
-    monthly_a = _series_array(stats.monthly_stats(plays, by, cond), key, ["month", "plays", "minutes"], "monthly")
-    hourly_a = _series_array(stats.hourly_stats(plays, by, cond), key, ["hour", "plays", "minutes"], "hourly")
+    monthly_a = _series_array(monthly, key, ["month", "plays", "minutes"], "monthly")
+    hourly_a = _series_array(hourly, key, ["hour", "plays", "minutes"], "hourly")
     yearly_a = _series_array(yearly, key, ["year", "plays", "minutes"], "yearly")
     top_a = _ranked_array(stats.top_artists(plays, k, by, cond), key, {"name": "artist_name", "minutes": "minutes"},
                           "top_artists")
     top_t = _ranked_array(stats.top_tracks(plays, k, by, cond), key,
                           {"name": "track_name", "artist": "artist_name", "minutes": "minutes"}, "top_tracks")
-    j = overall
-    for part in (artists, tracks, dates, prof, month, peak_year, monthly_a, hourly_a, yearly_a, top_a, top_t):
+    j = totals
+    for part in (distinct, prof, month, peak_year, monthly_a, hourly_a, yearly_a, top_a, top_t):
         j = j.join(part, key, "left")
     insights = F.array_compact(F.array(
         F.when(F.col("primary") != "unknown", _dominant(F.col("primary"), " in this range")),

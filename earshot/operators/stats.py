@@ -244,3 +244,35 @@ def store_state(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     """Stored row count and the latest timestamp text, also parsed as an instant."""
     agg = _group(plays, by).agg(F.count(F.lit(1)).alias("total_rows"), F.max("ts").alias("latest_ts_text"))
     return agg.select(*by, "total_rows", "latest_ts_text", parse_instant("latest_ts_text").alias("latest_ts"))
+
+
+def listening_grid(plays: DataFrame, by: Sequence[str] = LISTENER, cond: Column | None = None) -> DataFrame:
+    """Per (group, in_range, month text, UTC hour): plays `n`, milliseconds `ms`,
+    and the least and greatest timestamp text.
+
+    The shared grain of the dashboard parts: totals, date range, monthly,
+    yearly and hourly series, peaks, the hourly profile and the yearly trend
+    all derive from it, so the plays are scanned once for all of them. It
+    holds at most about 25 rows per group and month. `in_range` is `cond`
+    (true when no condition is given); `month` is null for a null timestamp
+    and `hour` null when the text does not parse.
+    """
+    ts = F.col("ts")
+    inside = F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
+    rows = plays.select(
+        *by, inside.alias("in_range"), F.when(ts.isNotNull(), text_month(ts)).alias("month"),
+        utc_hour(ts).alias("hour"), "ms_played", "ts",
+    )
+    return rows.groupBy(*by, "in_range", "month", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ms_played").alias("ms"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+    )
+
+
+def distinct_counts(plays: DataFrame, by: Sequence[str] = LISTENER, cond: Column | None = None) -> DataFrame:
+    """Exact distinct artists and tracks in one pass over the plays."""
+    keep = F.lit(True) if cond is None else cond
+    artist = F.when(keep, F.col("artist_name"))
+    track = F.when(keep & F.col("track_name").isNotNull(), track_identity())
+    return _group(plays, by).agg(
+        F.count_distinct(artist).alias("unique_artists"), F.count_distinct(track).alias("unique_tracks"))

@@ -49,12 +49,19 @@ def parsed_year(ts: str = "ts"):
     return F.when(epoch_seconds(ts).isNotNull(), F.substring(F.col(ts), 1, 4).try_cast("int"))
 
 
-def yearly_series(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
-    """Per group: `ys`, the sorted array of (year, plays, minutes); empty if no year parses."""
+def yearly_rows(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+    """Per group and parsed year: plays and milliseconds; a null year holds the rest."""
     rows = plays.select(*by, parsed_year().alias("year"), "ms_played")
-    per_year = rows.groupBy(*by, "year").agg(
-        F.count(F.lit(1)).alias("plays"), whole_minutes(F.sum("ms_played")).alias("minutes")
-    )
+    return rows.groupBy(*by, "year").agg(F.count(F.lit(1)).alias("plays"), F.sum("ms_played").alias("ms"))
+
+
+def yearly_series(plays: DataFrame, by: Sequence[str] = LISTENER, per_year: DataFrame | None = None) -> DataFrame:
+    """Per group: `ys`, the sorted array of (year, plays, minutes); empty if no year parses.
+
+    `per_year` (group, year, plays, ms) may be given pre-aggregated.
+    """
+    per_year = yearly_rows(plays, by) if per_year is None else per_year
+    per_year = per_year.withColumn("minutes", whole_minutes("ms"))
     item = F.when(F.col("year").isNotNull(), F.struct("year", "plays", "minutes"))
     grouped = per_year.groupBy(*by) if by else per_year.groupBy()
     return grouped.agg(F.array_sort(F.collect_list(item)).alias("ys"))
@@ -82,9 +89,9 @@ def _round1(x: str) -> str:
     return f"try_cast(replace(format_number({x}, 1), ',', '') AS DOUBLE)"
 
 
-def trend_core(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+def trend_core(plays: DataFrame | None, by: Sequence[str] = LISTENER, per_year: DataFrame | None = None) -> DataFrame:
     """Every trend field per group, one row per group of the input."""
-    s = yearly_series(plays, by)
+    s = yearly_series(plays, by, per_year)
     s = s.withColumn("fl", _e(_FLAGS))
     s = s.withColumn("n", F.size("ys"))
     s = s.withColumn("maxm", _e("array_max(transform(ys, z -> z.minutes))"))
@@ -206,9 +213,9 @@ REPORT_YEARLY = (
 )
 
 
-def trend_report(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+def trend_report(plays: DataFrame | None, by: Sequence[str] = LISTENER, per_year: DataFrame | None = None) -> DataFrame:
     """The whole trend record per group, one row per group of the input."""
-    core = trend_core(plays, by)
+    core = trend_core(plays, by, per_year)
     yearly = _e("""transform(yearly, y -> named_struct('year', y.year, 'plays', y.plays, 'minutes', y.minutes,
         'change_minutes', y.change_minutes, 'change_pct', y.change_pct, 'baseline', y.baseline,
         'partial', y.partial, 'low_signal', y.low_signal))""").cast(REPORT_YEARLY)
