@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import DAYPARTS, epoch_seconds, hour_of_seconds, whole_minutes
+from earshot.functions.workspace import reuse
 from earshot.operators.profiles import first_max_daypart
 
 LISTENER = ("listener_id",)
@@ -71,28 +72,44 @@ def _key(by: Sequence[str]) -> list[str]:
     return list(by) + ["year"]
 
 
-def _review_top(plays: DataFrame, names: Sequence[str], k: int, by: Sequence[str],
-                years: DataFrame) -> DataFrame:
-    rows = _parsed(plays, by, *names)
-    for n in names:
-        rows = rows.filter(F.col(n).isNotNull())
-    agg = rows.groupBy(*by, "year", *names).agg(whole_minutes(F.sum("ms_played")).alias("minutes"))
+def pair_minutes(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+    """Milliseconds per (group, year, artist_name, track_name) of parsed plays.
+
+    Both rankings read this one aggregate: artist totals are sums over the
+    artist's tracks (a null track name is its own group here), so the plays
+    are scanned once for both.
+    """
+    rows = _parsed(plays, by, "artist_name", "track_name").filter(F.col("artist_name").isNotNull())
+    return rows.groupBy(*by, "year", "artist_name", "track_name").agg(F.sum("ms_played").alias("ms"))
+
+
+def _rank(agg: DataFrame, names: Sequence[str], k: int, by: Sequence[str], years: DataFrame) -> DataFrame:
     w = Window.partitionBy(*by, "year").orderBy(F.col("minutes").desc(), *[F.col(n).asc() for n in names])
     ranked = agg.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     ranked = ranked.join(years.select(*_key(by)), _key(by), "left_semi")
     return ranked.select(*by, "year", "rank", *names, "minutes")
 
 
+def _review_top(pairs: DataFrame, names: Sequence[str], k: int, by: Sequence[str], years: DataFrame) -> DataFrame:
+    rows = pairs
+    for n in names:
+        rows = rows.filter(F.col(n).isNotNull())
+    agg = rows.groupBy(*by, "year", *names).agg(whole_minutes(F.sum("ms")).alias("minutes"))
+    return _rank(agg, names, k, by, years)
+
+
 def review_top_artists(plays: DataFrame, by: Sequence[str] = LISTENER, k: int = 5,
-                       years: DataFrame | None = None) -> DataFrame:
+                       years: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     years = review_years(plays, by) if years is None else years
-    return _review_top(plays, ["artist_name"], k, by, years)
+    pairs = pair_minutes(plays, by) if pairs is None else pairs
+    return _review_top(pairs, ["artist_name"], k, by, years)
 
 
 def review_top_tracks(plays: DataFrame, by: Sequence[str] = LISTENER, k: int = 5,
-                      years: DataFrame | None = None) -> DataFrame:
+                      years: DataFrame | None = None, pairs: DataFrame | None = None) -> DataFrame:
     years = review_years(plays, by) if years is None else years
-    return _review_top(plays, ["track_name", "artist_name"], k, by, years)
+    pairs = pair_minutes(plays, by) if pairs is None else pairs
+    return _review_top(pairs, ["track_name", "artist_name"], k, by, years)
 
 
 def _best(values: list[Column], labels: list[Column]) -> Column:
@@ -125,8 +142,10 @@ def peaks_and_profile(figures: DataFrame, by: Sequence[str]) -> DataFrame:
     return out.withColumn("primary", F.when(F.col("_total") > 0, first_max_daypart(pc))).drop("_total")
 
 
-def _eligible_peaks(plays: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _eligible_peaks(plays: DataFrame, by: Sequence[str], shared: bool = False) -> tuple[DataFrame, DataFrame]:
     figures = year_figures(plays, by)
+    if shared:
+        figures = reuse(figures)
     years = eligible_years(figures, by)
     peaks = peaks_and_profile(figures, by).join(years.select(*_key(by)), _key(by), "left_semi")
     return years, peaks
@@ -144,17 +163,20 @@ def review_profile(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
 
 def all_year_reviews(plays: DataFrame, by: Sequence[str] = LISTENER, only_default: bool = False) -> DataFrame:
     """Year-in-review records for every eligible year (or only the default year)."""
-    years, peaks = _eligible_peaks(plays, by)
+    # Figures and pair totals feed several branches; each is computed once
+    # (both are far smaller than the plays they summarize).
+    years, peaks = _eligible_peaks(plays, by, shared=True)
     if only_default:
         years = years.filter("is_default")
     key = _key(by)
-    arts = review_top_artists(plays, by, years=years).groupBy(*key).agg(
+    pairs = reuse(pair_minutes(plays, by))
+    arts = review_top_artists(plays, by, years=years, pairs=pairs).groupBy(*key).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", F.struct(F.col("artist_name").alias("artist"), "minutes").alias("v")))),
             lambda x: x["v"],
         ).alias("top_artists")
     )
-    trks = review_top_tracks(plays, by, years=years).groupBy(*key).agg(
+    trks = review_top_tracks(plays, by, years=years, pairs=pairs).groupBy(*key).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct(
                 "rank",

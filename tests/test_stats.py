@@ -22,6 +22,7 @@ CASES = [
     ("peak_year", S.PEAK_YEAR_SQL),
     ("peak_hour", S.PEAK_HOUR_SQL),
     ("play_calendar", S.PLAY_CALENDAR_SQL),
+    ("store_state", S.STORE_STATE_SQL),
     ("range_overall_stats", S.RANGE_OVERALL_STATS_SQL),
     ("range_unique_artists", S.RANGE_UNIQUE_ARTISTS_SQL),
     ("range_unique_tracks", S.RANGE_UNIQUE_TRACKS_SQL),
