@@ -161,11 +161,15 @@ class Importer:
         entries = with_fingerprint(el.filter(F.col("entry_ord").isNotNull()))
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
         winners = first_per_fingerprint(entries, order, ["member_ord", *STORE_FIELDS])
-        new = winners.join(before.select("listener_id", "hash"), ["listener_id", "hash"], "left_anti")
-        max_id = before.agg(F.max("play_id")).first()[0] or 0
-        staged_rows = new.withColumn("play_id", F.lit(max_id + 1) + F.monotonically_increasing_id())
+        # Only the stored rows of listeners in this step can match; the
+        # semi join drops the rest before the anti join's shuffle.
+        touched = uploads_part.select("listener_id").distinct()
+        stored = before.join(touched, "listener_id", "left_semi")
+        new = winners.join(stored.select("listener_id", "hash"), ["listener_id", "hash"], "left_anti")
+        staged_rows = new.withColumn("play_id", F.lit(self.store.next_play_id()) + F.monotonically_increasing_id())
         staged = self._stage_with_source(staged_rows, batch)
-        report = self._file_report(el, self.spark.read.parquet(staged), before)
+        self.store.record_ids(batch, staged)
+        report = self._file_report(el, self.spark.read.parquet(staged), stored)
         report.write.parquet(f"{tmp}/files")
         if not path_exists(self.spark, self._report(name)):
             rename(self.spark, tmp, self._report(name))
@@ -236,7 +240,9 @@ def summarize_uploads(gates: DataFrame, file_report: DataFrame, store_before: Da
         F.sum("skipped_missing_track_uri").alias("skipped_missing_track_uri"),
         F.max_by("total_rows", F.col("file_ord")).alias("_last_total"),
     )
-    base = store_before.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_before"))
+    uploaders = gates.select("listener_id").distinct()
+    base = store_before.join(uploaders, "listener_id", "left_semi").groupBy("listener_id").agg(
+        F.count(F.lit(1)).alias("_before"))
     g = gates.join(per, "archive_id", "left").join(base, "listener_id", "left")
     # An accepted upload whose files carry no body still leaves the store size as it was.
     w = Window.partitionBy("listener_id").orderBy("uploaded_ts", "archive_id").rowsBetween(Window.unboundedPreceding, 0)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.sources.tables import PLAY_COLUMNS, PLAYS_SCHEMA
 
@@ -36,6 +37,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
@@ -99,3 +107,32 @@ class PlayStore:
 
     def append(self, rows: DataFrame, name: str) -> bool:
         return self.commit(self.stage(rows, name), name)
+
+    @property
+    def ids_dir(self) -> str:
+        return f"{self.root}/ids"
+
+    def next_play_id(self) -> int:
+        """The first unused play id.
+
+        Each committed batch leaves an empty marker named after its highest id,
+        so only the base table is ever scanned for ids, once per store.
+        """
+        names = [p.rsplit("/", 1)[-1] for p in list_files(self.spark, self.ids_dir)]
+        base = [n for n in names if n.startswith("base-")]
+        if base:
+            high = int(base[0][len("base-"):])
+        else:
+            high = -1
+            if self.base:
+                value = self.spark.read.schema(PLAYS_SCHEMA).parquet(self.base).agg(F.max("play_id")).first()[0]
+                high = -1 if value is None else int(value)
+            touch(self.spark, f"{self.ids_dir}/base-{high}")
+        batch_highs = [int(n[len("batch-"):].split("-", 1)[0]) for n in names if n.startswith("batch-")]
+        return max([high, *batch_highs]) + 1
+
+    def record_ids(self, name: str, staged: str) -> None:
+        """Remember the highest id of a staged batch before it is committed."""
+        value = self.spark.read.parquet(staged).agg(F.max("play_id")).first()[0]
+        if value is not None:
+            touch(self.spark, f"{self.ids_dir}/batch-{int(value)}-{name}")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.workspace import reuse
 from earshot.operators.archives import manifest
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, split_unique, with_fingerprint
 from earshot.plans.imports import upload_gates
@@ -45,18 +46,21 @@ def import_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, store:
     entries = with_fingerprint(parsed).join(meta, ["archive_id", "member_ord"])
     order = ["received_ts", "archive_id", "member_ord", "entry_ord"]
     winners = first_per_fingerprint(entries, order, STORE_FIELDS)
-    before = store.read()
-    new = winners.join(before.select("listener_id", "hash"), ["listener_id", "hash"], "left_anti")
-    max_id = before.agg(F.max("play_id")).first()[0] or 0
-    new = new.withColumn("play_id", F.lit(max_id + 1) + F.monotonically_increasing_id())
-    store.append(new.select(*PLAY_COLUMNS), name)
+    touched = meta.select("listener_id").distinct()
+    stored = store.read().join(touched, "listener_id", "left_semi")
+    new = winners.join(stored.select("listener_id", "hash"), ["listener_id", "hash"], "left_anti")
+    new = new.withColumn("play_id", F.lit(store.next_play_id()) + F.monotonically_increasing_id())
+    staged = store.stage(new.select(*PLAY_COLUMNS), name)
+    store.record_ids(name, staged)
+    store.commit(staged, name)
 
 
 def incremental_import(spark: SparkSession, uploads: DataFrame, members: DataFrame, history_files_path: str,
                        store: PlayStore, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the import stream to the end of the available files; the plays it added."""
     static_files = spark.read.schema(HISTORY_FILES_SCHEMA).parquet(history_files_path)
-    files = accepted_files(uploads, members, static_files)
+    # The gates are decided once per start, not once per micro-batch.
+    files = reuse(accepted_files(uploads, members, static_files))
     reader = spark.readStream.schema(HISTORY_FILES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

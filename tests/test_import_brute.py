@@ -30,3 +30,16 @@ def test_import_history_matches_sequential_import(spark, data_root, which):
                                      r.bad_entries, r.total_rows)
            for r in jobs.import_history(spark, root).collect()}
     assert got == want
+
+
+def test_play_ids_stay_unique_across_imports(spark, sf001):
+    from earshot.functions.workspace import run_folder
+    from earshot.plans import onboarding
+
+    work = run_folder(spark, "test-ids")
+    first = onboarding.import_all(spark, sf001, work)
+    store = first.store.read()
+    assert store.select("play_id").distinct().count() == store.count()
+    appended = first.store.appended()
+    base_max = onboarding.tables.plays(spark, sf001).agg({"play_id": "max"}).first()[0]
+    assert appended.agg({"play_id": "min"}).first()[0] > base_max
