@@ -67,10 +67,6 @@ def yearly_series(plays: DataFrame, by: Sequence[str] = LISTENER, per_year: Data
     return grouped.agg(F.array_sort(F.collect_list(item)).alias("ys"))
 
 
-def _e(sql: str):
-    return F.expr(sql)
-
-
 # Flags per year. `ys` is sorted by year; `get` is null outside the array.
 _FLAGS = f"""
 transform(ys, (y, i) -> named_struct(
@@ -89,23 +85,42 @@ def _round1(x: str) -> str:
     return f"try_cast(replace(format_number({x}, 1), ',', '') AS DOUBLE)"
 
 
+def _stage(df: DataFrame, **exprs: str) -> DataFrame:
+    """Add several independent columns in one projection (one analysis pass)."""
+    return df.select("*", *[F.expr(sql).alias(name) for name, sql in exprs.items()])
+
+
 def trend_core(plays: DataFrame | None, by: Sequence[str] = LISTENER, per_year: DataFrame | None = None) -> DataFrame:
-    """Every trend field per group, one row per group of the input."""
-    s = yearly_series(plays, by, per_year)
-    s = s.withColumn("fl", _e(_FLAGS))
-    s = s.withColumn("n", F.size("ys"))
-    s = s.withColumn("maxm", _e("array_max(transform(ys, z -> z.minutes))"))
-    s = s.withColumn("enough", _e("size(filter(fl, y -> y.kept)) >= 2"))
-    s = s.withColumn("st", _e("filter(fl, y -> y.kept AND NOT y.baseline AND NOT y.low_signal)"))
-    s = s.withColumn("pool", _e("CASE WHEN enough THEN filter(fl, y -> y.kept) ELSE fl END"))
-    s = s.withColumn("peak_year", _e("array_min(transform(pool, y -> named_struct('k', -y.minutes, 'y', y.year))).y"))
-    s = s.withColumn("lowest_year", _e("array_min(transform(pool, y -> named_struct('k', y.minutes, 'y', y.year))).y"))
-    s = s.withColumn("ns", F.size("st"))
-    s = s.withColumn("idx", _e("CASE WHEN ns > 0 THEN sequence(0, ns - 1) ELSE CAST(array() AS array<int>) END"))
+    """Every trend field per group, one row per group of the input.
+
+    Fields are added in stages; the columns within a stage only read
+    columns of earlier stages.
+    """
     delta = "(get(st, j).minutes - get(st, j - 1).minutes)"
-    s = s.withColumn("pidx", _e("coalesce(array_position(transform(st, y -> y.year), peak_year) - 1, 0)"))
-    s = s.withColumn("pidx", _e("CASE WHEN pidx < 0 THEN 0 ELSE pidx END"))
-    s = s.withColumn("dec", _e(f"""
+    s = yearly_series(plays, by, per_year)
+    s = _stage(s, fl=_FLAGS, n="size(ys)", maxm="array_max(transform(ys, z -> z.minutes))")
+    s = _stage(s, enough="size(filter(fl, y -> y.kept)) >= 2",
+               st="filter(fl, y -> y.kept AND NOT y.baseline AND NOT y.low_signal)")
+    s = _stage(s, pool="CASE WHEN enough THEN filter(fl, y -> y.kept) ELSE fl END", ns="size(st)",
+               idx="CASE WHEN size(st) > 0 THEN sequence(0, size(st) - 1) ELSE CAST(array() AS array<int>) END",
+               yearly=f"""transform(fl, y -> named_struct(
+        'year', y.year, 'plays', y.plays, 'minutes', y.minutes,
+        'change_minutes', CASE WHEN enough THEN y.change END,
+        'change_pct', CASE WHEN enough AND NOT y.baseline AND NOT y.low_signal AND y.prev <> 0
+                           THEN {_round1('y.change / y.prev * 100')} END,
+        'baseline', y.baseline, 'partial', y.partial, 'low_signal', y.low_signal,
+        'kept', y.kept, 'stable', y.kept AND NOT y.baseline AND NOT y.low_signal))""",
+               deltas=f"""transform(filter(CASE WHEN size(st) > 0 THEN sequence(0, size(st) - 1)
+                                            ELSE CAST(array() AS array<int>) END, j -> j >= 1), j -> {delta})""")
+    s = _stage(s, peak_year="array_min(transform(pool, y -> named_struct('k', -y.minutes, 'y', y.year))).y",
+               lowest_year="array_min(transform(pool, y -> named_struct('k', y.minutes, 'y', y.year))).y",
+               trend="""CASE WHEN NOT enough THEN 'stable'
+           WHEN forall(deltas, d -> d > 0) THEN 'increasing'
+           WHEN forall(deltas, d -> d < 0) THEN 'decreasing'
+           WHEN forall(deltas, d -> 20 * abs(d) < maxm) THEN 'stable'
+           ELSE 'volatile' END""")
+    s = _stage(s, pidx="greatest(coalesce(array_position(transform(st, y -> y.year), peak_year) - 1, 0), 0)")
+    s = _stage(s, dec=f"""
       aggregate(filter(idx, j -> j > pidx),
         named_struct('s', CAST(NULL AS INT), 'e', CAST(NULL AS INT), 'done', false),
         (acc, j) -> CASE
@@ -114,37 +129,25 @@ def trend_core(plays: DataFrame | None, by: Sequence[str] = LISTENER, per_year:
             THEN named_struct('s', get(st, j - 1).year, 'e', get(st, j).year, 'done', false)
           WHEN {delta} < 0 THEN named_struct('s', acc.s, 'e', get(st, j).year, 'done', false)
           WHEN acc.s IS NOT NULL THEN named_struct('s', acc.s, 'e', acc.e, 'done', true)
-          ELSE acc END)"""))
-    s = s.withColumn("eidx", _e("array_position(transform(st, y -> y.year), dec.e) - 1"))
-    s = s.withColumn("rec_start", _e(f"""
+          ELSE acc END)""",
+               growth=f"""CASE WHEN enough AND pidx > 0
+                  THEN concat(CAST(get(st, 0).year AS STRING), '{EN_DASH}', CAST(peak_year AS STRING)) END""")
+    s = _stage(s, rec_start=f"""
       CASE WHEN dec.e IS NOT NULL THEN
-        get(filter(transform(idx, j -> CASE WHEN j > eidx AND {delta} > 0 THEN get(st, j).year END),
-                   x -> x IS NOT NULL), 0) END"""))
-    s = s.withColumn("deltas", _e(f"transform(filter(idx, j -> j >= 1), j -> {delta})"))
-    s = s.withColumn("switch", _e(f"""
-      rec_start IS NOT NULL AND exists(filter(idx, j -> j >= 1),
-        j -> {delta} < 0 AND 2 * abs({delta}) > get(st, j - 1).minutes)"""))
-    s = s.withColumn("trend", _e("""
-      CASE WHEN NOT enough THEN 'stable'
-           WHEN forall(deltas, d -> d > 0) THEN 'increasing'
-           WHEN forall(deltas, d -> d < 0) THEN 'decreasing'
-           WHEN forall(deltas, d -> 20 * abs(d) < maxm) THEN 'stable'
-           ELSE 'volatile' END"""))
-    s = s.withColumn("growth", _e(f"""
-      CASE WHEN enough AND pidx > 0 THEN concat(CAST(get(st, 0).year AS STRING), '{EN_DASH}', CAST(peak_year AS STRING)) END"""))
-    s = s.withColumn("decline", _e(f"""
-      CASE WHEN enough AND dec.s IS NOT NULL THEN concat(CAST(dec.s AS STRING), '{EN_DASH}', CAST(dec.e AS STRING)) END"""))
-    s = s.withColumn("recovery", _e(f"""
-      CASE WHEN enough AND rec_start IS NOT NULL
-           THEN concat(CAST(rec_start AS STRING), '{EN_DASH}', CAST(get(st, ns - 1).year AS STRING)) END"""))
-    s = s.withColumn("possible_platform_switch", _e("""
-      CASE WHEN n = 0 THEN NULL WHEN NOT enough THEN false ELSE switch END"""))
-    s = s.withColumn("data_confidence", _e("""
-      CASE WHEN n = 0 THEN NULL
+        get(filter(transform(idx, j -> CASE WHEN j > array_position(transform(st, y -> y.year), dec.e) - 1
+                                             AND {delta} > 0 THEN get(st, j).year END),
+                   x -> x IS NOT NULL), 0) END""",
+               decline=f"""CASE WHEN enough AND dec.s IS NOT NULL
+                   THEN concat(CAST(dec.s AS STRING), '{EN_DASH}', CAST(dec.e AS STRING)) END""")
+    s = _stage(s, switch=f"""rec_start IS NOT NULL AND exists(filter(idx, j -> j >= 1),
+        j -> {delta} < 0 AND 2 * abs({delta}) > get(st, j - 1).minutes)""",
+               recovery=f"""CASE WHEN enough AND rec_start IS NOT NULL
+           THEN concat(CAST(rec_start AS STRING), '{EN_DASH}', CAST(get(st, ns - 1).year AS STRING)) END""")
+    s = _stage(s, possible_platform_switch="CASE WHEN n = 0 THEN NULL WHEN NOT enough THEN false ELSE switch END",
+               data_confidence="""CASE WHEN n = 0 THEN NULL
            WHEN NOT enough THEN CASE WHEN exists(fl, y -> y.partial) THEN 'medium' ELSE 'high' END
-           WHEN switch OR ns < 3 THEN 'medium' ELSE 'high' END"""))
-    s = s.withColumn("insights", _e(f"""
-      CASE WHEN n = 0 THEN array('{NO_DATA}')
+           WHEN switch OR ns < 3 THEN 'medium' ELSE 'high' END""",
+               insights=f"""CASE WHEN n = 0 THEN array('{NO_DATA}')
            WHEN NOT enough THEN array('{NOT_ENOUGH}')
            ELSE array_compact(array(
              concat('Listening peaked in ', CAST(peak_year AS STRING)),
@@ -152,18 +155,9 @@ def trend_core(plays: DataFrame | None, by: Sequence[str] = LISTENER, per_year:
                   THEN concat('Sharp decline between ', CAST(dec.s AS STRING), '{EN_DASH}', CAST(dec.e AS STRING)) END,
              CASE WHEN recovery IS NOT NULL THEN concat('Strong recovery from ', CAST(rec_start AS STRING), ' onwards') END,
              CASE WHEN lowest_year <> peak_year THEN concat('Lowest listening in ', CAST(lowest_year AS STRING)) END))
-      END"""))
-    s = s.withColumn("yearly", _e(f"""
-      transform(fl, y -> named_struct(
-        'year', y.year, 'plays', y.plays, 'minutes', y.minutes,
-        'change_minutes', CASE WHEN enough THEN y.change END,
-        'change_pct', CASE WHEN enough AND NOT y.baseline AND NOT y.low_signal AND y.prev <> 0
-                           THEN {_round1('y.change / y.prev * 100')} END,
-        'baseline', y.baseline, 'partial', y.partial, 'low_signal', y.low_signal,
-        'kept', y.kept, 'stable', y.kept AND NOT y.baseline AND NOT y.low_signal))"""))
-    s = s.withColumn("flags", _e(
-        "CASE WHEN possible_platform_switch THEN array('possible_platform_switch') ELSE CAST(array() AS array<string>) END"))
-    return s
+      END""")
+    return _stage(s, flags="""CASE WHEN possible_platform_switch THEN array('possible_platform_switch')
+                             ELSE CAST(array() AS array<string>) END""")
 
 
 def _years(core: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -216,7 +210,7 @@ REPORT_YEARLY = (
 def trend_report(plays: DataFrame | None, by: Sequence[str] = LISTENER, per_year: DataFrame | None = None) -> DataFrame:
     """The whole trend record per group, one row per group of the input."""
     core = trend_core(plays, by, per_year)
-    yearly = _e("""transform(yearly, y -> named_struct('year', y.year, 'plays', y.plays, 'minutes', y.minutes,
+    yearly = F.expr("""transform(yearly, y -> named_struct('year', y.year, 'plays', y.plays, 'minutes', y.minutes,
         'change_minutes', y.change_minutes, 'change_pct', y.change_pct, 'baseline', y.baseline,
         'partial', y.partial, 'low_signal', y.low_signal))""").cast(REPORT_YEARLY)
     return core.select(

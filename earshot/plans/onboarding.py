@@ -163,7 +163,7 @@ def export_summaries(spark: SparkSession, plays: DataFrame, generated_at: str, f
 def write_all_year_reviews(spark: SparkSession, plays: DataFrame, folder: str | None = None) -> DataFrame:
     """Every eligible year's review, written as a table partitioned by year."""
     folder = folder or run_folder(spark, "year-reviews")
-    review.all_year_reviews(plays).write.partitionBy("year").parquet(folder)
+    records = review.all_year_reviews(plays)
+    records.write.partitionBy("year").parquet(folder)
     out = spark.read.parquet(folder)
-    cols = [c for c in review.all_year_reviews(plays).columns]
-    return out.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in cols])
+    return out.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in records.columns])
