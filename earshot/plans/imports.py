@@ -89,10 +89,12 @@ def _chunk_key(chunk: str | None):
 class Importer:
     """Imports selected uploads into a store, recording progress under `work`."""
 
-    def __init__(self, spark: SparkSession, store: PlayStore, work: str):
+    def __init__(self, spark: SparkSession, store: PlayStore, work: str,
+                 max_body_bytes: int = MAX_ZIP_FILE_UNCOMPRESSED_BYTES):
         self.spark = spark
         self.store = store
         self.work = work.rstrip("/")
+        self.max_body_bytes = max_body_bytes
         # Batches of one run share this tag, so a restart finds its own commits.
         self.tag = self.work.rsplit("/", 1)[-1]
 
@@ -148,7 +150,7 @@ class Importer:
         parsed = self.spark.read.parquet(parsed_path)
         # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.
         too_long = (
-            parsed.filter(F.col("n_bytes") > MAX_ZIP_FILE_UNCOMPRESSED_BYTES)
+            parsed.filter(F.col("n_bytes") > self.max_body_bytes)
             .join(f.filter(F.col("kind") == "zip").select("archive_id", "member_ord"), ["archive_id", "member_ord"])
             .groupBy("archive_id").agg(F.min("member_ord").alias("member_ord"))
         )

@@ -53,11 +53,13 @@ def import_directories(spark: SparkSession, root: str, work: str | None = None)
 
 
 def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: str | None = None,
-               stop_after: int | None = None, refused: DataFrame | None = None) -> ArchiveImport:
+               stop_after: int | None = None, refused: DataFrame | None = None,
+               max_body_bytes: int = archives.MAX_ZIP_FILE_UNCOMPRESSED_BYTES) -> ArchiveImport:
     """Gate every upload and import the accepted ones in order.
 
     `refused` optionally lists more archive_ids to leave out (status
-    `blocked` is decided by the caller).
+    `blocked` is decided by the caller); `max_body_bytes` is the longest JSON
+    body a ZIP upload may hold.
     """
     work = work or run_folder(spark, "import-archive")
     up, mem, hf = _inputs(spark, root)
@@ -69,7 +71,7 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
         gates = gates.join(refused, "archive_id", "left_anti")
     store = new_store(spark, root, work)
     before = store.read()
-    run = Importer(spark, store, work).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
+    run = Importer(spark, store, work, max_body_bytes).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
     return ArchiveImport(uploads=summarize_uploads(gates, run.files, before, run.refused), files=run.files,
                          store=store, before=before)
 

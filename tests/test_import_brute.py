@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from brute_import import simulate
-from earshot.plans import jobs
+from earshot.functions.workspace import run_folder
+from earshot.plans import jobs, onboarding
+from earshot.sources import tables
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
@@ -33,13 +35,10 @@ def test_import_history_matches_sequential_import(spark, data_root, which):
 
 
 def test_play_ids_stay_unique_across_imports(spark, sf001):
-    from earshot.functions.workspace import run_folder
-    from earshot.plans import onboarding
-
     work = run_folder(spark, "test-ids")
     first = onboarding.import_all(spark, sf001, work)
     store = first.store.read()
     assert store.select("play_id").distinct().count() == store.count()
     appended = first.store.appended()
-    base_max = onboarding.tables.plays(spark, sf001).agg({"play_id": "max"}).first()[0]
+    base_max = tables.plays(spark, sf001).agg({"play_id": "max"}).first()[0]
     assert appended.agg({"play_id": "min"}).first()[0] > base_max

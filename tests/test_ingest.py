@@ -133,3 +133,16 @@ def test_resume_after_stop_equals_one_run(spark):
     assert sorted(map(_row_key, resumed.collect())) == sorted(map(_row_key, whole.collect()))
     assert resumed.count() == 9
     assert onboarding.resumable_import(spark, root, work=work).count() == 9
+
+
+def test_over_long_zip_body_refuses_upload(spark):
+    ok = [entry("2020-01-01T00:00:00Z", "u1", 1)]
+    long_body = [entry("2020-01-02T00:00:00Z", f"u{i}", i) for i in range(50)]
+    t = Tables()
+    t.zip(1, 1, [("a.json", ok, {}), ("b.json", long_body, {"size": 10})])
+    t.zip(2, 1, [("a.json", ok, {})], at=dt.datetime(2026, 11, 2))
+    root = t.write(spark)
+    limit = len(json.dumps(long_body).encode()) - 1
+    rows = {r.archive_id: r for r in onboarding.import_all(spark, root, max_body_bytes=limit).uploads.collect()}
+    assert (rows[1].status, rows[1].reason) == ("rejected", "zip_rule_12")
+    assert (rows[2].status, rows[2].inserted) == ("imported", 1)
