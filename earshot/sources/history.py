@@ -60,12 +60,15 @@ def _skip_ws(s: str, i: int) -> int:
     return i
 
 
-def split_array(text: str) -> tuple[str, list[tuple[str, object]]]:
+def split_array(text: str, convert=None) -> tuple[str, list]:
     """Split a JSON document into (status, [(element text, element value)]).
 
     Status is `ok` for an array, `not_array` for any other valid JSON value
     and `unparsable` otherwise. Element text is exactly as it stands in the
-    document, without the surrounding white space and commas.
+    document, without the surrounding white space and commas. With
+    `convert(value, text, start, end)`, each element is replaced by what it
+    returns as soon as it is decoded, so a large body never holds all its
+    decoded values at once.
     """
     decoder = json.JSONDecoder()
     n = len(text)
@@ -78,7 +81,7 @@ def split_array(text: str) -> tuple[str, list[tuple[str, object]]]:
         except ValueError:
             return FILE_UNPARSABLE, []
         return (FILE_NOT_ARRAY if _skip_ws(text, end) == n else FILE_UNPARSABLE), []
-    out: list[tuple[str, object]] = []
+    out: list = []
     i = _skip_ws(text, i + 1)
     if i < n and text[i] == "]":
         i += 1
@@ -88,7 +91,7 @@ def split_array(text: str) -> tuple[str, list[tuple[str, object]]]:
                 value, end = decoder.raw_decode(text, i)
             except ValueError:
                 return FILE_UNPARSABLE, []
-            out.append((text[i:end], value))
+            out.append((text[i:end], value) if convert is None else convert(value, text, i, end))
             i = _skip_ws(text, end)
             if i < n and text[i] == ",":
                 i = _skip_ws(text, i + 1)
@@ -148,8 +151,12 @@ def coerce_skipped(raw: object) -> bool:
         return False
 
 
-def _entry_row(value: object, text: str) -> tuple:
-    """(kind, has_uri, key_count, ts, uri, track, artist, album, platform, ms, ms_text, skipped)."""
+def _entry_row(value: object, escaped: bool) -> tuple:
+    """(kind, has_uri, key_count, ts, uri, track, artist, album, platform, ms, ms_text, skipped).
+
+    `escaped` says the element's text holds a backslash-u escape, which may
+    decode to a lone surrogate that UTF-8 cannot hold.
+    """
     if type(value) is not dict:
         return (_kind(value), False, None) + (None,) * 9
     e = value
@@ -172,7 +179,7 @@ def _entry_row(value: object, text: str) -> tuple:
         raw_ms if type(raw_ms) is str else str(raw_ms),
         coerce_skipped(e.get("skipped", False)),
     )
-    if "\\u" in text:
+    if escaped:
         row = tuple(_clean(v) if type(v) is str else v for v in row)
     return row
 
@@ -195,6 +202,10 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
 
 def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
                    rows_per_chunk: int = 20000) -> Iterator[pd.DataFrame]:
+    def convert(value, text, start, end):
+        escaped = text.find("\\u", start, end) != -1
+        return (text[start:end] if keep_text else None,) + _entry_row(value, escaped)
+
     rows: list[tuple] = []
     for pdf in batches:
         for archive_id, member_ord, path, body in zip(
@@ -202,15 +213,15 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
         ):
             raw = bytes(body)
             try:
-                status, elements = split_array(raw.decode("utf-8"))
+                status, elements = split_array(raw.decode("utf-8"), convert)
             except (UnicodeDecodeError, RecursionError):
                 status, elements = FILE_UNPARSABLE, []
             n = len(elements) if status == FILE_OK else None
             head = (int(archive_id), int(member_ord), path, len(raw), status, n)
             if not elements:
                 rows.append(head + (None, None) + (None,) * 12)
-            for ord_, (etext, value) in enumerate(elements):
-                rows.append(head + (ord_, etext if keep_text else None) + _entry_row(value, etext))
+            for ord_, element in enumerate(elements):
+                rows.append(head + (ord_,) + element)
             if len(rows) >= rows_per_chunk:
                 yield _frame(rows)
                 rows = []
