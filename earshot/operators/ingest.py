@@ -17,10 +17,10 @@ new batch is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.archives import base_name, is_json_name, zip_audit
+from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, base_name, is_json_name, zip_audit
 from earshot.sources.history import elements_only, split_history_files
 
 ENTRY_KEYS = ["archive_id", "member_ord", "entry_ord"]
@@ -38,9 +38,14 @@ def read_history(history_files: DataFrame) -> DataFrame:
     return el.select("archive_id", "member_ord", "path", "entry_ord", "n_entries", "entry")
 
 
-def read_zip_history(uploads: DataFrame, members: DataFrame, history_files: DataFrame) -> DataFrame:
-    """Elements of the JSON members, at any depth, of ZIP uploads the audit accepts."""
-    ok = zip_audit(uploads, members, history_files).filter("accepted").select("archive_id")
+def read_zip_history(uploads: DataFrame, members: DataFrame, history_files: DataFrame,
+                     max_body_bytes: int = MAX_ZIP_FILE_UNCOMPRESSED_BYTES) -> DataFrame:
+    """Elements of the JSON members, at any depth, of ZIP uploads the audit accepts.
+
+    The listing rules are checked first; the body-length rule is applied to
+    the parsed bodies, so each body is read once.
+    """
+    ok = zip_audit(uploads, members).filter("accepted").select("archive_id")
     json_members = (
         members.join(ok, "archive_id", "left_semi")
         .filter(~F.col("is_dir") & is_json_name())
@@ -48,7 +53,11 @@ def read_zip_history(uploads: DataFrame, members: DataFrame, history_files: Data
         .distinct()
     )
     bodies = history_files.join(json_members, ["archive_id", "member_ord"], "left_semi")
-    el = elements_only(split_unique(bodies, keep_text=True))
+    split = split_unique(bodies, keep_text=True)
+    # An accepted archive holds at most 512 MiB of JSON, so this window's
+    # groups are bounded by the listing rules.
+    longest = F.max("n_bytes").over(Window.partitionBy("archive_id"))
+    el = elements_only(split.withColumn("_longest", longest)).filter(F.col("_longest") <= max_body_bytes)
     return el.select("archive_id", "member_ord", base_name("path").alias("name"), "entry_ord", "n_entries", "entry")
 
 

@@ -162,7 +162,10 @@ class Validation:
         self.sampled = sample_files(self.inspected)
         self.elements = reuse(sample_elements(self.sampled, history_files))
         self.exports = detect_export_type(self.files)
-        self.state = store_state(plays)
+        # Only uploaders' stored plays matter; the semi join drops the rest
+        # before the aggregation's shuffle.
+        uploaders = uploads.select("listener_id").distinct()
+        self.state = store_state(plays.join(uploaders, "listener_id", "left_semi"))
         self.as_of = as_of
 
     def sample(self) -> DataFrame:
