@@ -32,12 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_export_type, manifest, zip_audit
-from earshot.operators.ingest import (
-    STORE_FIELDS,
-    first_per_fingerprint,
-    split_unique,
-    with_fingerprint,
-)
+from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
+from earshot.sources.history import split_history_files
 from earshot.plans.store import PlayStore, path_exists, rename, touch
 from earshot.sources.tables import PLAY_COLUMNS
 
@@ -146,21 +142,27 @@ class Importer:
         f = files.join(uploads_part, "archive_id")
         bodies = history_files.join(f.select("archive_id", "member_ord"), ["archive_id", "member_ord"], "left_semi")
         parsed_path = f"{self.work}/parsed/{name}-{_uid()}"
-        split_unique(bodies).drop("path").write.parquet(parsed_path)
+        # No element-level deduplication: exact copies of a file carry the
+        # same order keys, so the first-per-fingerprint aggregate collapses
+        # them, and per-file counts come from the per-body summary rows.
+        split_history_files(bodies).drop("path").write.parquet(parsed_path)
         parsed = self.spark.read.parquet(parsed_path)
+        summary = parsed.filter(F.col("entry_ord").isNull()).dropDuplicates(["archive_id", "member_ord"])
         # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.
         too_long = (
-            parsed.filter(F.col("n_bytes") > self.max_body_bytes)
+            summary.filter(F.col("n_bytes") > self.max_body_bytes)
             .join(f.filter(F.col("kind") == "zip").select("archive_id", "member_ord"), ["archive_id", "member_ord"])
             .groupBy("archive_id").agg(F.min("member_ord").alias("member_ord"))
         )
         tmp = f"{self.work}/reports-staging/{name}-{_uid()}"
         too_long.write.parquet(f"{tmp}/refused")
         refused = self.spark.read.parquet(f"{tmp}/refused")
-        el = parsed.join(refused.select("archive_id"), "archive_id", "left_anti").join(
-            f.select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts"),
-            ["archive_id", "member_ord"])
-        entries = with_fingerprint(el.filter(F.col("entry_ord").isNotNull()))
+        meta = f.select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts")
+        el = parsed.filter(F.col("entry_ord").isNotNull()).join(refused.select("archive_id"), "archive_id", "left_anti") \
+            .join(meta, ["archive_id", "member_ord"])
+        files_done = summary.join(refused.select("archive_id"), "archive_id", "left_anti").join(
+            meta, ["archive_id", "member_ord"])
+        entries = with_fingerprint(el)
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
         winners = first_per_fingerprint(entries, order, ["member_ord", *STORE_FIELDS])
         # Only the stored rows of listeners in this step can match; the
@@ -171,7 +173,7 @@ class Importer:
         staged_rows = new.withColumn("play_id", F.lit(self.store.next_play_id()) + F.monotonically_increasing_id())
         staged = self._stage_with_source(staged_rows, batch)
         self.store.record_ids(batch, staged)
-        report = self._file_report(el, self.spark.read.parquet(staged), stored)
+        report = self._file_report(files_done, self.spark.read.parquet(staged), stored)
         report.write.parquet(f"{tmp}/files")
         if not path_exists(self.spark, self._report(name)):
             rename(self.spark, tmp, self._report(name))
@@ -185,18 +187,12 @@ class Importer:
         return path
 
     @staticmethod
-    def _file_report(el: DataFrame, staged: DataFrame, before: DataFrame) -> DataFrame:
-        obj = F.col("kind") == "object"
-        is_entry = F.col("entry_ord").isNotNull()
-        per_file = el.groupBy("archive_id", "member_ord").agg(
-            F.first("path").alias("path"),
-            F.first("file_ord").alias("file_ord"),
-            F.first("listener_id").alias("listener_id"),
-            F.first("uploaded_ts").alias("uploaded_ts"),
-            F.first("status").alias("status"),
-            F.count_if(is_entry & F.col("has_uri")).alias("attempted"),
-            F.count_if(is_entry & obj & ~F.col("has_uri")).alias("skipped_missing_track_uri"),
-            F.count_if(is_entry & ~obj).alias("bad_entries"),
+    def _file_report(files_done: DataFrame, staged: DataFrame, before: DataFrame) -> DataFrame:
+        """Per file: status, counts, and the listener's store size after the file."""
+        per_file = files_done.select(
+            "archive_id", "member_ord", "path", "file_ord", "listener_id", "uploaded_ts", "status",
+            F.col("with_uri").alias("attempted"), F.col("without_uri").alias("skipped_missing_track_uri"),
+            F.col("non_objects").alias("bad_entries"),
         )
         ins = staged.groupBy(F.col("source_archive_id").alias("archive_id"),
                              F.col("source_member_ord").alias("member_ord")).agg(F.count(F.lit(1)).alias("inserted"))

@@ -43,6 +43,7 @@ FILE_OK, FILE_UNPARSABLE, FILE_NOT_ARRAY = "ok", "unparsable", "not_array"
 
 ELEMENT_SCHEMA = (
     "archive_id bigint, member_ord int, path string, n_bytes bigint, status string, n_entries int, "
+    "with_uri int, without_uri int, non_objects int, "
     "entry_ord int, entry string, kind string, has_uri boolean, key_count int, "
     "ts string, track_uri string, track_name string, artist_name string, album_name string, "
     "platform string, ms_played bigint, ms_text string, skipped boolean"
@@ -218,10 +219,12 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
                 status, elements = FILE_UNPARSABLE, []
             n = len(elements) if status == FILE_OK else None
             head = (int(archive_id), int(member_ord), path, len(raw), status, n)
-            if not elements:
-                rows.append(head + (None, None) + (None,) * 12)
+            with_uri = sum(1 for e in elements if e[2])
+            objects = sum(1 for e in elements if e[1] == "object")
+            counts = (with_uri, objects - with_uri, len(elements) - objects)
+            rows.append(head + counts + (None, None) + (None,) * 12)
             for ord_, element in enumerate(elements):
-                rows.append(head + (ord_,) + element)
+                rows.append(head + (None, None, None, ord_) + element)
             if len(rows) >= rows_per_chunk:
                 yield _frame(rows)
                 rows = []
@@ -230,13 +233,13 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
 
 
 def split_history_files(files: DataFrame, keep_text: bool = False) -> DataFrame:
-    """One row per array element of each body, plus one row per empty or bad file.
+    """One row per array element of each body, plus one summary row per body.
 
-    `files` needs archive_id, member_ord, path and body; `n_bytes` is the
-    body's length. Element rows have a
-    non-null `entry_ord`; a file with no elements (an empty array, a body that
-    is not an array, or one that does not parse) keeps a single row with a
-    null `entry_ord` so its status survives. Bodies never cross a shuffle.
+    `files` needs archive_id, member_ord, path and body. Element rows have a
+    non-null `entry_ord`. The summary row (null `entry_ord`) carries the
+    body's length `n_bytes`, its status, and how many elements are objects
+    with a track URI, objects without one, and other values, so per-file
+    counts never need the element rows.
     """
     src = files.select("archive_id", "member_ord", "path", "body")
     # A scan with fewer tasks than cores (a few large files) is spread out,
