@@ -11,9 +11,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Dayparts in tie-break order, with the first hour of each.
+# Dayparts in tie-break order: hours 0-5, 6-11, 12-17 and 18-23.
 DAYPARTS = ("night", "morning", "afternoon", "evening")
-DAYPART_START_HOURS = (0, 6, 12, 18)
 
 MS_PER_MINUTE = 60000
 

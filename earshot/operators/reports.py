@@ -193,7 +193,6 @@ def stats_report(plays: DataFrame, by: Sequence[str] = LISTENER, k: int = 10) ->
     return j
 
 
-CARD_FIELDS = "kind string, daypart string, pct bigint, peak_year int, peak_month string, span string, note string"
 MAX_CARDS = 5
 
 

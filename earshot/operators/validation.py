@@ -16,7 +16,7 @@ from earshot.functions.columns import parse_instant, round_exact
 from earshot.functions.workspace import reuse
 from earshot.operators.archives import detect_export_type, manifest, zip_audit
 from earshot.operators.stats import store_state
-from earshot.sources.history import EXPECTED_KEYS, FILE_NOT_ARRAY, FILE_OK, FILE_UNPARSABLE, split_history_files
+from earshot.sources.history import EXPECTED_KEYS, FILE_NOT_ARRAY, FILE_UNPARSABLE, split_history_files
 
 MAX_SAMPLED_FILES = 8
 MAX_SAMPLED_ENTRIES = 250
@@ -219,6 +219,3 @@ class Validation:
             "markers", "with_track_uri", "missing_track_uri", "key_match_pct", "start_ts", "end_ts",
             "store_total_rows", "store_latest_ts", issues.alias("issues"), "recommended_mode", "reason",
         )
-
-
-FILE_STATUSES = (FILE_OK, FILE_UNPARSABLE, FILE_NOT_ARRAY)

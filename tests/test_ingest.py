@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from archive_builders import LINK, Tables, entry
+from archive_builders import Tables, entry
 from earshot.functions.workspace import run_folder
 from earshot.operators import archives, ingest
 from earshot.plans import onboarding
