@@ -132,7 +132,7 @@ def archive_timespan(elements: DataFrame, all_files: DataFrame) -> DataFrame:
 def recommend_mode(spans: DataFrame, uploads: DataFrame, state: DataFrame, as_of: str) -> DataFrame:
     """Backfill or top-up per upload, from its sampled span and the uploader's store.
 
-    `spans` holds the uploads to judge; `state` is store_state per listener.
+    `spans` holds the uploads to assess; `state` is store_state per listener.
     """
     as_of_ts = parse_instant(F.lit(as_of))
     j = spans.join(uploads.select("archive_id", "listener_id"), "archive_id").join(state, "listener_id", "left")

@@ -52,6 +52,7 @@ def test_skipped_coercion(raw, expected):
 
 
 def test_split_keeps_exact_text_and_statuses():
+    # Made-up bodies, some deliberately broken (truncated, byte-order mark, trailing comma).
     status, els = split_array(' [ {"a": 1,  "b": [1, 2]} ,7,"x" ]\n')
     assert status == "ok" and [t for t, _ in els] == ['{"a": 1,  "b": [1, 2]}', "7", '"x"']
     assert split_array('{"a": 1}')[0] == "not_array"

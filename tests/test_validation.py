@@ -18,6 +18,7 @@ def _validation(spark, root, as_of=validation.DEFAULT_AS_OF):
 
 
 def test_zip_rules(spark):
+    # Made-up listings that each break one safety rule (unsafe paths, links, encryption, bombs).
     ok = [entry("2020-01-01T00:00:00Z", "u", 1)]
     t = Tables()
     t.zip(1, 1, [("d/", None, {}), ("d/a.json", ok, {}), ("notes.pdf", b"%PDF", {})])
@@ -64,6 +65,7 @@ def test_sampling_positions_and_entries(spark):
 
 
 def test_issues_and_completeness(spark):
+    # Made-up uploads; trunc.json is deliberately cut short and obj.json is not an array.
     t = Tables()
     t.directory(1, 1, [("Payments.JSON", [entry("2020-01-01T00:00:00Z", "u", 1)]),
                        ("trunc.json", b'[{"ts": "2020'), ("obj.json", {"a": 1})])
