@@ -41,3 +41,14 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, name, sql, which):
     root = f"{data_root}/{which}"
     assert_same(getattr(jobs, name)(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sketch_counts_exact_for_small_listeners(spark, data_root, which):
+    root = f"{data_root}/{which}"
+    exact_a = {r.listener_id: r.unique_artists for r in jobs.unique_artists(spark, root).collect()}
+    approx_a = {r.listener_id: r.approx_artists for r in jobs.approx_unique_artists(spark, root).collect()}
+    exact_t = {r.listener_id: r.unique_tracks for r in jobs.unique_tracks(spark, root).collect()}
+    approx_t = {r.listener_id: r.approx_tracks for r in jobs.approx_unique_tracks(spark, root).collect()}
+    assert max(exact_a.values()) < 4096 and max(exact_t.values()) < 4096
+    assert approx_a == exact_a and approx_t == exact_t
