@@ -55,7 +55,8 @@ def epoch_seconds(ts: str | Column) -> Column:
                                      second.cast("decimal(16,6)"))
     seconds = (F.unix_date(local.cast("date")).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second
                - offset * 60)
-    return F.when(c.rlike(TS_PATTERN) & local.isNotNull(), seconds)
+    # make_timestamp reads second 60 as the next minute; a clock never shows it.
+    return F.when(c.rlike(TS_PATTERN) & local.isNotNull() & (second < 60), seconds)
 
 
 def parse_instant(ts: str | Column) -> Column:
