@@ -114,46 +114,55 @@ def range_overall_stats(spark: SparkSession, root: str, start_month: str | None
 
 def range_unique_artists(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                          end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: distinct artist names within a month range."""
     return stats.range_unique_artists(_plays(spark, root), start_month, end_month)
 
 
 def range_unique_tracks(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                         end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: distinct tracks within a month range."""
     return stats.range_unique_tracks(_plays(spark, root), start_month, end_month)
 
 
 def range_monthly_stats(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                         end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener and `YYYY-MM`: plays and whole minutes within a month range."""
     return stats.range_monthly_stats(_plays(spark, root), start_month, end_month)
 
 
 def range_yearly_stats(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                        end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener and year text: plays and whole minutes within a month range."""
     return stats.range_yearly_stats(_plays(spark, root), start_month, end_month)
 
 
 def range_hourly_stats(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                        end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener and UTC hour: plays and whole minutes within a month range."""
     return stats.range_hourly_stats(_plays(spark, root), start_month, end_month)
 
 
 def range_top_artists(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                       end_month: str | None = DEFAULT_END_MONTH, k: int = 10) -> DataFrame:
+    """Per listener: the `k` artists with the most whole minutes within a month range."""
     return stats.range_top_artists(_plays(spark, root), start_month, end_month, k)
 
 
 def range_top_tracks(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                      end_month: str | None = DEFAULT_END_MONTH, k: int = 10) -> DataFrame:
+    """Per listener: the `k` (track, artist) pairs with the most whole minutes within a month range."""
     return stats.range_top_tracks(_plays(spark, root), start_month, end_month, k)
 
 
 def range_date_range(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                      end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: first and last timestamp text within a month range."""
     return stats.range_date_range(_plays(spark, root), start_month, end_month)
 
 
 def range_peak_month(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                      end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: the month with the most whole minutes within a month range."""
     return stats.range_peak_month(_plays(spark, root), start_month, end_month)
 
 
