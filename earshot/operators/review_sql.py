@@ -91,3 +91,52 @@ SELECT listener_id, year, plays, minutes, baseline, partial,
        (NOT partial AND 20 * minutes >= maxm AND NOT baseline AND NOT (prev < 500)) AS stable
 FROM f
 """
+
+_KEPT = f"""
+{_YEARS},
+f AS (
+  SELECT *, max(minutes) OVER (PARTITION BY listener_id) AS maxm,
+         row_number() OVER (PARTITION BY listener_id ORDER BY year) = 1 AS baseline,
+         coalesce(next_year IS NULL AND n >= 2 AND 2 * minutes < prev, false) AS partial
+  FROM flagged),
+k AS (
+  SELECT *, (NOT partial AND 20 * minutes >= maxm) AS kept, coalesce(NOT baseline AND prev < 500, false) AS low_signal
+  FROM f),
+e AS (SELECT listener_id, count(*) FILTER (WHERE kept) >= 2 AS enough FROM k GROUP BY listener_id)"""
+
+YEAR_OVER_YEAR_SQL = f"""
+WITH {_KEPT}
+SELECT k.listener_id, k.year,
+       CASE WHEN e.enough AND NOT k.baseline THEN k.minutes - k.prev END AS change_minutes,
+       CASE WHEN e.enough AND NOT k.baseline AND NOT k.low_signal AND k.prev <> 0
+            THEN CAST(printf('%.1f', (k.minutes - k.prev) / k.prev * 100) AS DOUBLE) END AS change_pct
+FROM k JOIN e ON e.listener_id = k.listener_id
+"""
+
+TREND_EXTREMES_SQL = f"""
+WITH {_KEPT},
+pool AS (SELECT k.* FROM k JOIN e ON e.listener_id = k.listener_id WHERE k.kept OR NOT e.enough),
+r AS (SELECT listener_id, year,
+             row_number() OVER (PARTITION BY listener_id ORDER BY minutes DESC, year) AS hi,
+             row_number() OVER (PARTITION BY listener_id ORDER BY minutes ASC, year) AS lo
+      FROM pool)
+SELECT listener_id, max(CASE WHEN hi = 1 THEN year END) AS peak_year, max(CASE WHEN lo = 1 THEN year END) AS lowest_year
+FROM r GROUP BY listener_id
+"""
+
+TREND_DIRECTION_SQL = f"""
+WITH {_KEPT},
+st AS (SELECT listener_id, maxm, minutes - lag(minutes) OVER (PARTITION BY listener_id ORDER BY year) AS d
+       FROM k WHERE kept AND NOT baseline AND NOT low_signal),
+a AS (SELECT listener_id, count(d) AS n_d, count(*) FILTER (WHERE d > 0) AS n_pos,
+             count(*) FILTER (WHERE d < 0) AS n_neg, count(*) FILTER (WHERE 20 * abs(d) < maxm) AS n_small
+      FROM st GROUP BY listener_id),
+l AS (SELECT DISTINCT listener_id FROM plays)
+SELECT l.listener_id,
+       CASE WHEN NOT coalesce(e.enough, false) THEN 'stable'
+            WHEN coalesce(a.n_pos = a.n_d, true) THEN 'increasing'
+            WHEN a.n_neg = a.n_d THEN 'decreasing'
+            WHEN a.n_small = a.n_d THEN 'stable'
+            ELSE 'volatile' END AS trend
+FROM l LEFT JOIN e ON e.listener_id = l.listener_id LEFT JOIN a ON a.listener_id = l.listener_id
+"""

@@ -14,6 +14,9 @@ CASES = [
     ("review_top_tracks", R.REVIEW_TOP_TRACKS_SQL),
     ("review_peaks", R.REVIEW_PEAKS_SQL),
     ("year_quality", R.YEAR_QUALITY_SQL),
+    ("year_over_year", R.YEAR_OVER_YEAR_SQL),
+    ("trend_extremes", R.TREND_EXTREMES_SQL),
+    ("trend_direction", R.TREND_DIRECTION_SQL),
 ]
 
 
