@@ -140,3 +140,8 @@ SELECT l.listener_id,
             ELSE 'volatile' END AS trend
 FROM l LEFT JOIN e ON e.listener_id = l.listener_id LEFT JOIN a ON a.listener_id = l.listener_id
 """
+
+YEARLY_MINUTES_SQL = f"""
+WITH {_YEARS}
+SELECT listener_id, year, minutes FROM years ORDER BY listener_id, year
+"""

@@ -1,0 +1,25 @@
+"""The Spark trend report against the rules written as plain loops, for every listener."""
+
+from __future__ import annotations
+
+import pytest
+
+from brute_trend import trend
+from earshot.operators import review_sql
+from earshot.plans import jobs
+from helpers import duck
+
+YEARLY = review_sql.YEARLY_MINUTES_SQL
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+def test_trend_report_matches_loops(spark, data_root, which):
+    root = f"{data_root}/{which}"
+    rows, _ = duck(root, YEARLY)
+    series = {}
+    for r in rows:
+        series.setdefault(r["listener_id"], []).append((r["year"], r["minutes"]))
+    got = {r.listener_id: r.asDict() for r in jobs.trend_report(spark, root).collect()}
+    for lid, row in got.items():
+        want = trend(series.get(lid, []))
+        assert {k: row[k] for k in want} == want, lid
