@@ -136,9 +136,9 @@ class Importer:
     def _step(self, name: str, uploads_part: DataFrame, files: DataFrame, history_files: DataFrame) -> None:
         batch = f"{self.tag}-{name}"
         if self.store.has_batch(batch):
+            self.store.index_batch(batch)
             touch(self.spark, self._done(name))
             return
-        before = self.store.read()
         f = files.join(uploads_part, "archive_id")
         bodies = history_files.join(f.select("archive_id", "member_ord"), ["archive_id", "member_ord"], "left_semi")
         parsed_path = f"{self.work}/parsed/{name}-{_uid()}"
@@ -165,11 +165,10 @@ class Importer:
         entries = with_fingerprint(el)
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
         winners = first_per_fingerprint(entries, order, ["member_ord", *STORE_FIELDS])
-        # Only the stored rows of listeners in this step can match; the
-        # semi join drops the rest before the anti join's shuffle.
-        touched = uploads_part.select("listener_id").distinct()
-        stored = before.join(touched, "listener_id", "left_semi")
-        new = winners.join(stored.select("listener_id", "hash"), ["listener_id", "hash"], "left_anti")
+        # Only stored fingerprints of listeners in this step can match; the
+        # store's index reads just their buckets.
+        stored = self.store.fingerprints(uploads_part)
+        new = winners.join(stored, ["listener_id", "hash"], "left_anti")
         staged_rows = new.withColumn("play_id", F.lit(self.store.next_play_id()) + F.monotonically_increasing_id())
         staged = self._stage_with_source(staged_rows, batch)
         self.store.record_ids(batch, staged)
@@ -178,6 +177,7 @@ class Importer:
         if not path_exists(self.spark, self._report(name)):
             rename(self.spark, tmp, self._report(name))
         self.store.commit(staged, batch)
+        self.store.index_batch(batch)
         touch(self.spark, self._done(name))
 
     def _stage_with_source(self, rows: DataFrame, name: str) -> str:

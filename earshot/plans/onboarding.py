@@ -30,7 +30,7 @@ class ArchiveImport:
     uploads: DataFrame     # one report row per upload
     files: DataFrame       # one report row per imported file
     store: PlayStore
-    before: DataFrame      # the store before the import
+    before: DataFrame      # (listener_id, hash) of uploaders' stored rows before the import
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -70,7 +70,8 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
         selected = selected.join(refused, "archive_id", "left_anti")
         gates = gates.join(refused, "archive_id", "left_anti")
     store = new_store(spark, root, work)
-    before = store.read()
+    # Stored rows per uploader before the import, from the store's index.
+    before = reuse(store.fingerprints(gates.select("listener_id")))
     run = Importer(spark, store, work, max_body_bytes).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
     return ArchiveImport(uploads=summarize_uploads(gates, run.files, before, run.refused), files=run.files,
                          store=store, before=before)

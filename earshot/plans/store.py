@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 
 from earshot.sources.tables import PLAY_COLUMNS, PLAYS_SCHEMA
 
+# Fingerprint index buckets: listeners are hashed into this many partitions.
+INDEX_BUCKETS = 256
+INDEX_SCHEMA = "listener_id bigint, hash string, bucket int"
+
+
+def listener_bucket(listener: str = "listener_id", buckets: int = INDEX_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(listener)), F.lit(buckets)).cast("int")
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,12 +66,23 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class PlayStore:
-    """A base plays table plus committed batches under `root`."""
-
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    """A base plays table plus committed batches under `root`.
+
+    Beside the plays, the store keeps a fingerprint index: (listener_id,
+    hash) of every stored row, partitioned by a hash bucket of the listener.
+    Imports read only the buckets of the listeners they touch instead of the
+    fingerprint column of the whole store. The index of the base table is
+    built once; each committed batch adds its own part right after the
+    commit, and any committed batch found without one gets it rebuilt, so
+    the index never misses a stored row for long and never holds one that
+    is not stored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None, buckets: int = INDEX_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.buckets = buckets
 
     @property
     def batches_dir(self) -> str:
@@ -108,6 +127,54 @@ class PlayStore:
     def append(self, rows: DataFrame, name: str) -> bool:
         return self.commit(self.stage(rows, name), name)
 
+    @property
+    def index_dir(self) -> str:
+        return f"{self.root}/index"
+
+    def _write_index(self, rows: DataFrame, name: str) -> None:
+        target = f"{self.index_dir}/{name}"
+        if path_exists(self.spark, target):
+            return
+        staged = f"{self.root}/staging/index-{name}-{uuid.uuid4().hex}"
+        part = rows.select("listener_id", "hash", listener_bucket("listener_id", self.buckets).alias("bucket"))
+        part.repartition("bucket").write.partitionBy("bucket").parquet(staged)
+        rename(self.spark, staged, target)
+
+    def refresh_index(self) -> None:
+        """Build the index parts that are missing (the base's, or a committed batch's)."""
+        if self.base:
+            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.base), "base")
+        for path in self.committed():
+            name = path.rstrip("/").rsplit("/", 1)[-1]
+            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(path), f"batch-{name}")
+
+    def index_batch(self, name: str) -> None:
+        """Add a just-committed batch to the fingerprint index."""
+        self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.batch_path(name)), f"batch-{name}")
+
+    def fingerprints(self, listeners: DataFrame | None = None) -> DataFrame:
+        """(listener_id, hash) of every stored row, optionally only for `listeners`.
+
+        With `listeners`, only their buckets are read: the bucket numbers
+        (at most `buckets` of them) become a partition filter.
+        """
+        self.refresh_index()
+        parts = list_dirs(self.spark, self.index_dir)
+        if not parts:
+            return self.spark.createDataFrame([], INDEX_SCHEMA)
+        # Each part is its own partitioned folder (an empty batch has none), so
+        # parts are read one by one and combined.
+        index = None
+        for path in parts:
+            one = self.spark.read.schema(INDEX_SCHEMA).parquet(path)
+            index = one if index is None else index.unionByName(one)
+        if listeners is None:
+            return index.select("listener_id", "hash")
+        keys = listeners.select("listener_id").distinct()
+        wanted = [r[0] for r in keys.select(listener_bucket("listener_id", self.buckets)).distinct().collect()]
+        index = index.filter(F.col("bucket").isin(wanted))
+        return index.join(keys, "listener_id", "left_semi").select("listener_id", "hash")
+
     @property
     def ids_dir(self) -> str:
         return f"{self.root}/ids"
