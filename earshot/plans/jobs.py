@@ -370,7 +370,7 @@ def dedupe_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_history(spark: SparkSession, root: str) -> DataFrame:
-    """Import every directory upload into a copy-on-append store; per-file counts."""
+    """Import every directory upload into a store over the plays table; per-file counts."""
     return onboarding.import_directories(spark, root)
 
 
