@@ -12,10 +12,12 @@ entries, and the listener's store size after the file.
 Uploads are processed in chunks in import order (one chunk by default).
 Each chunk is one step that survives being stopped at any point:
 
-1. parse the chunk's bodies into a table under the run folder;
-2. compute the new plays against the store as it is now and stage them;
+1. parse the chunk's bodies into a table under the run folder, with one
+   summary row per body (length, status, counts);
+2. compute the new plays against the store's fingerprint index (only the
+   buckets of the chunk's listeners) and stage them;
 3. write the chunk's per-file report;
-4. commit the staged plays by an atomic folder rename;
+4. commit the staged plays by an atomic folder rename and index them;
 5. record the chunk as done.
 
 A restart skips done chunks; a chunk whose plays were committed but not
