@@ -11,6 +11,7 @@ from earshot.functions.workspace import run_folder
 from earshot.operators import reports, stats, trends
 from earshot.plans import jobs, onboarding
 from earshot.sources import tables
+from earshot.streaming import rollups
 
 
 def test_incremental_stream_matches_batch_import(spark, sf001):
@@ -87,3 +88,26 @@ def test_stats_report_equals_parts(spark):
     assert [a.artist_name for a in r.top_artists] == ["Ann", "Bob", "Cy"]
     assert [m.month for m in r.monthly] == ["2022-01", "2022-02", "2022-12", "2023-01", "2023-03"]
     assert (r.peak_month, r.peak_year, r.peak_hour, r.primary) == ("2022-01", "2022", 6, "morning")
+
+
+def test_streams_count_late_plays_after_restart(spark, sf001):
+    plays = tables.plays(spark, sf001)
+    source = run_folder(spark, "test-late") + "/plays"
+    recent = plays.filter("ts >= '2024'")
+    older = plays.filter("ts < '2024' OR ts IS NULL")
+    recent.write.parquet(source)
+    work_t, work_m = run_folder(spark, "late-totals"), run_folder(spark, "late-monthly")
+    rollups.listener_totals_stream(spark, source, work_t)
+    rollups.monthly_rollup_stream(spark, source, work_m)
+    # Old plays land later, with copies of plays already counted.
+    older.unionByName(recent.limit(50)).write.mode("append").parquet(source)
+    firsts = plays.dropDuplicates(["listener_id", "hash"])
+    want = {r.listener_id: (r.n, r.ms) for r in
+            firsts.groupBy("listener_id").agg(F.count("*").alias("n"), F.sum("ms_played").alias("ms")).collect()}
+    got = {r.listener_id: (r.plays, r.total_ms)
+           for r in rollups.listener_totals_stream(spark, source, work_t).collect()}
+    assert got == want
+    want_m = {(r.listener_id, r.month): (r.plays, r.minutes) for r in stats.monthly_stats(firsts).collect()}
+    got_m = {(r.listener_id, r.month): (r.plays, r.minutes)
+             for r in rollups.monthly_rollup_stream(spark, source, work_m).collect()}
+    assert got_m == want_m
