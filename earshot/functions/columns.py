@@ -75,11 +75,6 @@ def hour_of_seconds(seconds: Column) -> Column:
     return F.pmod(F.floor(seconds / 3600), F.lit(24)).cast("int")
 
 
-def utc_hour_of(instant: Column) -> Column:
-    """UTC hour of day of a timestamp, whatever the session time zone."""
-    return hour_of_seconds(F.unix_seconds(instant))
-
-
 def utc_hour(ts: str | Column) -> Column:
     """UTC hour of day of a timestamp text, null if it does not parse."""
     return hour_of_seconds(epoch_seconds(ts))
