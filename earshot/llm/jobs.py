@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import contamination, packing, shingle_join, toxicity
+from earshot.llm import contamination, packing, shingle_join, substrings, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,14 @@ def word_tokenizer_path() -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents packed into windows of 4096 tokens next to their lexical neighbours."""
     return packing.pack(_table(spark, folder, "documents"), word_tokenizer_path()).drop("neighbour_score")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return vectors.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    found = substrings.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
