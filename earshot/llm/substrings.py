@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from earshot.llm.words import _Powers, in_batches, share
 
 GRAM = 20
-#: Anchors and passage bytes that one task holds at a time.
-BUCKET_ANCHORS, SHARD_BYTES = 4_000_000, 24_000_000
+#: Bytes of documents whose anchors, and whose passages, one task takes at a time.
+ANCHOR_BYTES, SHARD_BYTES = 16_000_000, 8_000_000
 _SEGMENT = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -193,7 +193,7 @@ def suffix_order(raw: np.ndarray) -> np.ndarray:
     while len(active):
         after = rank[np.minimum(active + sorted_to, len(raw))]
         own = rank[active]
-        turn = np.lexsort((after, own))
+        turn = np.argsort(own * (len(raw) + 1) + after)
         active, own, after = active[turn], own[turn], after[turn]
         outer = np.concatenate(([True], own[1:] != own[:-1]))
         inner = outer | np.concatenate(([True], after[1:] != after[:-1]))
@@ -332,7 +332,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text")).withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
-    shared = (rows.select("row", "text").mapInArrow(_deal_anchors(length, share(total, BUCKET_ANCHORS * 16)), "bucket int, rows binary, counts binary, anchors binary")
+    shared = (rows.select("row", "text").mapInArrow(_deal_anchors(length, share(total, ANCHOR_BYTES)), "bucket int, rows binary, counts binary, anchors binary")
               .groupBy("bucket").applyInArrow(_shared_anchors, "row long, shared binary").groupBy("row").agg(F.collect_list("shared").alias("shared")))
     ranges = (rows.join(shared, "row").select("row", "rank", "text", "shared")
               .mapInArrow(_deal_passages(length, share(total, SHARD_BYTES)), _PASSAGES)
