@@ -29,7 +29,7 @@ from earshot.llm.words import _Powers, in_batches, share
 
 GRAM = 20
 #: Bytes of documents whose anchors, and whose passages, one task takes at a time.
-ANCHOR_BYTES, SHARD_BYTES = 16_000_000, 8_000_000
+ANCHOR_BYTES, SHARD_BYTES = 16_000_000, 3_000_000
 _SEGMENT = 1 << 20
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -106,7 +106,7 @@ def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def _deal_anchors(length: int, buckets: int):
     """Per bucket: rows, how many anchors each has, and the anchors' low 32 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_batches(batches, "text", 16 << 20):
+        for table in in_batches(batches, "text", 6 << 20):
             text, _, _, h = anchors(table["text"].to_pylist(), length)
             bucket = _bucket(h, buckets)
             order = np.lexsort((h, text, bucket))
@@ -146,7 +146,7 @@ _ENTRY = np.dtype([("rank", "<i8"), ("row", "<i8"), ("start", "<i8"), ("strings"
 def _deal_passages(length: int, buckets: int):
     """Passages around shared anchors. One that repeats in a batch is sent for its first document; the others are covered."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_batches(batches, "text", 16 << 20):
+        for table in in_batches(batches, "text", 6 << 20):
             texts = table["text"].to_pylist()
             text, start, strings, h = anchors(texts, length)
             low = (h & _LOW).astype(np.uint32)
@@ -297,7 +297,7 @@ def _resolve(length: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in in_batches(batches, "text", 8 << 20):
+    for table in in_batches(batches, "text", 4 << 20):
         texts, kept, removed, spans = table["text"].to_pylist(), [], [], []
         for text, ranges in zip(texts, table["ranges"].to_pylist()):
             parts, at, gone, runs = [], 0, 0, 0
