@@ -29,13 +29,13 @@ from earshot.llm.words import _Powers, in_batches, share
 
 GRAM = 20
 #: Bytes of documents whose anchors, and whose passages, one task takes at a time.
-ANCHOR_BYTES, SHARD_BYTES = 16_000_000, 3_000_000
-_SEGMENT = 1 << 20
+ANCHOR_BYTES, SHARD_BYTES = 8_000_000, 2_000_000
+_SEGMENT = 1 << 18
 _LOW = np.uint64(0xFFFFFFFF)
 
 
 def _segments(texts: list[bytes], length: int) -> Iterator[tuple[list[tuple[int, int]], bytes]]:
-    """Texts joined into pieces of about a megabyte: [(text, offset)] and their bytes.
+    """Texts joined into pieces of a quarter megabyte: [(text, offset)] and their bytes.
 
     Long texts are cut with an overlap of length - 1, so each string of
     `length` bytes lies in exactly one piece.
@@ -106,7 +106,7 @@ def _packed(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def _deal_anchors(length: int, buckets: int):
     """Per bucket: rows, how many anchors each has, and the anchors' low 32 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_batches(batches, "text", 6 << 20):
+        for table in in_batches(batches, "text", 4 << 20):
             text, _, _, h = anchors(table["text"].to_pylist(), length)
             bucket = _bucket(h, buckets)
             order = np.lexsort((h, text, bucket))
@@ -146,7 +146,7 @@ _ENTRY = np.dtype([("rank", "<i8"), ("row", "<i8"), ("start", "<i8"), ("strings"
 def _deal_passages(length: int, buckets: int):
     """Passages around shared anchors. One that repeats in a batch is sent for its first document; the others are covered."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_batches(batches, "text", 6 << 20):
+        for table in in_batches(batches, "text", 4 << 20):
             texts = table["text"].to_pylist()
             text, start, strings, h = anchors(texts, length)
             low = (h & _LOW).astype(np.uint32)
