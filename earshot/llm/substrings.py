@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import _Powers, in_batches, share
+from earshot.llm.words import _Powers, in_batches, mix, share
 
 GRAM = 20
 #: Bytes of documents whose anchors, and whose passages, one task takes at a time.
@@ -85,7 +85,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         out[0].append(text[owner[first]])
         out[1].append(start[first] + offset[owner[first]])
         out[2].append(valid_before[last] - valid_before[first])
-        out[3].append(h[at[first]])
+        out[3].append(mix(h[at[first]]))  # anchors have small hashes; spread them over the buckets
     return tuple(map(np.concatenate, out))
 
 
