@@ -154,7 +154,7 @@ def _deal_passages(length: int, buckets: int):
             mine = np.concatenate([np.full(len(x), k) for k, x in enumerate(shared)] + [np.zeros(0, int)]).astype(np.uint64) << np.uint64(32)
             keep = np.isin(text.astype(np.uint64) << np.uint64(32) | low, mine | np.concatenate([*shared, low[:0]]))
             text, start, strings, h, low = text[keep], start[keep], strings[keep], h[keep], low[keep]
-            rank, row = table["rank"].to_numpy()[text], table["row"].to_numpy()[text]
+            rank, row = table["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[text], table["row"].to_numpy()[text]
             order = np.lexsort((rank, _bucket(h, buckets)))
             rows, seen = [], {}
             bucket = _bucket(h, buckets)[order]
@@ -330,11 +330,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "text")).withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
     shared = (rows.select("row", "text").mapInArrow(_deal_anchors(length, share(total, ANCHOR_BYTES)), "bucket int, rows binary, counts binary, anchors binary")
               .groupBy("bucket").applyInArrow(_shared_anchors, "row long, shared binary").groupBy("row").agg(F.collect_list("shared").alias("shared")))
-    ranges = (rows.join(shared, "row").select("row", "rank", "text", "shared")
+    # both joins read the same columns by the same key, so the texts move once
+    ranges = (rows.join(shared, "row").select("row", "doc_id", "text", "shared")
               .mapInArrow(_deal_passages(length, share(total, SHARD_BYTES)), _PASSAGES)
               .groupBy("bucket").applyInArrow(_resolve(length), "row long, ranges binary").groupBy("row").agg(F.collect_list("ranges").alias("ranges")))
     return rows.join(ranges, "row", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
