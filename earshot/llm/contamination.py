@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from earshot.llm.words import ALPHANUMERIC, bucket_of, in_batches, key_and_text, share, text_bytes
+from earshot.llm.words import ALPHANUMERIC, bucket_of, in_batches, share, text_bytes
 
 _FOUND = "doc_id long, n_words long, items array<string>, text string, hit binary"
 _RESULT = "doc_id long, n_words long, items array<string>, n_hit long, spans array<struct<start:int,end:int>>"
@@ -78,9 +79,11 @@ def _spans(text: bytes, ranges: np.ndarray) -> list[dict]:
     return [{"start": int(characters[edges[2 * a]]), "end": int(characters[edges[2 * b - 1]])} for a, b in ranges.tolist()]
 
 
-def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, automaton_bytes: int = 8 << 20) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, automaton_bytes: int = 8 << 20, keep: list[str] | None = None) -> DataFrame:
     """Per document: doc_id, n_words, n_hit, items (sorted ids as text) and spans.
 
+    With `keep`, its columns come along in a struct named `row`.
+
     `items` has item_id and text. An item shorter than `width` words is one
     window; an item without words has none. Null texts have no words. An item
     without an id still marks words but is not listed. n_hit counts words
@@ -89,7 +92,10 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, automaton_
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).filter("text is not null").distinct()
     blocks = share(items.agg(F.sum(F.octet_length("text"))).first()[0], automaton_bytes)
-    rows = key_and_text(docs).selectExpr("doc_id", "text", "0L n_words", "cast(null as binary) hit", "cast(null as array<string>) items")
+    along = [F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row")] if keep else []
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.lit(None).cast("binary").alias("hit"),
+                       F.lit(None).cast("array<string>").alias("items"), *along)
+    carried = [f for f in rows.schema.fields if f.name == "row"]
     for block in range(blocks):
         part = items if blocks == 1 else items.filter(bucket_of(F.concat_ws(" ", "item_id", "text"), blocks) == block)
         shared = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"].encode()) for r in part.collect()])
@@ -98,7 +104,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, automaton_
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
             search = automaton(shared.value, width)
-            for table in in_batches(batches, "text", 8 << 20):
+            for table in in_batches(batches, "text", 4 << 20):
                 texts = text_bytes(table["text"])
                 found = [_scan(search, *row) for row in zip(texts, table["hit"].to_pylist(), table["items"].to_pylist())]
                 out = {"doc_id": table["doc_id"].combine_chunks(), "n_words": pa.array([x[0] for x in found], pa.int64()),
@@ -109,7 +115,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, automaton_
                             "spans": pa.array([_spans(t, r) if len(r) else [] for t, r in zip(texts, ranges)], _SPANS)}
                 else:
                     out |= {"text": table["text"].combine_chunks(), "hit": pa.array([x[1] for x in found], pa.binary())}
-                yield pa.record_batch(out)
+                yield pa.record_batch(out | ({"row": table["row"].combine_chunks()} if carried else {}))
 
-        rows = rows.mapInArrow(run, _RESULT if last else _FOUND)
+        rows = rows.mapInArrow(run, T.StructType([*T.StructType.fromDDL(_RESULT if last else _FOUND).fields, *carried]))
     return rows

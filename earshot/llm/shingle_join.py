@@ -34,7 +34,7 @@ from earshot.functions.workspace import reuse
 from earshot.llm.graph import components
 from earshot.llm.words import bucket_of, hash_words, in_batches, key_and_text, mix, share, text_bytes
 
-#: Shingles that one reducer holds at a time (about 10 bytes each).
+#: Shingles that one reducer holds at a time.
 BUCKET_SHINGLES = 2_000_000
 _PLACE = np.array([0x9FB21C651E98DF25, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                    0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F, 0xEB44ACCAB455D165], np.uint64)
@@ -82,13 +82,23 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)])) if len(keys) else np.zeros(1, int)
 
 
+def _six(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _whole(raw: bytes) -> np.ndarray:
+    out = np.zeros((len(raw) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 _DEALT = "bucket int, sets binary, sizes binary, held binary, shingles binary"
 
 
 def _deal(width: int, buckets: int):
     """Rows of (bucket, sets, their sizes, how many shingles each has here, shingles)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_batches(batches, "text", 16 << 20):
+        for table in in_batches(batches, "text", 8 << 20):
             flat, sizes, ids = shingle_sets(text_bytes(table["text"]), width)
             owner = np.repeat(np.arange(len(ids)), sizes)
             _, first = np.unique(ids, return_index=True)
@@ -104,7 +114,7 @@ def _deal(width: int, buckets: int):
                 at = _runs(owner[a:b])
                 who = owner[a:b][at[:-1]]
                 for k, v in zip(rows, (int(bucket[a]), ids[who].tobytes(), sizes[who].astype(np.int32).tobytes(),
-                                       np.diff(at).astype(np.int32).tobytes(), flat[a:b].tobytes())):
+                                       np.diff(at).astype(np.int32).tobytes(), _six(flat[a:b]))):
                     rows[k].append(v)
             yield pa.record_batch({"bucket": pa.array(rows["bucket"], pa.int32())} | {k: pa.array(v, pa.binary()) for k, v in rows.items() if k != "bucket"})
     return run
@@ -118,7 +128,8 @@ def _shared(parts: int):
     """Keep the shingles that two sets hold, each with its number of sets, dealt by set."""
     def run(table: pa.Table) -> pa.Table:
         sets, sizes, held = _joined(table, "sets", np.uint64), _joined(table, "sizes", np.int32), _joined(table, "held", np.int32)
-        shingles = _joined(table, "shingles", np.uint64)
+        # six bytes tell the shingles of a bucket apart; with its number they do so everywhere
+        shingles = _whole(b"".join(table["shingles"].to_pylist())) + (np.uint64(table["bucket"][0].as_py()) << np.uint64(48))
         _, first = np.unique(sets, return_index=True)  # a set met in several tasks counts once
         fresh = np.zeros(len(sets), bool)
         fresh[first] = True

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from earshot.llm.words import _Powers, in_batches, mix, share
 
@@ -312,13 +313,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join([*parts, text[at:]]))
             removed.append(gone)
             spans.append(runs)
-        yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "n_bytes": pa.array(map(len, texts), pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+        yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "rest": table["rest"].combine_chunks(), "n_bytes": pa.array(map(len, texts), pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                                "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, keep: list[str] | None = None) -> DataFrame:
     """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept (binary).
 
+    With `keep`, its columns come along in a struct named `rest`.
+
     Removes every byte covered by a string of `length` bytes that also starts
     in a document with a smaller doc_id, judged on the texts as given; strings
     never span documents. n_spans counts maximal removed runs. Null and
@@ -329,13 +332,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be {2 * GRAM} or more")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
+                       (F.struct(*(F.col(f"`{c}`") for c in keep)) if keep else F.lit(0)).alias("rest"))
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
     shared = (rows.select("row", "text").mapInArrow(_deal_anchors(length, share(total, ANCHOR_BYTES)), "bucket int, rows binary, counts binary, anchors binary")
               .groupBy("bucket").applyInArrow(_shared_anchors, "row long, shared binary").groupBy("row").agg(F.collect_list("shared").alias("shared")))
     # both joins read the same columns by the same key, so the texts move once
-    ranges = (rows.join(shared, "row").select("row", "doc_id", "text", "shared")
+    ranges = (rows.join(shared, "row").select("row", "doc_id", "text", "rest", "shared")
               .mapInArrow(_deal_passages(length, share(total, SHARD_BYTES)), _PASSAGES)
               .groupBy("bucket").applyInArrow(_resolve(length), "row long, ranges binary").groupBy("row").agg(F.collect_list("ranges").alias("ranges")))
-    return rows.join(ranges, "row", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = rows.join(ranges, "row", "left").select("doc_id", "rest", "text", "ranges")
+    cut = joined.mapInArrow(_cut, T.StructType([*joined.schema.fields[:2], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").fields]))
+    return cut if keep else cut.drop("rest")

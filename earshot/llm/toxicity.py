@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text, text_bytes
+from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text, per_text, text_bytes
 
 SLOTS = 1 << 20
 PARTS = 64
@@ -46,7 +46,7 @@ def _document_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slot: toxic, ordinary and all documents that use it, and the classes of words before it."""
     counts, follows = np.zeros((3, SLOTS), np.int32), np.zeros(SLOTS * 64, bool)
-    for table in in_batches(batches, "text", 8 << 20):
+    for table in in_batches(batches, "text", 4 << 20):
         owner, used, slot, before = _document_words(text_bytes(table["text"]))
         label = table["toxic"].fill_null(-1).to_numpy()[owner] if len(owner) else owner
         counts[0] += np.bincount(used[label == 1], minlength=SLOTS).astype(np.int32)
@@ -138,7 +138,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> T
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def left_out(batches):
-        for table in in_batches(batches, "text", 8 << 20):
+        for table in in_batches(batches, "text", 4 << 20):
             y = table["toxic"].to_numpy()
             yield pa.record_batch({"x": shared.value.evidence(text_bytes(table["text"]), y), "y": pa.array(y, pa.int32())})
 
@@ -151,16 +151,11 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> T
     return model
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) per row; the score is 0 to 1, and higher means likelier toxic.
+def score(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None, column: str = "score") -> DataFrame:
+    """The columns `keep` (doc_id if not given) of each row, and its score in `column`.
 
-    Null and empty texts get the score of a text without evidence.
+    The score is 0 to 1, and higher means likelier toxic. Null and empty texts
+    get the score of a text without evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for table in in_batches(batches, "text", 8 << 20):
-            m = shared.value
-            yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "score": m.score(m.evidence(text_bytes(table["text"])))})
-
-    return key_and_text(docs).mapInArrow(run, "doc_id long, score double")
+    return per_text(docs, keep or ["doc_id"], f"`{column}` double", lambda texts: {column: shared.value.score(shared.value.evidence(texts))})

@@ -7,12 +7,13 @@ normalises a text and the words are the runs of non-space bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -109,6 +110,23 @@ def key_and_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
 
+def per_text(docs: DataFrame, keep: list[str], added: str, compute: Callable[[list[bytes]], dict], most: int = 4 << 20) -> DataFrame:
+    """The columns `keep` of every row, and those that `compute` adds for its text.
+
+    `added` names the new columns and their types; none may be in `keep`.
+    """
+    new = T.StructType.fromDDL(added)
+    if clash := set(keep) & set(new.names):
+        raise ValueError(f"columns exist already: {sorted(clash)}")
+    rows = docs.select(*(F.col(f"`{c}`") for c in keep), F.col("text").cast("string").alias("text of row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_batches(batches, "text of row", most):
+            yield pa.record_batch({k: table[k].combine_chunks() for k in keep} | compute(text_bytes(table["text of row"])))
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:-1], *new.fields]))
+
+
 def share(total: int | float | None, each: int) -> int:
     """Number of parts so that each holds about `each` of `total`."""
     return max(1, -(-int(total or 0) // each))
