@@ -28,7 +28,7 @@ from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text
 
 SLOTS = 1 << 20
 PARTS = 64
-DISCOUNT, BACKOFF = 3.0, 10.0
+DISCOUNT, BACKOFF = 0.75, 1.0
 _TALLY = "part int, slots binary, toxic binary, ordinary binary, used binary, follows binary"
 
 
