@@ -127,21 +127,46 @@ def _joined(table: pa.Table, column: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Anchors that several rows hold, by row."""
-    owner = np.repeat(_joined(table, "rows", np.int64), _joined(table, "counts", np.int32))
-    anchor = _joined(table, "anchors", np.uint32)
-    values, times = np.unique(anchor, return_counts=True)
-    keep = times[np.searchsorted(values, anchor)] > 1
-    owner, anchor = owner[keep], anchor[keep]
-    order = np.argsort(owner, kind="stable")
-    owner, anchor = owner[order], anchor[order]
-    cuts = _cuts(owner)
-    return pa.table({"row": pa.array([owner[a] for a, _ in cuts], pa.int64()), "shared": pa.array([anchor[a:b].tobytes() for a, b in cuts], pa.binary())})
+_BY_ROW = "part int, rows binary, counts binary, found binary"
+
+
+def _deal_rows(row: np.ndarray, found: np.ndarray, parts: int) -> pa.Table:
+    """What was found for each row, packed by groups of rows."""
+    part = (row.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((row, part))
+    row, found, part = row[order], found[order], part[order]
+    out = []
+    for a, b in _cuts(part):
+        who = _cuts(row[a:b])
+        out.append((int(part[a]), row[[a + x for x, _ in who]].tobytes(), np.array([y - x for x, y in who], np.int32).tobytes(), found[a:b].tobytes()))
+    return pa.Table.from_batches([_packed(out, ["part", "rows", "counts", "found"])])
+
+
+def _gather_rows(size: int):
+    """One row for each document again; what was found takes `size` bytes each."""
+    def run(table: pa.Table) -> pa.Table:
+        row = np.repeat(_joined(table, "rows", np.int64), _joined(table, "counts", np.int32))
+        order = np.argsort(row, kind="stable")
+        row, found = row[order], _joined(table, "found", f"V{size}")[order]
+        cuts = _cuts(row)
+        return pa.table({"row": pa.array([row[a] for a, _ in cuts], pa.int64()), "found": pa.array([found[a:b].tobytes() for a, b in cuts], pa.binary())})
+    return run
+
+
+def _shared_anchors(parts: int):
+    """Anchors that several rows hold."""
+    def run(table: pa.Table) -> pa.Table:
+        owner = np.repeat(_joined(table, "rows", np.int64), _joined(table, "counts", np.int32))
+        anchor = _joined(table, "anchors", np.uint32)
+        values, times = np.unique(anchor, return_counts=True)
+        keep = times[np.searchsorted(values, anchor)] > 1
+        return _deal_rows(owner[keep], anchor[keep], parts)
+    return run
 
 
 _PASSAGES = "bucket int, entries binary, passages binary"
-_ENTRY = np.dtype([("rank", "<i8"), ("row", "<i8"), ("start", "<i8"), ("strings", "<i4"), ("bytes", "<i4"), ("anchor", "<u4")])
+#: A passage has length - 1 bytes more than strings; `sent` tells whether they follow.
+_ENTRY = np.dtype([("rank", "<i8"), ("row", "<i8"), ("start", "<u4"), ("strings", "u1"), ("sent", "u1"), ("anchor", "<u4")])
 
 
 def _deal_passages(length: int, buckets: int):
@@ -151,13 +176,13 @@ def _deal_passages(length: int, buckets: int):
             texts = table["text"].to_pylist()
             text, start, strings, h = anchors(texts, length)
             low = (h & _LOW).astype(np.uint32)
-            shared = [np.frombuffer(b"".join(x), np.uint32) for x in table["shared"].to_pylist()]
+            shared = [np.frombuffer(x, np.uint32) for x in table["found"].to_pylist()]
             mine = np.concatenate([np.full(len(x), k) for k, x in enumerate(shared)] + [np.zeros(0, int)]).astype(np.uint64) << np.uint64(32)
             keep = np.isin(text.astype(np.uint64) << np.uint64(32) | low, mine | np.concatenate([*shared, low[:0]]))
             text, start, strings, h, low = text[keep], start[keep], strings[keep], h[keep], low[keep]
             rank, row = table["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[text], table["row"].to_numpy()[text]
             order = np.lexsort((rank, _bucket(h, buckets)))
-            rows, seen = [], {}
+            rows = []
             bucket = _bucket(h, buckets)[order]
             for a, b in _cuts(bucket):
                 entries, passages, seen = np.zeros(b - a, _ENTRY), [], {}
@@ -167,9 +192,10 @@ def _deal_passages(length: int, buckets: int):
                 for k, (t, s, n, r) in enumerate(zip(text[at].tolist(), start[at].tolist(), strings[at].tolist(), rank[at].tolist())):
                     passage = texts[t][s:s + n + length - 1]
                     if seen.setdefault(passage, r) >= r:
-                        entries["bytes"][k] = len(passage)
+                        entries["sent"][k] = 1
                         passages.append(passage)
-                rows.append((int(bucket[a]), entries.tobytes(), b"".join(passages)))
+                text_sent = b"".join(passages)
+                rows.append((int(bucket[a]), entries.tobytes(), len(text_sent).to_bytes(8, "little") + pa.compress(text_sent, "zstd", asbytes=True)))
             yield _packed(rows, ["bucket", "entries", "passages"])
     return run
 
@@ -251,17 +277,22 @@ def covered(passages: list[bytes], ranks: np.ndarray, strings: np.ndarray, lengt
     return owner[hit], step[hit]
 
 
-def _resolve(length: int):
+def _unpacked(sent: bytes) -> bytes:
+    return pa.decompress(sent[8:], int.from_bytes(sent[:8], "little"), "zstd", asbytes=True)
+
+
+def _resolve(length: int, parts: int):
     """Ranges [first, last) of bytes that a smaller document holds, by row."""
     def run(table: pa.Table) -> pa.Table:
         entry = np.concatenate([np.frombuffer(x, _ENTRY) for x in table["entries"].to_pylist()])
-        text = b"".join(table["passages"].to_pylist())
-        sent = entry["bytes"] > 0
+        text = b"".join(map(_unpacked, table["passages"].to_pylist()))
+        sent = entry["sent"] > 0
         rows, first, last = [entry["row"][~sent]], [entry["start"][~sent]], [(entry["start"] + entry["strings"])[~sent]]
         entry = entry[sent]
-        end = np.cumsum(entry["bytes"], dtype=np.int64)
-        codes, firsts, number = np.zeros(len(entry), np.int64), {}, 0
-        for k, (a, b) in enumerate(zip((end - entry["bytes"]).tolist(), end.tolist())):
+        size = entry["strings"].astype(np.int64) + length - 1
+        end = np.cumsum(size)
+        codes, firsts = np.zeros(len(entry), np.int64), {}
+        for k, (a, b) in enumerate(zip((end - size).tolist(), end.tolist())):
             codes[k] = firsts.setdefault(text[a:b], len(firsts))
         passages = list(firsts)
         least = np.full(len(passages), np.iinfo(np.int64).max)
@@ -286,23 +317,22 @@ def _resolve(length: int):
             rows.append(entry["row"][who])
             first.append(start)
             last.append(start + 1)
-        row, first, last = map(np.concatenate, (rows, first, last))
+        row, first, last = np.concatenate(rows), np.concatenate(first).astype(np.int64), np.concatenate(last).astype(np.int64)
         order = np.lexsort((first, row))
         row, first, last = row[order], first[order], last[order]
         joined = np.concatenate(([True], (row[1:] != row[:-1]) | (first[1:] > last[:-1])))[:len(row)]  # runs of adjacent starts
         edge = np.flatnonzero(joined)
         ranges = np.stack([first[edge], last[np.append(edge[1:], len(row)) - 1] + length - 1], 1) if len(edge) else np.zeros((0, 2), np.int64)
-        cuts = _cuts(row[edge])
-        return pa.table({"row": pa.array([row[edge[a]] for a, _ in cuts], pa.int64()), "ranges": pa.array([ranges[a:b].tobytes() for a, b in cuts], pa.binary())})
+        return _deal_rows(row[edge], ranges.astype("<u4").view("V8").ravel(), parts)
     return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in in_batches(batches, "text", 4 << 20):
         texts, kept, removed, spans = table["text"].to_pylist(), [], [], []
-        for text, ranges in zip(texts, table["ranges"].to_pylist()):
+        for text, ranges in zip(texts, table["found"].to_pylist()):
             parts, at, gone, runs = [], 0, 0, 0
-            found = np.frombuffer(b"".join(ranges or []), np.int64).reshape(-1, 2)
+            found = np.frombuffer(ranges or b"", "<u4").reshape(-1, 2).astype(np.int64)
             for a, b in found[np.argsort(found[:, 0])].tolist():
                 if a > at or not runs:
                     parts.append(text[at:a])
@@ -330,18 +360,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep: list[str] | None = N
     all others. `kept` may split a multi-byte character. `length` is at least
     twice the anchors' 20 bytes. Other columns are ignored.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"length must be {2 * GRAM} or more")
+    if not 2 * GRAM <= length < 255 + GRAM:
+        raise ValueError(f"length must be {2 * GRAM} to {254 + GRAM}")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
                        (F.struct(*(F.col(f"`{c}`") for c in keep)) if keep else F.lit(0)).alias("rest"))
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    parts = share(total, 32_000_000)
     shared = (rows.select("row", "text").mapInArrow(_deal_anchors(length, share(total, ANCHOR_BYTES)), "bucket int, rows binary, counts binary, anchors binary")
-              .groupBy("bucket").applyInArrow(_shared_anchors, "row long, shared binary").groupBy("row").agg(F.collect_list("shared").alias("shared")))
+              .groupBy("bucket").applyInArrow(_shared_anchors(parts), _BY_ROW).groupBy("part").applyInArrow(_gather_rows(4), "row long, found binary"))
     # both joins read the same columns by the same key, so the texts move once
-    ranges = (rows.join(shared, "row").select("row", "doc_id", "text", "rest", "shared")
+    ranges = (rows.join(shared, "row").select("row", "doc_id", "text", "rest", "found")
               .mapInArrow(_deal_passages(length, share(total, SHARD_BYTES)), _PASSAGES)
-              .groupBy("bucket").applyInArrow(_resolve(length), "row long, ranges binary").groupBy("row").agg(F.collect_list("ranges").alias("ranges")))
-    joined = rows.join(ranges, "row", "left").select("doc_id", "rest", "text", "ranges")
+              .groupBy("bucket").applyInArrow(_resolve(length, parts), _BY_ROW).groupBy("part").applyInArrow(_gather_rows(8), "row long, found binary"))
+    joined = rows.join(ranges, "row", "left").select("doc_id", "rest", "text", "found")
     cut = joined.mapInArrow(_cut, T.StructType([*joined.schema.fields[:2], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").fields]))
     return cut if keep else cut.drop("rest")
