@@ -127,7 +127,7 @@ def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str |
     yearly = _grid_series(grid, key, "year", F.substring("month", 1, 4))
     hourly = _grid_series(grid, key, "hour", F.col("hour"))
     month = stats.peak_of(monthly, "month", by, "peak_month").select(*key, "peak_month")
-    peak_year = stats.peak_of(yearly, "year", by, "_py").select(*key, F.col("_py").cast("int").alias("peak_year"))
+    peak_year = stats.peak_of(yearly, "year", by, "_py").select(*key, F.col("_py").try_cast("int").alias("peak_year"))
     monthly_a = _series_array(monthly, key, ["month", "plays", "minutes"], "monthly")
     hourly_a = _series_array(hourly, key, ["hour", "plays", "minutes"], "hourly")
     yearly_a = _series_array(yearly, key, ["year", "plays", "minutes"], "yearly")

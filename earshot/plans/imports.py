@@ -27,6 +27,7 @@ which already holds every committed play, so no play is stored twice.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from dataclasses import dataclass
 
@@ -99,6 +100,9 @@ class Importer:
     def _done(self, chunk: str) -> str:
         return f"{self.work}/progress/{chunk}.done"
 
+    def _uploads(self, chunk: str) -> str:
+        return f"{self.work}/steps/{chunk}"
+
     def _report(self, chunk: str) -> str:
         return f"{self.work}/reports/{chunk}"
 
@@ -118,18 +122,29 @@ class Importer:
             chunks = ["all"]
         else:
             chunks = [r[0] for r in sel.select("_chunk").distinct().orderBy("_chunk").collect()]
-        ran = 0
+        ran, steps = 0, []
         for name in chunks:
-            if path_exists(self.spark, self._done(name)):
-                continue
-            if stop_after is not None and ran >= stop_after:
-                raise InterruptedError(f"stopped before step {name}")
-            part = sel.filter(F.col("_chunk") == name).drop("_chunk")
-            self._step(name, part, files, history_files)
-            ran += 1
-        if chunks:
-            report = self.spark.read.parquet(*[f"{self._report(c)}/files" for c in chunks])
-            refused = self.spark.read.parquet(*[self._refused(c) for c in chunks])
+            rest = sel.filter(F.col("_chunk") == name).drop("_chunk")
+            for turn in itertools.count(1):
+                # a step keeps the uploads it began with; later ones get a step of their own
+                step = name if turn == 1 else f"{name}-{turn}"
+                if not path_exists(self.spark, self._uploads(step)):
+                    if turn > 1 and rest.isEmpty():
+                        break
+                    staged = f"{self.work}/reports-staging/{step}-{_uid()}"
+                    rest.select("archive_id").distinct().write.parquet(staged)
+                    rename(self.spark, staged, self._uploads(step))
+                own = self.spark.read.schema("archive_id bigint").parquet(self._uploads(step))
+                if not path_exists(self.spark, self._done(step)):
+                    if stop_after is not None and ran >= stop_after:
+                        raise InterruptedError(f"stopped before step {step}")
+                    self._step(step, rest.join(own, "archive_id", "left_semi"), files, history_files)
+                    ran += 1
+                steps.append(step)
+                rest = rest.join(own, "archive_id", "left_anti")
+        if steps:
+            report = self.spark.read.parquet(*[f"{self._report(c)}/files" for c in steps])
+            refused = self.spark.read.parquet(*[self._refused(c) for c in steps])
         else:
             report = self.spark.createDataFrame([], _REPORT_WITH_KEYS)
             refused = self.spark.createDataFrame([], "archive_id bigint, member_ord int")

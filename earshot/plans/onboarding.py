@@ -168,5 +168,5 @@ def write_all_year_reviews(spark: SparkSession, plays: DataFrame, folder: str |
     folder = folder or run_folder(spark, "year-reviews")
     records = review.all_year_reviews(plays)
     records.write.partitionBy("year").parquet(folder)
-    out = spark.read.parquet(folder)
+    out = spark.read.schema(records.schema).parquet(folder)  # no eligible year leaves no file to infer from
     return out.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in records.columns])

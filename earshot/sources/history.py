@@ -232,21 +232,19 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
         yield _frame(rows)
 
 
-def split_history_files(files: DataFrame, keep_text: bool = False) -> DataFrame:
+def split_history_files(files: DataFrame, keep_text: bool = False, partitions: int | None = None) -> DataFrame:
     """One row per array element of each body, plus one summary row per body.
 
     `files` needs archive_id, member_ord, path and body. Element rows have a
     non-null `entry_ord`. The summary row (null `entry_ord`) carries the
     body's length `n_bytes`, its status, and how many elements are objects
     with a track URI, objects without one, and other values, so per-file
-    counts never need the element rows.
+    counts never need the element rows. Bodies are split where they are read;
+    `partitions` spreads them first, for a few large files on many cores.
     """
     src = files.select("archive_id", "member_ord", "path", "body")
-    # A scan with fewer tasks than cores (a few large files) is spread out,
-    # so splitting runs in parallel; large inputs are left where they are.
-    cores = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores)
+    if partitions is not None:
+        src = src.repartition(partitions)
     return src.mapInPandas(lambda it: _split_batches(it, keep_text), ELEMENT_SCHEMA)
 
 
