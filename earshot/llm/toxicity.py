@@ -45,15 +45,14 @@ def _document_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slot: toxic, ordinary and all documents that use it, and the classes of words before it."""
-    counts, follows = np.zeros((3, SLOTS), np.int32), np.zeros(SLOTS * 64, bool)
+    counts, masks = np.zeros((3, SLOTS), np.int32), np.zeros(SLOTS, np.uint64)
     for table in in_batches(batches, "text", 4 << 20):
         owner, used, slot, before = _document_words(text_bytes(table["text"]))
         label = table["toxic"].fill_null(-1).to_numpy()[owner] if len(owner) else owner
         counts[0] += np.bincount(used[label == 1], minlength=SLOTS).astype(np.int32)
         counts[1] += np.bincount(used[label == 0], minlength=SLOTS).astype(np.int32)
         counts[2] += np.bincount(used, minlength=SLOTS).astype(np.int32)
-        follows[slot * 64 + before] = True
-    masks = np.packbits(follows).view(np.uint64)
+        np.bitwise_or.at(masks, slot, np.uint64(1) << before.astype(np.uint64))
     each = SLOTS // PARTS
     for part in range(PARTS):
         c, m = counts[:, part * each:(part + 1) * each], masks[part * each:(part + 1) * each]

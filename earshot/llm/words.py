@@ -118,13 +118,16 @@ def per_text(docs: DataFrame, keep: list[str], added: str, compute: Callable[[li
     new = T.StructType.fromDDL(added)
     if clash := set(keep) & set(new.names):
         raise ValueError(f"columns exist already: {sorted(clash)}")
-    rows = docs.select(*(F.col(f"`{c}`") for c in keep), F.col("text").cast("string").alias("text of row"))
+    # texts that are kept anyway travel once
+    source = "text" if "text" in keep and docs.schema["text"].dataType == T.StringType() else "text of row"
+    extra = [] if source in keep else [F.col("text").cast("string").alias(source)]
+    rows = docs.select(*(F.col(f"`{c}`") for c in keep), *extra)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in in_batches(batches, "text of row", most):
-            yield pa.record_batch({k: table[k].combine_chunks() for k in keep} | compute(text_bytes(table["text of row"])))
+        for table in in_batches(batches, source, most):
+            yield pa.record_batch({k: table[k].combine_chunks() for k in keep} | compute(text_bytes(table[source])))
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:-1], *new.fields]))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:len(keep)], *new.fields]))
 
 
 def share(total: int | float | None, each: int) -> int:
