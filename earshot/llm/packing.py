@@ -39,20 +39,26 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
-        """Token ids of each text, closed by `end`."""
+    def encode(self, texts: list[bytes], end: int, step: int = 1 << 20) -> list[np.ndarray]:
+        """Token ids of each text, closed by `end`; about `step` bytes are held as words at a time."""
+        found, first, size = [], 0, 0
+        for k, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= step or k == len(texts):
+                found += self._encode(texts[first:k], np.array([end], np.uint32).tobytes())
+                first, size = k, 0
+        return found
+
+    def _encode(self, texts: list[bytes], last: bytes) -> list[np.ndarray]:
         split = [t.split() for t in texts]
         fresh = list(set().union(*split) - self.known.keys())
-        found = self.known
-        if fresh:
-            ids = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-            new = {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(fresh, ids)}
-            if len(self.known) + len(new) <= REMEMBERED:
-                self.known.update(new)
-            else:
-                found = self.known | new
-        last = np.array([end], np.uint32).tobytes()
-        return [np.frombuffer(b"".join([*map(found.__getitem__, words), last]), np.uint32) for words in split]
+        ids = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(fresh, ids))
+        found = [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.uint32) for words in split]
+        if len(self.known) > REMEMBERED:
+            for w in fresh:
+                del self.known[w]
+        return found
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -70,9 +76,11 @@ class LexicalIndex:
 
     def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-        keys = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes)
-        keys, times = np.unique(keys, return_counts=True)
-        token, self.doc = keys // len(docs), keys % len(docs)
+        tokens, counts = zip(*(np.unique(ids, return_counts=True) for ids in docs))
+        token, times = np.concatenate(tokens), np.concatenate(counts)
+        order = np.argsort(token, kind="stable")
+        token, times = token[order], times[order]
+        self.doc = np.repeat(np.arange(len(docs)), [len(t) for t in tokens])[order]
         self.token, self.first = np.unique(token, return_index=True)
         self.last = np.append(self.first[1:], len(token))
         n = self.last - self.first

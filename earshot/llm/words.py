@@ -103,6 +103,9 @@ def in_batches(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Ite
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+        held = []
+    # workers live on between stages; what this one took goes back
+    pa.default_memory_pool().release_unused()
 
 
 def key_and_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
