@@ -31,7 +31,7 @@ LISTENER = ("listener_id",)
 SCHEMA_VERSION = "2.0.0"
 
 SUMMARY_COLUMNS = [
-    "listener_id", "total_plays", "total_minutes_exact", "total_hours", "unique_artists", "unique_tracks",
+    "total_plays", "total_minutes_exact", "total_hours", "unique_artists", "unique_tracks",
     "first_ts", "last_ts", "primary", "primary_pct", "night_pct", "morning_pct", "afternoon_pct",
     "evening_pct", "peak_hour", "peak_month", "peak_year", "trend", "growth", "decline", "recovery", "insights",
 ]
@@ -42,6 +42,11 @@ def _dominant(primary, suffix: str = ""):
                     F.lit(" is your dominant listening period" + suffix))
 
 
+def _as_one_group(plays: DataFrame) -> DataFrame:
+    """All plays under one constant key, for reports over everyone."""
+    return plays.withColumn("_all", F.lit(0))
+
+
 def _grid_totals(grid: DataFrame, key: list[str]) -> DataFrame:
     """Totals and first/last timestamp over the grid rows in range; zeros if none."""
     agg = grid.groupBy(*key).agg(
@@ -76,8 +81,11 @@ def dashboard_summary(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFra
 
     One scan builds the shared grid (see `stats.listening_grid`) and one
     more counts distinct artists and tracks; every other part is derived
-    from the small grid.
+    from the small grid. With an empty `by`, one row sums up all plays, and
+    no plays give no row.
     """
+    if not by:
+        return dashboard_summary(_as_one_group(plays), ["_all"]).drop("_all")
     key = list(by)
     # Every part below reads the grid; computing it once scans the plays once.
     grid = reuse(stats.listening_grid(plays, by))
@@ -95,7 +103,7 @@ def dashboard_summary(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFra
     for part in (distinct, prof, month, trend):
         j = j.join(part, key, "left")
     insights = F.concat(F.array(_dominant(F.col("primary"))), F.slice(F.col("_trend_insights"), 1, 3))
-    return j.select(*[c for c in SUMMARY_COLUMNS if c != "insights"], insights.alias("insights"))
+    return j.select(*key, *[c for c in SUMMARY_COLUMNS if c != "insights"], insights.alias("insights"))
 
 
 def _series_array(df: DataFrame, key: list[str], fields: list[str], out: str) -> DataFrame:
@@ -112,9 +120,31 @@ def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str |
                     by: Sequence[str] = LISTENER, k: int = 25) -> DataFrame:
     """The dashboard within a month range, with its series and top-`k` rankings.
 
+    The rankings read the plays with the range filter pushed to the scan. With
+    an empty `by`, one row sums up all plays, and no plays give no row.
+    """
+    if not by:
+        return range_dashboard(_as_one_group(plays), start_month, end_month, ["_all"], k).drop("_all")
+    key = list(by)
+    cond = in_month_range("ts", start_month, end_month)
+    top_a = _ranked_array(stats.top_artists(plays, k, by, cond), key, {"name": "artist_name", "minutes": "minutes"},
+                          "top_artists")
+    top_t = _ranked_array(stats.top_tracks(plays, k, by, cond), key,
+                          {"name": "track_name", "artist": "artist_name", "minutes": "minutes"}, "top_tracks")
+    summary = range_summary(plays, start_month, end_month, by)
+    return summary.join(top_a, key, "left").join(top_t, key, "left").select(
+        *summary.columns,
+        F.coalesce("top_artists", F.array().cast("array<struct<name:string,minutes:bigint>>")).alias("top_artists"),
+        F.coalesce("top_tracks", F.array().cast("array<struct<name:string,artist:string,minutes:bigint>>")).alias("top_tracks"),
+    )
+
+
+def range_summary(plays: DataFrame, start_month: str | None, end_month: str | None,
+                  by: Sequence[str] = LISTENER) -> DataFrame:
+    """The range dashboard without its rankings.
+
     Totals, series, peaks and the profile come from one grid keyed by
-    whether a play is in range; rankings and distinct counts read the plays
-    with the range filter pushed to the scan.
+    whether a play is in range.
     """
     key = list(by)
     cond = in_month_range("ts", start_month, end_month)
@@ -131,12 +161,8 @@ def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str |
     monthly_a = _series_array(monthly, key, ["month", "plays", "minutes"], "monthly")
     hourly_a = _series_array(hourly, key, ["hour", "plays", "minutes"], "hourly")
     yearly_a = _series_array(yearly, key, ["year", "plays", "minutes"], "yearly")
-    top_a = _ranked_array(stats.top_artists(plays, k, by, cond), key, {"name": "artist_name", "minutes": "minutes"},
-                          "top_artists")
-    top_t = _ranked_array(stats.top_tracks(plays, k, by, cond), key,
-                          {"name": "track_name", "artist": "artist_name", "minutes": "minutes"}, "top_tracks")
     j = totals
-    for part in (distinct, prof, month, peak_year, monthly_a, hourly_a, yearly_a, top_a, top_t):
+    for part in (distinct, prof, month, peak_year, monthly_a, hourly_a, yearly_a):
         j = j.join(part, key, "left")
     insights = F.array_compact(F.array(
         F.when(F.col("primary") != "unknown", _dominant(F.col("primary"), " in this range")),
@@ -154,8 +180,6 @@ def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str |
         F.coalesce("monthly", empty("array<struct<month:string,plays:bigint,minutes:bigint>>")).alias("monthly"),
         F.coalesce("hourly", empty("array<struct<hour:int,plays:bigint,minutes:bigint>>")).alias("hourly"),
         F.coalesce("yearly", empty("array<struct<year:string,plays:bigint,minutes:bigint>>")).alias("yearly"),
-        F.coalesce("top_artists", empty("array<struct<name:string,minutes:bigint>>")).alias("top_artists"),
-        F.coalesce("top_tracks", empty("array<struct<name:string,artist:string,minutes:bigint>>")).alias("top_tracks"),
     )
 
 
@@ -164,7 +188,10 @@ def stats_report(plays: DataFrame, by: Sequence[str] = LISTENER, k: int = 10) ->
 
     Totals, the all-time time-of-day profile, the top `k` artists and
     tracks, and the monthly, yearly and hourly series with the peak of each.
+    With an empty `by`, one row sums up all plays, and no plays give no row.
     """
+    if not by:
+        return stats_report(_as_one_group(plays), ["_all"], k).drop("_all")
     key = list(by)
     overall = stats.overall_stats(plays, by)
     prof = profiles.listening_profile(plays, by, keep_unparsed=True).select(
@@ -207,7 +234,13 @@ def _card(kind: str, daypart=None, pct=None, peak_year=None, peak_month=None, sp
 
 
 def insight_cards(summary: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
-    """Up to five narrative cards per listener in fixed order, or one fallback card."""
+    """Up to five narrative cards per listener in fixed order, or one fallback card.
+
+    `summary` is a dashboard summary or a range dashboard; the latter knows no
+    decline or recovery.
+    """
+    for name in {"decline", "recovery"} - set(summary.columns):
+        summary = summary.withColumn(name, F.lit(None).cast("string"))
     c = F.col
     fixed = F.array_compact(F.array(
         F.when(c("primary").isNotNull(), _card("dominant", daypart=c("primary"), pct=round_half_up_int("primary_pct"))),
@@ -223,8 +256,11 @@ def insight_cards(summary: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame
     return out.select(*by, F.col("card_ord").cast("int"), "c.*")
 
 
-def history_headline(summary: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
-    """One sentence per listener from first year, play count, dominant daypart and peak year."""
+def history_headline(summary: DataFrame, by: Sequence[str] = LISTENER, keep: Sequence[str] = ()) -> DataFrame:
+    """One sentence per listener from first year, play count, dominant daypart and peak year.
+
+    The columns `keep` follow it.
+    """
     inst = parse_instant("first_ts")
     year = utc_year(inst)
     plays = F.format_number(F.col("total_plays"), 0)
@@ -233,7 +269,29 @@ def history_headline(summary: DataFrame, by: Sequence[str] = LISTENER) -> DataFr
     with_year = F.concat(F.lit("Since "), year.cast("string"), F.lit(", you've logged "), plays,
                          F.lit(" plays locally - mostly in the "), period, F.lit(", peaking in "), peak, F.lit("."))
     without = F.concat(plays, F.lit(" plays logged locally, with listening centered around the "), period, F.lit("."))
-    return summary.select(*by, F.when(year.isNotNull(), with_year).otherwise(without).alias("headline"))
+    return summary.select(*by, F.when(year.isNotNull(), with_year).otherwise(without).alias("headline"), *keep)
+
+
+def range_narrative(plays: DataFrame, start_month: str | None, end_month: str | None,
+                    by: Sequence[str] = LISTENER) -> DataFrame:
+    """Headline and cards of a month range: dominant daypart, peaks, then the insights as notes.
+
+    The peak year is the text that the timestamps begin with.
+    """
+    best = F.array_min(F.transform("yearly", lambda y: F.struct((-y["minutes"]).alias("m"), y["year"].alias("year"))))
+    summary = range_summary(plays, start_month, end_month, by).withColumn("peak_year", best["year"])
+    columns = {"daypart": "string", "pct": "bigint", "peak_year": "string", "peak_month": "string", "note": "string"}
+
+    def card(kind: str, **values):
+        return F.struct(F.lit(kind).alias("kind"), *(values.get(n, F.lit(None)).cast(t).alias(n) for n, t in columns.items()))
+
+    peaks = {n: F.col(n) for n in ("peak_year", "peak_month")}
+    fixed = F.array_compact(F.array(
+        card("dominant", daypart=F.col("primary"), pct=round_half_up_int("primary_pct")),
+        F.when(F.coalesce(*peaks.values()).isNotNull(), card("peak", **peaks)),
+    ))
+    cards = F.concat(fixed, F.transform("insights", lambda n: card("note", note=n)))
+    return history_headline(summary.withColumn("cards", cards), by, keep=["cards"])
 
 
 def utc_year(instant):
@@ -242,12 +300,15 @@ def utc_year(instant):
     return F.year(F.date_add(F.lit("1970-01-01").cast("date"), days))
 
 
-def export_documents(summary: DataFrame, generated_at: str, by: Sequence[str] = LISTENER) -> DataFrame:
+def export_documents(summary: DataFrame, generated_at: str, by: Sequence[str] = LISTENER,
+                     year: int | None = None, only: Sequence[str] | None = None) -> DataFrame:
     """Each row as a JSON document `{meta: {generated_at, schema_version}, data: {...}}`.
 
-    Null fields are written as null.
+    `year`, if given, is named in meta as text; `only` lists the columns for
+    data, all by default. Null fields are written as null.
     """
-    meta = F.struct(F.lit(generated_at).alias("generated_at"), F.lit(SCHEMA_VERSION).alias("schema_version"))
-    data = F.struct(*[F.col(c) for c in summary.columns])
+    named = {"generated_at": generated_at, "schema_version": SCHEMA_VERSION} | ({} if year is None else {"year": str(year)})
+    meta = F.struct(*[F.lit(v).alias(k) for k, v in named.items()])
+    data = F.struct(*[F.col(c) for c in only or summary.columns])
     doc = F.to_json(F.struct(meta.alias("meta"), data.alias("data")), {"ignoreNullFields": "false"})
     return summary.select(*by, doc.alias("document"))

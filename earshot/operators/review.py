@@ -161,14 +161,21 @@ def review_profile(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     return peaks.select(*by, "year", *[f"{d}_pct" for d in DAYPARTS], "primary")
 
 
-def all_year_reviews(plays: DataFrame, by: Sequence[str] = LISTENER, only_default: bool = False) -> DataFrame:
-    """Year-in-review records for every eligible year (or only the default year)."""
+def all_year_reviews(plays: DataFrame, by: Sequence[str] = LISTENER, only: Column | None = None) -> DataFrame:
+    """Year-in-review records for every eligible year, or those where `only` holds.
+
+    `only` may use the columns of `eligible_years`. With it, just the plays of
+    the wanted years are ranked.
+    """
     # Figures and pair totals feed several branches; each is computed once
     # (both are far smaller than the plays they summarize).
     years, peaks = _eligible_peaks(plays, by, shared=True)
-    if only_default:
-        years = years.filter("is_default")
     key = _key(by)
+    if only is not None:
+        years = years.filter(only)
+        wanted = years.select(*by, F.col("year").alias("_wanted"))
+        own = F.substring("ts", 1, 4).try_cast("int")
+        plays = plays.withColumn("_wanted", own).join(wanted, [*by, "_wanted"], "left_semi").drop("_wanted")
     pairs = reuse(pair_minutes(plays, by))
     arts = review_top_artists(plays, by, years=years, pairs=pairs).groupBy(*key).agg(
         F.transform(
@@ -203,6 +210,9 @@ def all_year_reviews(plays: DataFrame, by: Sequence[str] = LISTENER, only_defaul
     )
 
 
-def year_in_review(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
-    """The default year's review record per group; groups with no eligible year have no row."""
-    return all_year_reviews(plays, by, only_default=True)
+def year_in_review(plays: DataFrame, by: Sequence[str] = LISTENER, year: int | None = None) -> DataFrame:
+    """The review record of `year` per group, or of its latest eligible year.
+
+    Groups for which that year isn't eligible have no row.
+    """
+    return all_year_reviews(plays, by, F.col("is_default") if year is None else F.col("year") == year)

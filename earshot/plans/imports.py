@@ -70,6 +70,21 @@ def upload_gates(uploads: DataFrame, members: DataFrame, history_files: DataFram
     return j.select("archive_id", "listener_id", "uploaded_ts", "kind", reason.alias("reason"))
 
 
+def put_body_rule_first(gates: DataFrame, files: DataFrame, history_files: DataFrame, max_body_bytes: int) -> DataFrame:
+    """Gates where an over-long body of a ZIP comes before its mode or its kind of export.
+
+    Accepted ZIPs are left to the import, which measures bodies as it parses them.
+    """
+    later = gates.filter((F.col("kind") == "zip") & F.col("reason").isin("bad_mode", "account_export")).select("archive_id")
+    too_long = (
+        history_files.select("archive_id", "member_ord", F.length("body").alias("_n")).filter(F.col("_n") > max_body_bytes)
+        .join(later, "archive_id", "left_semi").join(files, ["archive_id", "member_ord"], "left_semi")
+        .select("archive_id", F.lit("zip_rule_12").alias("_long")).distinct()
+    )
+    j = gates.join(too_long, "archive_id", "left")
+    return j.withColumn("reason", F.coalesce("_long", "reason")).drop("_long")
+
+
 @dataclass
 class ImportRun:
     """Outputs of one import run."""
@@ -94,8 +109,9 @@ class Importer:
         self.store = store
         self.work = work.rstrip("/")
         self.max_body_bytes = max_body_bytes
-        # Batches of one run share this tag, so a restart finds its own commits.
-        self.tag = self.work.rsplit("/", 1)[-1]
+        # Batches of one run share this tag, so a restart finds its own commits
+        # and other runs into the same store never clash with them.
+        self.tag = uuid.uuid5(uuid.NAMESPACE_URL, self.work).hex
 
     def _done(self, chunk: str) -> str:
         return f"{self.work}/progress/{chunk}.done"
@@ -240,8 +256,8 @@ def summarize_uploads(gates: DataFrame, file_report: DataFrame, store_before: Da
                       refused: DataFrame | None = None) -> DataFrame:
     """One row per upload: status, refusal reason, summed counts, store size and outcome.
 
-    `store_before` is the store as it was before the import; `refused` lists
-    uploads the import refused for an over-long body (ZIP rule 12).
+    `store_before` has each listener's number of stored rows (`n_before`)
+    before the import; `refused` lists uploads the import refused for an over-long body (ZIP rule 12).
     """
     if refused is not None:
         late = refused.select("archive_id", F.lit("zip_rule_12").alias("_late"))
@@ -255,10 +271,7 @@ def summarize_uploads(gates: DataFrame, file_report: DataFrame, store_before: Da
         F.sum("skipped_missing_track_uri").alias("skipped_missing_track_uri"),
         F.max_by("total_rows", F.col("file_ord")).alias("_last_total"),
     )
-    uploaders = gates.select("listener_id").distinct()
-    base = store_before.join(uploaders, "listener_id", "left_semi").groupBy("listener_id").agg(
-        F.count(F.lit(1)).alias("_before"))
-    g = gates.join(per, "archive_id", "left").join(base, "listener_id", "left")
+    g = gates.join(per, "archive_id", "left").join(store_before, "listener_id", "left")
     # An accepted upload whose files carry no body still leaves the store size as it was.
     w = Window.partitionBy("listener_id").orderBy("uploaded_ts", "archive_id").rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("_total_so_far", F.last("_last_total", ignorenulls=True).over(w))
@@ -280,6 +293,6 @@ def summarize_uploads(gates: DataFrame, file_report: DataFrame, store_before: Da
         F.when(ok, ins).cast("bigint").alias("inserted"),
         F.when(ok, dup).cast("bigint").alias("duplicates"),
         F.when(ok, skip).cast("bigint").alias("skipped_missing_track_uri"),
-        F.when(ok, F.coalesce(F.col("_total_so_far"), F.col("_before"), z)).cast("bigint").alias("total_rows"),
+        F.when(ok, F.coalesce(F.col("_total_so_far"), F.col("n_before"), z)).cast("bigint").alias("total_rows"),
         F.when(ok, outcome).alias("outcome"),
     )

@@ -20,6 +20,8 @@ from earshot.sources import tables
 # Default month range of the range reports.
 DEFAULT_START_MONTH = "2019-03"
 DEFAULT_END_MONTH = "2021-08"
+# Where the first of two imports into one store ends.
+DEFAULT_FIRST_UNTIL = "2026-11-15 00:00:00"
 
 
 def _plays(spark: SparkSession, root: str) -> DataFrame:
@@ -253,9 +255,9 @@ def review_profile(spark: SparkSession, root: str) -> DataFrame:
     return review.review_profile(_plays(spark, root))
 
 
-def year_in_review(spark: SparkSession, root: str) -> DataFrame:
-    """Per listener: the review record of the latest eligible year."""
-    return review.year_in_review(_plays(spark, root))
+def year_in_review(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Per listener: the review record of `year`, or of the latest eligible year."""
+    return review.year_in_review(_plays(spark, root), year=year)
 
 
 # Dashboard reports.
@@ -384,6 +386,33 @@ def resume_import(spark: SparkSession, root: str) -> DataFrame:
     return onboarding.resumable_import(spark, root)
 
 
+def import_into_store(spark: SparkSession, root: str, first_until: str = DEFAULT_FIRST_UNTIL) -> DataFrame:
+    """Import early uploads, then all of them, into one store; one row per run and upload."""
+    return onboarding.import_into_store(spark, root, first_until)
+
+
+def compact_store(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the batches that monthly imports left in a store; the whole store afterwards."""
+    return onboarding.compacted_store(spark, root)
+
+
+def import_report_export(spark: SparkSession, root: str, generated_at: str = onboarding.DEFAULT_GENERATED_AT) -> DataFrame:
+    """Import all uploads and write each one's report as a JSON document; the documents."""
+    return onboarding.export_import_reports(spark, root, generated_at)
+
+
+def year_review_export(spark: SparkSession, root: str, year: int = 2021,
+                       generated_at: str = onboarding.DEFAULT_GENERATED_AT) -> DataFrame:
+    """Write each listener's review of `year` as a JSON document; the documents."""
+    return onboarding.export_year_reviews(spark, _plays(spark, root), year, generated_at)
+
+
+def range_narrative(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
+                    end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Per listener: headline and insight cards of a month range."""
+    return reports.range_narrative(_plays(spark, root), start_month, end_month)
+
+
 def onboard_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Validate every upload, then import those not blocked; one record per upload."""
     return onboarding.onboard(spark, root)

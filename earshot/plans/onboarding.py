@@ -1,9 +1,10 @@
 """End-to-end jobs that write: imports, onboarding, store repair and exports.
 
 Each job works in a fresh run folder under the cluster's checkpoint folder
-(`earshot.functions.workspace`). The given plays table is read-only; a job's
-store is that table plus the batches the job appends, so the input is never
-modified and a job can be re-run from scratch.
+(`earshot.functions.workspace`). The given plays table is read-only; a store is
+that table plus the batches that imports append, so the input is never
+modified. Imports make a store of their own unless they are given a lasting
+one, which then takes only what it lacks.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.columns import DAYPARTS
 from earshot.functions.workspace import reuse, run_folder
 from earshot.operators import archives, reports, review, validation
-from earshot.plans.imports import Importer, summarize_uploads, upload_gates
+from earshot.plans.imports import Importer, put_body_rule_first, summarize_uploads, upload_gates
 from earshot.plans.store import PlayStore, rename
 from earshot.sources import tables
 
@@ -30,7 +32,7 @@ class ArchiveImport:
     uploads: DataFrame     # one report row per upload
     files: DataFrame       # one report row per imported file
     store: PlayStore
-    before: DataFrame      # (listener_id, hash) of uploaders' stored rows before the import
+    gates: DataFrame       # the offered uploads, with the reason of those refused at once
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -42,39 +44,45 @@ def new_store(spark: SparkSession, root: str, work: str) -> PlayStore:
     return PlayStore(spark, f"{work}/store", base=tables.table_path(root, "plays"))
 
 
-def import_directories(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def import_directories(spark: SparkSession, root: str, work: str | None = None, store: PlayStore | None = None) -> DataFrame:
     """Import every directory upload (no gates); the per-file report."""
     work = work or run_folder(spark, "import-history")
     up, mem, hf = _inputs(spark, root)
     files = archives.manifest(up, mem)
     selected = up.filter(F.col("kind") == "directory")
-    run = Importer(spark, new_store(spark, root, work), work).run(selected, files, hf)
+    run = Importer(spark, store or new_store(spark, root, work), work).run(selected, files, hf)
     return run.files.select(*FILE_COLUMNS)
 
 
 def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: str | None = None,
                stop_after: int | None = None, refused: DataFrame | None = None,
-               max_body_bytes: int = archives.MAX_ZIP_FILE_UNCOMPRESSED_BYTES) -> ArchiveImport:
+               max_body_bytes: int = archives.MAX_ZIP_FILE_UNCOMPRESSED_BYTES,
+               store: PlayStore | None = None, before: str | None = None) -> ArchiveImport:
     """Gate every upload and import the accepted ones in order.
 
+    `store` is the lasting store to add to; `before` leaves out uploads that
+    arrived at that time or later.
+
     `refused` optionally lists more archive_ids to leave out (status
     `blocked` is decided by the caller); `max_body_bytes` is the longest JSON
     body a ZIP upload may hold.
     """
     work = work or run_folder(spark, "import-archive")
     up, mem, hf = _inputs(spark, root)
+    if before is not None:
+        up = up.filter(F.col("uploaded_ts") < F.lit(before).cast("timestamp_ntz"))
     files = archives.manifest(up, mem)
-    gates = reuse(upload_gates(up, mem, None, files))
+    gates = reuse(put_body_rule_first(upload_gates(up, mem, None, files), files, hf, max_body_bytes))
     selected = gates.filter(F.col("reason").isNull())
     if refused is not None:
         selected = selected.join(refused, "archive_id", "left_anti")
         gates = gates.join(refused, "archive_id", "left_anti")
-    store = new_store(spark, root, work)
+    store = store or new_store(spark, root, work)
     # Stored rows per uploader before the import, from the store's index.
-    before = reuse(store.fingerprints(gates.select("listener_id")))
+    stored = reuse(store.fingerprints(gates.select("listener_id")).groupBy("listener_id").agg(F.count(F.lit(1)).alias("n_before")))
     run = Importer(spark, store, work, max_body_bytes).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
-    return ArchiveImport(uploads=summarize_uploads(gates, run.files, before, run.refused), files=run.files,
-                         store=store, before=before)
+    return ArchiveImport(uploads=summarize_uploads(gates, run.files, stored, run.refused), files=run.files,
+                         store=store, gates=gates)
 
 
 STORE_OUTPUT = ["listener_id", "ts", "track_uri", "track_name", "artist_name", "album_name",
@@ -82,17 +90,70 @@ STORE_OUTPUT = ["listener_id", "ts", "track_uri", "track_name", "artist_name", "
 
 
 def resumable_import(spark: SparkSession, root: str, work: str | None = None, chunk: str = "month",
-                     stop_after: int | None = None) -> DataFrame:
+                     stop_after: int | None = None, store: PlayStore | None = None) -> DataFrame:
     """Import all accepted uploads in monthly steps; the whole store afterwards.
 
     Calling it again with the same `work` after a stop resumes where the
     stopped run left off.
     """
     work = work or run_folder(spark, "resume-import")
-    done = import_all(spark, root, work, chunk=chunk, stop_after=stop_after)
+    done = import_all(spark, root, work, chunk=chunk, stop_after=stop_after, store=store)
     return done.store.read().select(*STORE_OUTPUT)
 
 
+def import_into_store(spark: SparkSession, root: str, first_until: str, work: str | None = None) -> DataFrame:
+    """Two imports into one store: the uploads before `first_until`, later all of them.
+
+    One row per run and offered upload. The second run finds the first one's
+    plays stored and adds only what is new. Called again with the same `work`
+    after a stop, it goes on where it stopped.
+    """
+    work = work or run_folder(spark, "lasting-store")
+    store = new_store(spark, root, work)
+    runs = []
+    for number, until in enumerate((first_until, None), 1):
+        done = import_all(spark, root, f"{work}/run-{number}", store=store, before=until)
+        runs.append(done.uploads.select(F.lit(number).alias("run"), "archive_id", "status", "reason", "attempted",
+                                        "inserted", "duplicates", "total_rows", "outcome"))
+    return runs[0].unionByName(runs[1])
+
+
+def compacted_store(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The store after monthly imports of all accepted uploads, with their batches merged."""
+    work = work or run_folder(spark, "compact-store")
+    store = new_store(spark, root, work)
+    import_all(spark, root, work, chunk="month", store=store)
+    store.compact()
+    return store.read().select(*STORE_OUTPUT)
+
+
+def export_import_reports(spark: SparkSession, root: str, generated_at: str, folder: str | None = None) -> DataFrame:
+    """Import all uploads and write each one's report as a JSON document; the documents.
+
+    An upload's files are listed in import order with their counts; a refused
+    upload has none, and null totals.
+    """
+    folder = folder or run_folder(spark, "import-reports")
+    done = import_all(spark, root, f"{folder}/import")
+    counts = ["inserted", "duplicates", "attempted"]
+    name = archives.base_name().alias("file")
+    files = done.files.groupBy("archive_id").agg(
+        F.array_sort(F.collect_list(F.struct("file_ord", F.struct(name, *counts).alias("v")))).alias("_f"))
+    modes = tables.uploads(spark, root).select("archive_id", F.col("requested_mode").alias("mode")).dropDuplicates(["archive_id"])
+    j = done.uploads.join(modes, "archive_id", "left").join(files, "archive_id", "left")
+    imported = F.col("status") == "imported"
+    listed = F.transform(F.coalesce("_f", F.array().cast(files.schema["_f"].dataType)), lambda x: x["v"])
+    reported = j.select(
+        "archive_id", "status", "reason", "outcome", "mode",
+        F.when(imported, F.size(listed)).alias("files_processed"),
+        F.when(imported, F.struct(*counts, "skipped_missing_track_uri", "total_rows")).alias("totals"),
+        listed.alias("files"))
+    reports.export_documents(reported, generated_at, by=["archive_id"]).write.parquet(f"{folder}/documents")
+    written = spark.read.parquet(f"{folder}/documents")
+    written.select("document").write.text(f"{folder}/json")
+    return written
+
+
 def validate_and_export(spark: SparkSession, v: validation.Validation, generated_at: str,
                         folder: str | None = None) -> DataFrame:
     """Validation reports, also written as JSON documents under meta and data."""
@@ -163,6 +224,20 @@ def export_summaries(spark: SparkSession, plays: DataFrame, generated_at: str, f
     return written
 
 
+def export_year_reviews(spark: SparkSession, plays: DataFrame, year: int, generated_at: str,
+                        folder: str | None = None) -> DataFrame:
+    """Write each listener's review of `year` as a JSON document that names the year; the documents."""
+    folder = folder or run_folder(spark, "year-review-export")
+    shares = F.struct(*[F.col(f"{d}_pct").alias(d) for d in DAYPARTS])
+    rows = review.year_in_review(plays, year=year).select(
+        "listener_id", "year", "total_minutes", "total_plays", "top_artists", "top_tracks", "peak_month", "peak_hour",
+        F.struct(shares.alias("bucket_pct"), "primary").alias("profile"))
+    reports.export_documents(rows, generated_at, year=year, only=rows.columns[1:]).write.parquet(f"{folder}/documents")
+    written = spark.read.schema("listener_id bigint, document string").parquet(f"{folder}/documents")
+    written.select("document").write.text(f"{folder}/json")
+    return written
+
+
 def write_all_year_reviews(spark: SparkSession, plays: DataFrame, folder: str | None = None) -> DataFrame:
     """Every eligible year's review, written as a table partitioned by year."""
     folder = folder or run_folder(spark, "year-reviews")

@@ -7,6 +7,10 @@ folder is renamed into `batches/` (one atomic rename on HDFS and local file
 systems), so a crash mid-write never leaves a partial batch visible. Batch
 names are chosen by the caller and a name is committed at most once, which
 makes replaying a committed step harmless.
+
+Compaction merges all appended batches into one, laid out by month, in a new
+generation folder that one rename publishes. Files of older generations stay
+for readers that still use them. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.columns import text_month
 from earshot.sources.tables import PLAY_COLUMNS, PLAYS_SCHEMA
 
 # Fingerprint index buckets: listeners are hashed into this many partitions.
@@ -84,9 +89,13 @@ class PlayStore:
         self.base = base
         self.buckets = buckets
 
+    def _generations(self) -> list[str]:
+        """Folders that held or hold the appended batches, oldest first."""
+        return [self.root, *list_dirs(self.spark, f"{self.root}/generations")]
+
     @property
     def batches_dir(self) -> str:
-        return f"{self.root}/batches"
+        return f"{self._generations()[-1]}/batches"
 
     def batch_path(self, name: str) -> str:
         return f"{self.batches_dir}/{name}"
@@ -95,7 +104,8 @@ class PlayStore:
         return list_dirs(self.spark, self.batches_dir)
 
     def has_batch(self, name: str) -> bool:
-        return path_exists(self.spark, self.batch_path(name))
+        """Whether `name` was ever committed, also if it has been merged since."""
+        return any(path_exists(self.spark, f"{g}/batches/{name}") for g in self._generations())
 
     def read(self) -> DataFrame:
         """The store as it is now; later commits are not seen by this DataFrame."""
@@ -129,28 +139,34 @@ class PlayStore:
 
     @property
     def index_dir(self) -> str:
-        return f"{self.root}/index"
+        return f"{self._generations()[-1]}/index"
+
+    @property
+    def base_index(self) -> str:
+        return f"{self.root}/base-index"
 
-    def _write_index(self, rows: DataFrame, name: str) -> None:
-        target = f"{self.index_dir}/{name}"
+    def _write_index(self, rows: DataFrame, name: str, target: str | None = None) -> None:
+        target = target or f"{self.index_dir}/{name}"
         if path_exists(self.spark, target):
             return
         staged = f"{self.root}/staging/index-{name}-{uuid.uuid4().hex}"
         part = rows.select("listener_id", "hash", listener_bucket("listener_id", self.buckets).alias("bucket"))
-        part.repartition("bucket").write.partitionBy("bucket").parquet(staged)
+        # rebalancing splits the bucket of a very active listener over several tasks
+        part.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staged)
         rename(self.spark, staged, target)
 
     def refresh_index(self) -> None:
         """Build the index parts that are missing (the base's, or a committed batch's)."""
         if self.base:
-            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.base), "base")
+            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.base), "base", self.base_index)
         for path in self.committed():
             name = path.rstrip("/").rsplit("/", 1)[-1]
             self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(path), f"batch-{name}")
 
     def index_batch(self, name: str) -> None:
         """Add a just-committed batch to the fingerprint index."""
-        self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.batch_path(name)), f"batch-{name}")
+        if path_exists(self.spark, self.batch_path(name)):  # else merged, with its index
+            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.batch_path(name)), f"batch-{name}")
 
     def fingerprints(self, listeners: DataFrame | None = None) -> DataFrame:
         """(listener_id, hash) of every stored row, optionally only for `listeners`.
@@ -159,7 +175,7 @@ class PlayStore:
         (at most `buckets` of them) become a partition filter.
         """
         self.refresh_index()
-        parts = list_dirs(self.spark, self.index_dir)
+        parts = ([self.base_index] if self.base else []) + list_dirs(self.spark, self.index_dir)
         if not parts:
             return self.spark.createDataFrame([], INDEX_SCHEMA)
         # Each part is its own partitioned folder (an empty batch has none), so
@@ -175,6 +191,26 @@ class PlayStore:
         index = index.filter(F.col("bucket").isin(wanted))
         return index.join(keys, "listener_id", "left_semi").select("listener_id", "hash")
 
+    def compact(self, rows_per_file: int = 5_000_000) -> None:
+        """Merge the appended batches, and their index parts, into one of each.
+
+        Every row and play id stays as stored. Files cover ranges of months, so
+        reads of a month range skip the others. Stopped before the rename, a
+        compaction has changed nothing.
+        """
+        if len(self.committed()) < 2:
+            return
+        rows = self.appended()
+        files = max(1, -(-rows.count() // rows_per_file))
+        number = len(self._generations())
+        name, staged = f"merged-{number:06d}", f"{self.root}/staging/generation-{uuid.uuid4().hex}"
+        month = text_month("ts")
+        (rows.repartitionByRange(files, month, "listener_id").sortWithinPartitions(month, "listener_id")
+         .write.parquet(f"{staged}/batches/{name}"))
+        merged = self.spark.read.schema(PLAYS_SCHEMA).parquet(f"{staged}/batches/{name}")
+        self._write_index(merged, f"batch-{name}", f"{staged}/index/batch-{name}")
+        rename(self.spark, staged, f"{self.root}/generations/{number:06d}")
+
     @property
     def ids_dir(self) -> str:
         return f"{self.root}/ids"

@@ -7,6 +7,7 @@ import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from archive_builders import Tables, entry
 from earshot.functions.workspace import run_folder
@@ -94,7 +95,7 @@ def test_import_archive_then_reimport_is_no_op(spark):
     up, mem, hf = tables.uploads(spark, root), tables.archive_members(spark, root), tables.history_files(spark, root)
     again = Importer(spark, first.store, run_folder(spark, "test-reimport")).run(up, archives.manifest(up, mem), hf)
     gates = upload_gates(up, mem, hf)
-    second = summarize_uploads(gates, again.files, first.store.read()).first()
+    second = summarize_uploads(gates, again.files, first.store.read().groupBy("listener_id").agg(F.count("*").alias("n_before"))).first()
     assert (second.inserted, second.duplicates, second.outcome, second.total_rows) == (0, 5, "no_op", 3)
 
 
@@ -147,3 +148,10 @@ def test_over_long_zip_body_refuses_upload(spark):
     rows = {r.archive_id: r for r in onboarding.import_all(spark, root, max_body_bytes=limit).uploads.collect()}
     assert (rows[1].status, rows[1].reason) == ("rejected", "zip_rule_12")
     assert (rows[2].status, rows[2].inserted) == ("imported", 1)
+
+
+def test_long_body_is_named_before_a_bad_mode(spark):
+    body = [entry("2020-01-02T00:00:00Z", f"u{i}", i) for i in range(50)]
+    t = Tables().zip(1, 1, [("a.json", body, {"size": 10})], mode="other").zip(2, 1, [("a.json", [], {})], mode="other")
+    done = onboarding.import_all(spark, t.write(spark), max_body_bytes=1000)
+    assert {r.archive_id: r.reason for r in done.uploads.collect()} == {1: "zip_rule_12", 2: "bad_mode"}
