@@ -1,11 +1,17 @@
 """Fills training windows with documents that are lexically close.
 
-Each partition of the input is one shard. A shard takes documents in blocks,
-builds a BM25 inverted index over a block's token ids, and fills one window
-after another: a seed document, then its best unused neighbours. The document
-that overflows a window is cut and opens the next one, so only the very last
+Every document is encoded once. Term rarity and mean length are counted over
+all documents, so scores don't depend on how the files are laid out.
+Documents are then sorted by their rarest shared terms and cut into shards of
+similar size: documents that share such terms meet in one shard wherever they
+were stored, and a term held by very many documents spreads over several
+shards by its documents' next terms.
+
+A shard builds a BM25 index over its token ids and fills one window after
+another: a seed document, then its best unused neighbours. The document that
+overflows a window is cut and opens the next one, so only the very last
 window of a shard is short, and that one is cut at powers of two, which need
-no padding. Documents never move between machines.
+no padding.
 """
 
 from __future__ import annotations
@@ -13,13 +19,16 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from earshot.llm.words import in_batches, key_and_text, text_bytes
+from earshot.functions.workspace import reuse
+from earshot.llm.words import in_batches, key_and_text, share, text_bytes
 
 #: Words whose ids a worker remembers; common words come first and stay.
 REMEMBERED = 400_000
@@ -71,22 +80,81 @@ def tokenizer(path: str) -> WordTokenizer:
     return _TOKENIZERS[path]
 
 
+def _distinct(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct values in ascending order: (document, value, times)."""
+    owner = np.repeat(np.arange(len(docs)) << 32, np.fromiter(map(len, docs), np.int64, len(docs)))
+    pairs, times = np.unique(owner | np.concatenate(docs).astype(np.int64), return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, times
+
+
+@dataclass
+class Corpus:
+    """Number of documents, their mean length in tokens, and how many use each token id."""
+
+    documents: int
+    mean: float
+    using: np.ndarray
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> Corpus:
+        return cls(len(docs), sum(map(len, docs)) / len(docs), np.bincount(_distinct(docs)[1]))
+
+    @classmethod
+    def count(cls, encoded: DataFrame) -> Corpus:
+        """Over all rows of (ids); the table of counts is as long as the tokenizer's vocabulary."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            using = np.zeros(0, np.int64)
+            for table in in_batches(batches, "ids", 4 << 20):
+                more = np.bincount(_distinct(_ids(table))[1], minlength=len(using))
+                more[:len(using)] += using
+                using = more
+            token = np.flatnonzero(using)
+            yield pa.record_batch({"token": token, "n": using[token]})
+
+        documents, size = encoded.agg(F.count("*"), F.sum(F.length("ids"))).first()
+        rows = encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+        using = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 0, np.int64)
+        using[rows["token"].to_numpy(np.int64)] = rows["n"]
+        return cls(documents, (size or 0) / 4 / max(1, documents), using)
+
+    def rarity(self) -> np.ndarray:
+        return np.log1p((self.documents - self.using + 0.5) / (self.using + 0.5))
+
+    def ranks(self) -> np.ndarray:
+        """Place of each token id when shared ones are sorted from rare to common; unshared ones come last."""
+        order = np.argsort(np.where(self.using > 1, self.using, self.documents + 1), kind="stable")
+        ranks = np.empty(len(order), np.uint32)
+        ranks[order] = np.arange(len(order))
+        return ranks
+
+
+def _ids(table: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint32) for x in table["ids"].to_pylist()]
+
+
+def _rarest(docs: list[np.ndarray], ranks: np.ndarray, most: int = 3) -> list[bytes]:
+    """Sort key of each document: the ranks of its rarest terms."""
+    owner, rank, _ = _distinct([ranks[ids] for ids in docs])
+    first = np.searchsorted(owner, np.arange(len(docs) + 1))
+    at = first[:-1, None] + np.arange(most)
+    key = np.where(at < first[1:, None], rank[np.minimum(at, len(rank) - 1)], 0xFFFFFFFF).astype(">u4")
+    return [k.tobytes() for k in key]
+
+
 class LexicalIndex:
-    """BM25 over a block of documents given as token ids."""
+    """BM25 over documents given as token ids, with the term statistics of `corpus` or else their own."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None, k1: float = 1.2, b: float = 0.75):
+        corpus = corpus or Corpus.of(docs)
         sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-        tokens, counts = zip(*(np.unique(ids, return_counts=True) for ids in docs))
-        token, times = np.concatenate(tokens), np.concatenate(counts)
+        self.doc, token, times = _distinct(docs)
         order = np.argsort(token, kind="stable")
-        token, times = token[order], times[order]
-        self.doc = np.repeat(np.arange(len(docs)), [len(t) for t in tokens])[order]
+        self.doc, token, times = self.doc[order], token[order], times[order]
         self.token, self.first = np.unique(token, return_index=True)
         self.last = np.append(self.first[1:], len(token))
-        n = self.last - self.first
-        self.rarity = np.log1p((len(docs) - n + 0.5) / (n + 0.5))
-        length = 1 - b + b * sizes / sizes.mean()
-        self.weight = np.repeat(self.rarity, n) * times * (k1 + 1) / (times + k1 * length[self.doc])
+        self.rarity = corpus.rarity()[self.token]
+        length = 1 - b + b * sizes / corpus.mean
+        self.weight = np.repeat(self.rarity, self.last - self.first) * times * (k1 + 1) / (times + k1 * length[self.doc])
 
     def neighbours(self, ids: np.ndarray, free: np.ndarray, terms: int = 12) -> tuple[np.ndarray, np.ndarray]:
         """Free documents that share the seed's rarest shared terms, best first, with their scores."""
@@ -153,15 +221,29 @@ def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, b
     only `end`. Each id lies in exactly one piece, windows hold at most `size`
     ids, and a window that isn't full has a power of two of them. Rows that
     share a doc_id are packed as documents of their own. neighbour_score is
-    the BM25 score to the window's seed, null for seeds. `block_bytes` of text
-    are indexed at a time. Other columns are ignored.
+    the BM25 score to the window's seed, null for seeds. At most about
+    `block_bytes` of token ids are indexed at a time, and shards hold half of
+    that. Other columns are ignored.
     """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_batches(batches, "text", 4 << 20):
+            ids = tokenizer(tokenizer_path).encode(text_bytes(table["text"]), end)
+            yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "ids": pa.array([x.tobytes() for x in ids], pa.binary())})
+
+    encoded = reuse(key_and_text(docs).mapInArrow(encode, "doc_id long, ids binary"))
+    corpus = Corpus.count(encoded)
+    shared = docs.sparkSession.sparkContext.broadcast(corpus)
+
+    def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = shared.value.ranks()
+        for table in in_batches(batches, "ids", 4 << 20):
+            yield pa.record_batch({k: table[k].combine_chunks() for k in ("doc_id", "ids", "row")} | {"rarest": pa.array(_rarest(_ids(table), ranks), pa.binary())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).encode
         windows = _Windows(size, TaskContext.get().partitionId() << 40)
-        for table in in_batches(batches, "text", block_bytes):
-            keys, ids = table["doc_id"].to_pylist(), encode(text_bytes(table["text"]), end)
-            index, free, seed = LexicalIndex(ids), np.ones(len(ids), bool), 0
+        for table in in_batches(batches, "ids", block_bytes):
+            keys, ids = table["doc_id"].to_pylist(), _ids(table)
+            index, free, seed = LexicalIndex(ids, shared.value), np.ones(len(ids), bool), 0
             while seed < len(ids):
                 if not free[seed]:
                     seed += 1
@@ -180,4 +262,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, b
         windows.close()
         yield windows.take()
 
-    return key_and_text(docs).mapInArrow(run, PIECES)
+    # the row number tells copies apart, so a large group of them can be cut too
+    rows = encoded.withColumn("row", F.monotonically_increasing_id()).mapInArrow(sort_keys, "doc_id long, ids binary, row long, rarest binary")
+    shards = share(corpus.documents * corpus.mean * 4, block_bytes // 2)
+    return rows.repartitionByRange(shards, "rarest", "row").sortWithinPartitions("rarest", "row").select("doc_id", "ids").mapInArrow(run, PIECES)

@@ -70,5 +70,19 @@ def test_neighbours_share_rare_terms():
     assert found[0] == 2 and (np.diff(score) <= 0).all()
 
 
+def test_neighbours_meet_in_any_layout(spark):
+    words = [w for w in sorted(reference().get_vocab()) if w.isascii() and w.isalpha() and w.islower() and len(whole(w)) == 2][:92]
+    # documents k and k + 30 alone share a word; two of 64 tokens fill a window
+    docs = spark.createDataFrame([(k, " ".join([*words[30:], words[k % 30]])) for k in range(60)], "doc_id long, text string")
+    scores = []
+    for layout in (docs.coalesce(1), docs.repartitionByRange(6, "doc_id")):
+        rows, windows = pack(layout, PATH, size=128).collect(), defaultdict(set)
+        for r in rows:
+            windows[r.sequence_id].add(r.doc_id)
+        assert sorted(map(sorted, windows.values())) == [[k, k + 30] for k in range(30)]
+        scores.append(sorted(r.neighbour_score for r in rows if r.neighbour_score is not None))
+    assert len(scores[0]) == 30 and np.allclose(*scores)
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
