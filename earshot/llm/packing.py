@@ -147,27 +147,25 @@ class LexicalIndex:
     def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None, k1: float = 1.2, b: float = 0.75):
         corpus = corpus or Corpus.of(docs)
         sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-        self.doc, token, times = _distinct(docs)
-        order = np.argsort(token, kind="stable")
-        self.doc, token, times = self.doc[order], token[order], times[order]
-        self.token, self.first = np.unique(token, return_index=True)
-        self.last = np.append(self.first[1:], len(token))
-        self.rarity = corpus.rarity()[self.token]
+        doc, self.token, times = _distinct(docs)
         length = 1 - b + b * sizes / corpus.mean
-        self.weight = np.repeat(self.rarity, self.last - self.first) * times * (k1 + 1) / (times + k1 * length[self.doc])
-
-    def neighbours(self, ids: np.ndarray, free: np.ndarray, terms: int = 12) -> tuple[np.ndarray, np.ndarray]:
-        """Free documents that share the seed's rarest shared terms, best first, with their scores."""
-        at = np.searchsorted(self.token, np.unique(ids))
-        at = at[self.last[at] - self.first[at] > 1]
-        at = at[np.argsort(-self.rarity[at], kind="stable")][:terms]
-        score = np.zeros(len(free))
-        for k in at.tolist():
-            span = slice(self.first[k], self.last[k])
-            score[self.doc[span]] += self.weight[span]
-        found = np.flatnonzero((score > 0) & free)
+        self.weight = corpus.rarity()[self.token] * times * (k1 + 1) / (times + k1 * length[doc])
+        self.vocabulary, self.sizes, self.docs = len(corpus.using), np.bincount(doc, minlength=len(docs)), np.arange(len(docs))
+
+    def neighbours(self, ids: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Free documents that share a term with the seed, best first, with their scores; every shared term counts."""
+        if 4 * np.count_nonzero(free) < 3 * len(self.docs):
+            left = free[self.docs]
+            held = np.repeat(left, self.sizes)
+            self.token, self.weight, self.sizes, self.docs = self.token[held], self.weight[held], self.sizes[left], self.docs[left]
+        if not len(self.docs):
+            return self.docs, self.weight
+        sought = np.zeros(self.vocabulary)
+        sought[ids] = 1
+        score = np.add.reduceat(self.weight * sought[self.token], np.cumsum(self.sizes) - self.sizes)
+        found = np.flatnonzero((score > 0) & free[self.docs])
         found = found[np.argsort(-score[found], kind="stable")]
-        return found, score[found]
+        return self.docs[found], score[found]
 
 
 class _Windows:

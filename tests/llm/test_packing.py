@@ -70,6 +70,14 @@ def test_neighbours_share_rare_terms():
     assert found[0] == 2 and (np.diff(score) <= 0).all()
 
 
+def test_every_shared_term_counts():
+    # document 1 shares the seed's thirteen rarest terms, document 2 its thirty others
+    rare, others = range(13), range(13, 43)
+    docs = [np.array(d) for d in ([*rare, *others], [*rare], [*others], [*others, 50], [60, 61])]
+    found, score = LexicalIndex(docs).neighbours(docs[0], np.array([False, True, True, True, True]))
+    assert found.tolist() == [2, 3, 1] and (np.diff(score) <= 0).all()
+
+
 def test_neighbours_meet_in_any_layout(spark):
     words = [w for w in sorted(reference().get_vocab()) if w.isascii() and w.isalpha() and w.islower() and len(whole(w)) == 2][:92]
     # documents k and k + 30 alone share a word; two of 64 tokens fill a window
