@@ -22,13 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest doc_id.
+    """One row of each group of near duplicates: that with the smallest doc_id.
 
-    Rows without a doc_id stay, and so do rows that share the smallest one.
+    Rows without a doc_id come last, and rows that share one go by a hash of
+    their place in the files, so `docs` must be read from files.
     """
-    found = shingle_join.near_duplicates(docs)
-    lost = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(lost, "doc_id", "left_anti")
+    rows = docs.withColumn("place of row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    found = shingle_join.near_duplicates(rows, "place of row").select(F.col("doc_id").alias("place of row"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "place of row")
+    first = found.join(rows.select("place of row", "doc_id"), "place of row").groupBy("component_id").agg(F.min(order).alias("first"))
+    lost = found.join(first.select("first.place of row"), "place of row", "left_anti").select("place of row")
+    return rows.join(lost, "place of row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,3 +21,11 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_root, tmp_path):
             assert 0.7 * before < now <= before
             before = now
     assert docs.agg({"length": "sum"}).first()[0] > 0
+
+
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(40)) for w in "abc")
+    rows = [(5, one), (5, one), (7, one), (None, one), (None, two), (None, two), (3, three), (3, "other words"), (None, None), (None, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [(5, one), (None, two), (3, three), (3, "other words"), (None, None), (None, "")]))
