@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.workspace import run_folder
-from earshot.llm import archives, blocks, contamination, packing, quality, shingle_join, substrings, token_totals, toxicity, vectors
+from earshot.llm import (archives, blocks, contamination, exact_copies, filter_audit, packing, quality, shingle_join, substrings, token_totals,
+                         toxicity, vectors)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +92,13 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     rollup = token_totals.TokenTotals(spark, run_folder(spark, "token-totals"))
     rollup.commit("documents", token_totals.inserted(token_totals.count_tokens(_table(spark, folder, "documents"), ranks)))
     return rollup.totals()
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, of which the one with the largest id stays."""
+    return exact_copies.find_copies(_table(spark, folder, "documents"), stays="largest")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source at every step of each order they can run in."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
