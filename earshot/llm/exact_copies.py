@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.joins import bloom_filtered_joins
 from earshot.functions.workspace import run_folder
 
 
@@ -54,9 +55,10 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         return narrow, spark.read.parquet(f"{path}/{name}-shared")
 
     rows, shared = group(texts, "rows")
-    # equal texts collapse before the exchange, so this moves one copy a task
-    different = texts.join(shared.select("key"), "key", "left_semi").groupBy("key", "text").agg(F.count("*"))
-    different.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key").write.parquet(f"{path}/clashes")
+    # Texts with a hash of their own stay where they are, and of equal ones a task sends one.
+    different = texts.groupBy("key", "text").agg(F.count("*")).join(shared.filter("group_size > 1").select("key"), "key", "left_semi")
+    with bloom_filtered_joins(spark):
+        different.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key").write.parquet(f"{path}/clashes")
     clashes = spark.read.parquet(f"{path}/clashes")
     if not clashes.isEmpty():
         whole = F.when(F.col("clash"), F.concat("key", F.encode("text", "UTF-8"))).otherwise(F.col("key"))
