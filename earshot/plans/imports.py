@@ -14,11 +14,11 @@ Each chunk is one step that survives being stopped at any point:
 
 1. parse the chunk's bodies into a table under the run folder, with one
    summary row per body (length, status, counts);
-2. compute the new plays against the store's fingerprint index (only the
-   buckets of the chunk's listeners) and stage them;
-3. write the chunk's per-file report;
-4. commit the staged plays by an atomic folder rename and index them;
-5. record the chunk as done.
+2. keep the first entry of each fingerprint and write those too;
+3. stage the ones that the store doesn't hold, looked up in their months only;
+4. write the chunk's per-file report;
+5. commit the staged plays by an atomic folder rename;
+6. record the chunk as done.
 
 A restart skips done chunks; a chunk whose plays were committed but not
 recorded keeps its report; anything else is recomputed against the store,
@@ -38,10 +38,12 @@ from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_e
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
 from earshot.sources.history import split_history_files
 from earshot.plans.store import PlayStore, path_exists, rename, touch
-from earshot.sources.tables import PLAY_COLUMNS
 
 ACCEPTED_MODES = ("historical_backfill", "ongoing_sync_prep")
 
+# Staged plays name the file they come from.
+_SOURCE = ["archive_id", "member_ord"]
+
 FILE_REPORT_SCHEMA = (
     "archive_id bigint, member_ord int, path string, status string, attempted bigint, inserted bigint, "
     "duplicates bigint, skipped_missing_track_uri bigint, bad_entries bigint, total_rows bigint"
@@ -169,7 +171,6 @@ class Importer:
     def _step(self, name: str, uploads_part: DataFrame, files: DataFrame, history_files: DataFrame) -> None:
         batch = f"{self.tag}-{name}"
         if self.store.has_batch(batch):
-            self.store.index_batch(batch)
             touch(self.spark, self._done(name))
             return
         f = files.join(uploads_part, "archive_id")
@@ -198,27 +199,20 @@ class Importer:
         entries = with_fingerprint(el)
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
         winners = first_per_fingerprint(entries, order, ["member_ord", *STORE_FIELDS])
-        # Only stored fingerprints of listeners in this step can match; the
-        # store's index reads just their buckets.
-        stored = self.store.fingerprints(uploads_part)
-        new = winners.join(stored, ["listener_id", "hash"], "left_anti")
+        winners.write.parquet(f"{parsed_path}-plays")
+        winners = self.spark.read.parquet(f"{parsed_path}-plays")
+        new = winners.join(self.store.held(winners), ["listener_id", "hash"], "left_anti")
         staged_rows = new.withColumn("play_id", F.lit(self.store.next_play_id()) + F.monotonically_increasing_id())
-        staged = self._stage_with_source(staged_rows, batch)
+        staged = self.store.stage(staged_rows, batch, *_SOURCE)
         self.store.record_ids(batch, staged)
-        report = self._file_report(files_done, self.spark.read.parquet(staged), stored)
+        report = self._file_report(files_done, self.spark.read.schema("archive_id bigint, member_ord int").parquet(staged),
+                                   self.store.sizes(uploads_part))
         report.write.parquet(f"{tmp}/files")
         if not path_exists(self.spark, self._report(name)):
             rename(self.spark, tmp, self._report(name))
         self.store.commit(staged, batch)
-        self.store.index_batch(batch)
         touch(self.spark, self._done(name))
 
-    def _stage_with_source(self, rows: DataFrame, name: str) -> str:
-        path = f"{self.store.root}/staging/{name}-{_uid()}"
-        rows.select(*PLAY_COLUMNS, F.col("archive_id").alias("source_archive_id"),
-                    F.col("member_ord").alias("source_member_ord")).write.parquet(path)
-        return path
-
     @staticmethod
     def _file_report(files_done: DataFrame, staged: DataFrame, before: DataFrame) -> DataFrame:
         """Per file: status, counts, and the listener's store size after the file."""
@@ -227,14 +221,12 @@ class Importer:
             F.col("with_uri").alias("attempted"), F.col("without_uri").alias("skipped_missing_track_uri"),
             F.col("non_objects").alias("bad_entries"),
         )
-        ins = staged.groupBy(F.col("source_archive_id").alias("archive_id"),
-                             F.col("source_member_ord").alias("member_ord")).agg(F.count(F.lit(1)).alias("inserted"))
-        base = before.groupBy("listener_id").agg(F.count(F.lit(1)).alias("_before"))
-        r = per_file.join(ins, ["archive_id", "member_ord"], "left").join(base, "listener_id", "left")
+        ins = staged.groupBy(*_SOURCE).agg(F.count(F.lit(1)).alias("inserted"))
+        r = per_file.join(ins, _SOURCE, "left").join(before, "listener_id", "left")
         r = r.withColumn("inserted", F.coalesce("inserted", F.lit(0)))
         w = Window.partitionBy("listener_id").orderBy("uploaded_ts", "archive_id", "file_ord") \
             .rowsBetween(Window.unboundedPreceding, 0)
-        total = F.coalesce(F.col("_before"), F.lit(0)) + F.sum("inserted").over(w)
+        total = F.coalesce(F.col("n_before"), F.lit(0)) + F.sum("inserted").over(w)
         return r.select(
             "archive_id", "member_ord", "path", "status",
             F.col("attempted").cast("bigint"), F.col("inserted").cast("bigint"),

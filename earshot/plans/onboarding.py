@@ -18,7 +18,7 @@ from earshot.functions.columns import DAYPARTS
 from earshot.functions.workspace import reuse, run_folder
 from earshot.operators import archives, reports, review, validation
 from earshot.plans.imports import Importer, put_body_rule_first, summarize_uploads, upload_gates
-from earshot.plans.store import PlayStore, rename
+from earshot.plans.store import PlayStore, path_exists, rename
 from earshot.sources import tables
 
 DEFAULT_GENERATED_AT = "2027-01-01T00:00:00Z"
@@ -78,13 +78,25 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
         selected = selected.join(refused, "archive_id", "left_anti")
         gates = gates.join(refused, "archive_id", "left_anti")
     store = store or new_store(spark, root, work)
-    # Stored rows per uploader before the import, from the store's index.
-    stored = reuse(store.fingerprints(gates.select("listener_id")).groupBy("listener_id").agg(F.count(F.lit(1)).alias("n_before")))
+    stored = _sizes_at_start(spark, store, gates.select("listener_id").distinct(), f"{work}/sizes")
     run = Importer(spark, store, work, max_body_bytes).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
     return ArchiveImport(uploads=summarize_uploads(gates, run.files, stored, run.refused), files=run.files,
                          store=store, gates=gates)
 
 
+def _sizes_at_start(spark: SparkSession, store: PlayStore, listeners: DataFrame, path: str) -> DataFrame:
+    """Stored rows of each uploader before the run began; a restart finds them under `path`.
+
+    Listeners whose uploads came later are counted when they are first seen.
+    """
+    schema = "listener_id bigint, n_before bigint"
+    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    new = listeners.join(known, "listener_id", "left_anti")
+    counted = new.join(store.sizes(new), "listener_id", "left").fillna(0, ["n_before"])
+    counted.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 STORE_OUTPUT = ["listener_id", "ts", "track_uri", "track_name", "artist_name", "album_name",
                 "ms_played", "platform", "skipped", "hash"]
 

@@ -8,7 +8,8 @@ systems), so a crash mid-write never leaves a partial batch visible. Batch
 names are chosen by the caller and a name is committed at most once, which
 makes replaying a committed step harmless.
 
-Compaction merges all appended batches into one, laid out by month, in a new
+Batches are partitioned by the month of play, so a month range reads only its
+months' files. Compaction merges all appended batches into one in a new
 generation folder that one rename publishes. Files of older generations stay
 for readers that still use them. A store takes one writer at a time.
 """
@@ -17,19 +18,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.columns import text_month
+from earshot.functions.columns import in_month_range
+from earshot.functions.joins import bloom_filtered_joins
+from earshot.functions.workspace import reuse
 from earshot.sources.tables import PLAY_COLUMNS, PLAYS_SCHEMA
 
-# Fingerprint index buckets: listeners are hashed into this many partitions.
-INDEX_BUCKETS = 256
-INDEX_SCHEMA = "listener_id bigint, hash string, bucket int"
+STORED_SCHEMA = f"{PLAYS_SCHEMA}, play_month string"
+#: Timestamp texts that belong to a calendar month; all others, nulls too, share one partition.
+_DATED = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[1-3][0-9])T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+UNDATED = "undated"
 
 
-def listener_bucket(listener: str = "listener_id", buckets: int = INDEX_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(listener)), F.lit(buckets)).cast("int")
+def play_month(ts: str = "ts") -> Column:
+    """The partition of a play: `YYYY-MM`, or `undated` for text of any other form."""
+    return F.when(F.col(ts).rlike(_DATED), F.substring(ts, 1, 7)).otherwise(F.lit(UNDATED))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,23 +76,12 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class PlayStore:
-    """A base plays table plus committed batches under `root`.
-
-    Beside the plays, the store keeps a fingerprint index: (listener_id,
-    hash) of every stored row, partitioned by a hash bucket of the listener.
-    Imports read only the buckets of the listeners they touch instead of the
-    fingerprint column of the whole store. The index of the base table is
-    built once; each committed batch adds its own part right after the
-    commit, and any committed batch found without one gets it rebuilt, so
-    the index never misses a stored row for long and never holds one that
-    is not stored.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None, buckets: int = INDEX_BUCKETS):
+    """A base plays table plus committed batches under `root`."""
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self.buckets = buckets
 
     def _generations(self) -> list[str]:
         """Folders that held or hold the appended batches, oldest first."""
@@ -98,34 +92,53 @@ class PlayStore:
         return f"{self._generations()[-1]}/batches"
 
     def batch_path(self, name: str) -> str:
-        return f"{self.batches_dir}/{name}"
+        return f"{self.batches_dir}/batch={name}"
 
     def committed(self) -> list[str]:
         return list_dirs(self.spark, self.batches_dir)
 
     def has_batch(self, name: str) -> bool:
         """Whether `name` was ever committed, also if it has been merged since."""
-        return any(path_exists(self.spark, f"{g}/batches/{name}") for g in self._generations())
+        return any(path_exists(self.spark, f"{g}/batches/batch={name}") for g in self._generations())
+
+    def _appended(self) -> DataFrame:
+        """Appended rows with their partitions; batches are partitions too, so one scan reads them all."""
+        if not self.committed():
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(f"{STORED_SCHEMA}, batch string").parquet(self.batches_dir)
+
+    def _rows(self) -> DataFrame:
+        rows = self._appended().select(*PLAY_COLUMNS, "play_month")
+        if self.base:
+            base = self.spark.read.schema(PLAYS_SCHEMA).parquet(self.base)
+            rows = base.select(*PLAY_COLUMNS, play_month().alias("play_month")).unionByName(rows)
+        return rows
 
-    def read(self) -> DataFrame:
-        """The store as it is now; later commits are not seen by this DataFrame."""
-        reader = self.spark.read.schema(PLAYS_SCHEMA)
-        paths = ([self.base] if self.base else []) + self.committed()
-        if not paths:
-            return self.spark.createDataFrame([], PLAYS_SCHEMA)
-        return reader.parquet(*paths).select(*PLAY_COLUMNS)
+    def read(self, start_month: str | None = None, end_month: str | None = None) -> DataFrame:
+        """The store as it is now; later commits are not seen by this DataFrame.
+
+        With a month range, its plays only: of the appended ones, just the
+        partitions of those months are read, and the undated one.
+        """
+        rows = self._rows()
+        if start_month or end_month:
+            near = F.col("play_month").between(start_month or "0000-01", end_month or "9999-12")
+            rows = rows.filter(near | (F.col("play_month") == UNDATED)).filter(in_month_range("ts", start_month, end_month))
+        return rows.select(*PLAY_COLUMNS)
 
     def appended(self) -> DataFrame:
         """Only the rows appended to the base table."""
-        paths = self.committed()
-        if not paths:
-            return self.spark.createDataFrame([], PLAYS_SCHEMA)
-        return self.spark.read.schema(PLAYS_SCHEMA).parquet(*paths).select(*PLAY_COLUMNS)
+        return self._appended().select(*PLAY_COLUMNS)
 
-    def stage(self, rows: DataFrame, name: str) -> str:
-        """Write `rows` to a new staging folder; nothing is visible yet."""
+    def _write(self, rows: DataFrame, path: str) -> None:
+        # rebalancing gathers a small month in one file and splits a large one
+        part = rows.withColumn("play_month", play_month())
+        part.hint("rebalance", "play_month").write.partitionBy("play_month").parquet(path)
+
+    def stage(self, rows: DataFrame, name: str, *more: str) -> str:
+        """Write `rows`, with the columns `more`, to a new staging folder; nothing is visible yet."""
         path = f"{self.root}/staging/{name}-{uuid.uuid4().hex}"
-        rows.select(*PLAY_COLUMNS).write.mode("errorifexists").parquet(path)
+        self._write(rows.select(*PLAY_COLUMNS, *more), path)
         return path
 
     def commit(self, staged: str, name: str) -> bool:
@@ -137,78 +150,38 @@ class PlayStore:
     def append(self, rows: DataFrame, name: str) -> bool:
         return self.commit(self.stage(rows, name), name)
 
-    @property
-    def index_dir(self) -> str:
-        return f"{self._generations()[-1]}/index"
-
-    @property
-    def base_index(self) -> str:
-        return f"{self.root}/base-index"
-
-    def _write_index(self, rows: DataFrame, name: str, target: str | None = None) -> None:
-        target = target or f"{self.index_dir}/{name}"
-        if path_exists(self.spark, target):
-            return
-        staged = f"{self.root}/staging/index-{name}-{uuid.uuid4().hex}"
-        part = rows.select("listener_id", "hash", listener_bucket("listener_id", self.buckets).alias("bucket"))
-        # rebalancing splits the bucket of a very active listener over several tasks
-        part.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(staged)
-        rename(self.spark, staged, target)
-
-    def refresh_index(self) -> None:
-        """Build the index parts that are missing (the base's, or a committed batch's)."""
-        if self.base:
-            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.base), "base", self.base_index)
-        for path in self.committed():
-            name = path.rstrip("/").rsplit("/", 1)[-1]
-            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(path), f"batch-{name}")
-
-    def index_batch(self, name: str) -> None:
-        """Add a just-committed batch to the fingerprint index."""
-        if path_exists(self.spark, self.batch_path(name)):  # else merged, with its index
-            self._write_index(self.spark.read.schema(PLAYS_SCHEMA).parquet(self.batch_path(name)), f"batch-{name}")
-
-    def fingerprints(self, listeners: DataFrame | None = None) -> DataFrame:
-        """(listener_id, hash) of every stored row, optionally only for `listeners`.
+    def held(self, plays: DataFrame) -> DataFrame:
+        """(listener_id, hash) of those among `plays` that the store holds.
 
-        With `listeners`, only their buckets are read: the bucket numbers
-        (at most `buckets` of them) become a partition filter.
+        `plays` (listener_id, hash, ts) is read from a table. Only its months
+        are searched: a play's timestamp is part of its fingerprint. Of the
+        rows there, a Bloom filter over the fingerprints sought lets few pass
+        that aren't among them, so the exchange grows with `plays` and not
+        with the store.
         """
-        self.refresh_index()
-        parts = ([self.base_index] if self.base else []) + list_dirs(self.spark, self.index_dir)
-        if not parts:
-            return self.spark.createDataFrame([], INDEX_SCHEMA)
-        # Each part is its own partitioned folder (an empty batch has none), so
-        # parts are read one by one and combined.
-        index = None
-        for path in parts:
-            one = self.spark.read.schema(INDEX_SCHEMA).parquet(path)
-            index = one if index is None else index.unionByName(one)
-        if listeners is None:
-            return index.select("listener_id", "hash")
-        keys = listeners.select("listener_id").distinct()
-        wanted = [r[0] for r in keys.select(listener_bucket("listener_id", self.buckets)).distinct().collect()]
-        index = index.filter(F.col("bucket").isin(wanted))
-        return index.join(keys, "listener_id", "left_semi").select("listener_id", "hash")
-
-    def compact(self, rows_per_file: int = 5_000_000) -> None:
-        """Merge the appended batches, and their index parts, into one of each.
-
-        Every row and play id stays as stored. Files cover ranges of months, so
-        reads of a month range skip the others. Stopped before the rename, a
+        months = [r[0] for r in plays.select(play_month()).distinct().collect()]  # calendar months, so few
+        stored = self._rows().filter(F.col("play_month").isin(*months, UNDATED)).select("listener_id", "hash")
+        # every fingerprint passes this comparison; Spark filters by a side only if that is filtered itself
+        sought = plays.filter(F.col("hash") >= "").select("listener_id", "hash")
+        with bloom_filtered_joins(self.spark):
+            return reuse(stored.join(sought, ["listener_id", "hash"], "left_semi"))
+
+    def sizes(self, listeners: DataFrame) -> DataFrame:
+        """(listener_id, n_before): stored rows of each of `listeners` that has any."""
+        own = self._rows().join(listeners.select("listener_id"), "listener_id", "left_semi")
+        return own.groupBy("listener_id").agg(F.count("*").alias("n_before"))
+
+    def compact(self) -> None:
+        """Merge the appended batches into one.
+
+        Every row and play id stays as stored. Stopped before the rename, a
         compaction has changed nothing.
         """
         if len(self.committed()) < 2:
             return
-        rows = self.appended()
-        files = max(1, -(-rows.count() // rows_per_file))
         number = len(self._generations())
-        name, staged = f"merged-{number:06d}", f"{self.root}/staging/generation-{uuid.uuid4().hex}"
-        month = text_month("ts")
-        (rows.repartitionByRange(files, month, "listener_id").sortWithinPartitions(month, "listener_id")
-         .write.parquet(f"{staged}/batches/{name}"))
-        merged = self.spark.read.schema(PLAYS_SCHEMA).parquet(f"{staged}/batches/{name}")
-        self._write_index(merged, f"batch-{name}", f"{staged}/index/batch-{name}")
+        staged = f"{self.root}/staging/generation-{uuid.uuid4().hex}"
+        self._write(self.appended(), f"{staged}/batches/batch=merged-{number:06d}")
         rename(self.spark, staged, f"{self.root}/generations/{number:06d}")
 
     @property
@@ -236,6 +209,6 @@ class PlayStore:
 
     def record_ids(self, name: str, staged: str) -> None:
         """Remember the highest id of a staged batch before it is committed."""
-        value = self.spark.read.parquet(staged).agg(F.max("play_id")).first()[0]
+        value = self.spark.read.schema("play_id bigint").parquet(staged).agg(F.max("play_id")).first()[0]
         if value is not None:
             touch(self.spark, f"{self.ids_dir}/batch-{int(value)}-{name}")

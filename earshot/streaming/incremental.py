@@ -46,13 +46,12 @@ def import_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, store:
     entries = with_fingerprint(parsed).join(meta, ["archive_id", "member_ord"])
     order = ["received_ts", "archive_id", "member_ord", "entry_ord"]
     winners = first_per_fingerprint(entries, order, STORE_FIELDS)
-    stored = store.fingerprints(meta)
-    new = winners.join(stored, ["listener_id", "hash"], "left_anti")
+    winners = reuse(winners)
+    new = winners.join(store.held(winners), ["listener_id", "hash"], "left_anti")
     new = new.withColumn("play_id", F.lit(store.next_play_id()) + F.monotonically_increasing_id())
     staged = store.stage(new.select(*PLAY_COLUMNS), name)
     store.record_ids(name, staged)
     store.commit(staged, name)
-    store.index_batch(name)
 
 
 def incremental_import(spark: SparkSession, uploads: DataFrame, members: DataFrame, history_files_path: str,

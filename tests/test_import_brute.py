@@ -42,17 +42,3 @@ def test_play_ids_stay_unique_across_imports(spark, sf001):
     appended = first.store.appended()
     base_max = tables.plays(spark, sf001).agg({"play_id": "max"}).first()[0]
     assert appended.agg({"play_id": "min"}).first()[0] > base_max
-
-
-def test_index_covers_batch_committed_without_index(spark, sf001):
-    store = onboarding.PlayStore(spark, run_folder(spark, "test-index") + "/store",
-                                 base=tables.table_path(sf001, "plays"))
-    base_count = store.fingerprints().count()
-    extra = tables.plays(spark, sf001).limit(3).selectExpr(
-        "play_id + 10000000 AS play_id", "listener_id", "ts", "track_uri", "track_name", "artist_name",
-        "album_name", "ms_played", "platform", "skipped", "concat(hash, '-copy') AS hash")
-    # A batch committed as after a stop between the commit and its index part.
-    assert store.append(extra, "manual")
-    assert store.fingerprints().count() == base_count + 3
-    listeners = extra.select("listener_id")
-    assert store.fingerprints(listeners).filter("hash LIKE '%-copy'").count() == 3

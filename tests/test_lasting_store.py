@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from archive_builders import Tables, entry
+from builders import make_plays
+from earshot.functions.columns import in_month_range
 from earshot.functions.workspace import run_folder
 from earshot.plans import jobs, onboarding, store as stores
 
@@ -50,7 +54,7 @@ def test_compaction_keeps_every_row(spark, monkeypatch):
     for _ in range(2):
         store.compact()
         assert _rows(store) == before
-        assert len(store.committed()) == 1 and len(stores.list_dirs(spark, store.index_dir)) == 1
+        assert len(store.committed()) == 1
     again = onboarding.import_all(spark, root, f"{work}/second", store=store).uploads.collect()
     assert [r.inserted for r in again] == [0, 0, 0]
     # a restart of the first import knows its merged batches
@@ -73,3 +77,49 @@ def test_import_reports_list_files(spark):
         "totals": {"inserted": 3, "duplicates": 0, "attempted": 3, "skipped_missing_track_uri": 0, "total_rows": 6}}
     refused = docs[200]["data"]
     assert (refused["reason"], refused["totals"], refused["files_processed"], refused["files"]) == ("bad_mode", None, None, [])
+
+
+def _plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_month_range_reads_only_its_months(spark):
+    store = stores.PlayStore(spark, run_folder(spark, "test-months") + "/store")
+    # made-up timestamps: dated ones, and texts at the edges that a month range compares as text
+    texts = ["2020-01-31T23:59:59Z", "2020-02-01T00:00:00Z", "2020-03-31T10:00:00+05:30", "2020-04-01T00:00:00Z", "2020-04-01 09:00", "2020-04", "2020-02-30",
+             "2020-04-00T00:00:00Z", "2020/03/01", "", None]
+    plays = make_plays(spark, [(ts, f"t:{k}", "A", "B", 1) for k, ts in enumerate(texts)])
+    store.append(plays.filter("play_id < 6"), "one")
+    store.append(plays.filter("play_id >= 6"), "two")
+    found = store.read("2020-02", "2020-03")
+    assert sorted(r.play_id for r in found.collect()) == sorted(r.play_id for r in plays.filter(in_month_range("ts", "2020-02", "2020-03")).collect())
+    read = {f.rsplit("play_month=")[1].split("/")[0] for f in store.read().inputFiles()}
+    assert read == {"2020-01", "2020-02", "2020-03", "2020-04", "undated"}
+    assert "play_month" in _plan(found).split("PartitionFilters: ")[-1].split("PushedFilters")[0]
+
+
+def test_lookup_filters_the_store_before_the_exchange(spark, monkeypatch):
+    store = stores.PlayStore(spark, run_folder(spark, "test-lookup") + "/store")
+    plays = make_plays(spark, [(f"20{10 + k % 9}-05-01T00:00:00Z", f"t:{k}", "A", "B", k) for k in range(200)])
+    store.append(plays, "one")
+    path = run_folder(spark, "test-sought")
+    sought = plays.filter("play_id % 50 = 1").withColumn("hash", F.when(F.col("play_id") == 1, "new").otherwise(F.col("hash")))
+    sought.write.parquet(path)
+    plans = []
+    monkeypatch.setattr(stores, "reuse", lambda df: plans.append(_plan(df)) or df)
+    monkeypatch.setattr(stores, "bloom_filtered_joins", _no_broadcast(stores.bloom_filtered_joins))
+    assert sorted(r.hash for r in store.held(spark.read.parquet(path)).collect()) == ["h100", "h150", "h50"]
+    assert "might_contain" in plans[0]
+
+
+def _no_broadcast(filtered):
+    @contextlib.contextmanager
+    def block(spark):
+        before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            with filtered(spark):
+                yield
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    return block
