@@ -16,7 +16,7 @@ Each chunk is one step that survives being stopped at any point:
    summary row per body (length, status, counts);
 2. keep the first entry of each fingerprint and write those too;
 3. stage the ones that the store doesn't hold, looked up in their months only;
-4. write the chunk's per-file report;
+4. write the chunk's per-file report and what its files hold beside plays;
 5. commit the staged plays by an atomic folder rename;
 6. record the chunk as done.
 
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_export_type, manifest, zip_audit
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
-from earshot.sources.history import split_history_files
+from earshot.sources.history import FILE_OK, split_history_files
 from earshot.plans.store import PlayStore, path_exists, rename, touch
 
 ACCEPTED_MODES = ("historical_backfill", "ongoing_sync_prep")
@@ -87,12 +87,60 @@ def put_body_rule_first(gates: DataFrame, files: DataFrame, history_files: DataF
     return j.withColumn("reason", F.coalesce("_long", "reason")).drop("_long")
 
 
+@dataclass
+class Parsed:
+    """Bodies of uploads, split once; those refused for a body over the limit are left out."""
+
+    files: DataFrame      # one summary row per body, with the file's place in its upload
+    entries: DataFrame    # one row per array element, likewise
+    refused: DataFrame    # (archive_id, member_ord) of ZIP uploads with a body over the limit
+
+
+def parse_uploads(spark: SparkSession, selected: DataFrame, files: DataFrame, history_files: DataFrame, path: str,
+                  max_body_bytes: int = MAX_ZIP_FILE_UNCOMPRESSED_BYTES) -> Parsed:
+    """Split the bodies of `selected` uploads into a table at `path`.
+
+    Exactly repeated bodies give repeated entries with the same position.
+    """
+    f = files.join(selected, "archive_id")
+    bodies = history_files.join(f.select("archive_id", "member_ord"), ["archive_id", "member_ord"], "left_semi")
+    split_history_files(bodies).drop("path").write.parquet(path)
+    parsed = spark.read.parquet(path)
+    summary = parsed.filter(F.col("entry_ord").isNull()).dropDuplicates(["archive_id", "member_ord"])
+    # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.
+    (summary.filter(F.col("n_bytes") > max_body_bytes)
+     .join(f.filter(F.col("kind") == "zip").select("archive_id", "member_ord"), ["archive_id", "member_ord"])
+     .groupBy("archive_id").agg(F.min("member_ord").alias("member_ord")).write.parquet(f"{path}-refused"))
+    refused = spark.read.parquet(f"{path}-refused")
+    meta = f.select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts").join(
+        refused.select("archive_id"), "archive_id", "left_anti")
+    return Parsed(summary.join(meta, ["archive_id", "member_ord"]),
+                  parsed.filter(F.col("entry_ord").isNotNull()).join(meta, ["archive_id", "member_ord"]), refused)
+
+
+REJECTS_SCHEMA = "archive_id bigint, member_ord int, entry_ord int, path string, reason string, entry string"
+
+
+def rejected_entries(parsed: Parsed) -> DataFrame:
+    """What the import leaves out: bodies that aren't JSON arrays, and elements that are no plays.
+
+    A body has one row with entry_ord -1; repeated bodies count once.
+    """
+    at = ["archive_id", "member_ord", "entry_ord"]
+    bodies = parsed.files.filter(F.col("status") != FILE_OK).select(
+        "archive_id", "member_ord", F.lit(-1).alias("entry_ord"), "path", F.col("status").alias("reason"), F.lit(None).cast("string").alias("entry"))
+    reason = F.when(F.col("kind") == "object", "missing_track_uri").otherwise("bad_entry")
+    entries = parsed.entries.filter(~F.col("has_uri")).select(*at, "path", reason.alias("reason"), "entry").dropDuplicates(at)
+    return bodies.unionByName(entries)
+
+
 @dataclass
 class ImportRun:
     """Outputs of one import run."""
 
     files: DataFrame      # per-file report, FILE_REPORT_SCHEMA plus listener_id and order columns
     refused: DataFrame    # (archive_id, member_ord) of ZIP uploads refused for a body over the limit
+    rejects: DataFrame    # what the accepted uploads hold beside plays, REJECTS_SCHEMA
     store: PlayStore
 
 
@@ -124,9 +172,6 @@ class Importer:
     def _report(self, chunk: str) -> str:
         return f"{self.work}/reports/{chunk}"
 
-    def _refused(self, chunk: str) -> str:
-        return f"{self.work}/reports/{chunk}/refused"
-
     def run(self, selected: DataFrame, files: DataFrame, history_files: DataFrame,
             chunk: str | None = None, stop_after: int | None = None) -> ImportRun:
         """Import `selected` uploads (archive_id, listener_id, uploaded_ts, kind).
@@ -162,50 +207,33 @@ class Importer:
                 rest = rest.join(own, "archive_id", "left_anti")
         if steps:
             report = self.spark.read.parquet(*[f"{self._report(c)}/files" for c in steps])
-            refused = self.spark.read.parquet(*[self._refused(c) for c in steps])
+            refused = self.spark.read.parquet(*[f"{self._report(c)}/refused" for c in steps])
+            rejects = self.spark.read.schema(REJECTS_SCHEMA).parquet(*[f"{self._report(c)}/rejects" for c in steps])
         else:
             report = self.spark.createDataFrame([], _REPORT_WITH_KEYS)
             refused = self.spark.createDataFrame([], "archive_id bigint, member_ord int")
-        return ImportRun(files=report, refused=refused, store=self.store)
+            rejects = self.spark.createDataFrame([], REJECTS_SCHEMA)
+        return ImportRun(files=report, refused=refused, rejects=rejects, store=self.store)
 
     def _step(self, name: str, uploads_part: DataFrame, files: DataFrame, history_files: DataFrame) -> None:
         batch = f"{self.tag}-{name}"
         if self.store.has_batch(batch):
             touch(self.spark, self._done(name))
             return
-        f = files.join(uploads_part, "archive_id")
-        bodies = history_files.join(f.select("archive_id", "member_ord"), ["archive_id", "member_ord"], "left_semi")
         parsed_path = f"{self.work}/parsed/{name}-{_uid()}"
-        # No element-level deduplication: exact copies of a file carry the
-        # same order keys, so the first-per-fingerprint aggregate collapses
-        # them, and per-file counts come from the per-body summary rows.
-        split_history_files(bodies).drop("path").write.parquet(parsed_path)
-        parsed = self.spark.read.parquet(parsed_path)
-        summary = parsed.filter(F.col("entry_ord").isNull()).dropDuplicates(["archive_id", "member_ord"])
-        # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.
-        too_long = (
-            summary.filter(F.col("n_bytes") > self.max_body_bytes)
-            .join(f.filter(F.col("kind") == "zip").select("archive_id", "member_ord"), ["archive_id", "member_ord"])
-            .groupBy("archive_id").agg(F.min("member_ord").alias("member_ord"))
-        )
+        parsed = parse_uploads(self.spark, uploads_part, files, history_files, parsed_path, self.max_body_bytes)
         tmp = f"{self.work}/reports-staging/{name}-{_uid()}"
-        too_long.write.parquet(f"{tmp}/refused")
-        refused = self.spark.read.parquet(f"{tmp}/refused")
-        meta = f.select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts")
-        el = parsed.filter(F.col("entry_ord").isNotNull()).join(refused.select("archive_id"), "archive_id", "left_anti") \
-            .join(meta, ["archive_id", "member_ord"])
-        files_done = summary.join(refused.select("archive_id"), "archive_id", "left_anti").join(
-            meta, ["archive_id", "member_ord"])
-        entries = with_fingerprint(el)
+        parsed.refused.write.parquet(f"{tmp}/refused")
+        rejected_entries(parsed).write.parquet(f"{tmp}/rejects")
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
-        winners = first_per_fingerprint(entries, order, ["member_ord", *STORE_FIELDS])
+        winners = first_per_fingerprint(with_fingerprint(parsed.entries), order, ["member_ord", *STORE_FIELDS])
         winners.write.parquet(f"{parsed_path}-plays")
         winners = self.spark.read.parquet(f"{parsed_path}-plays")
         new = winners.join(self.store.held(winners), ["listener_id", "hash"], "left_anti")
         staged_rows = new.withColumn("play_id", F.lit(self.store.next_play_id()) + F.monotonically_increasing_id())
         staged = self.store.stage(staged_rows, batch, *_SOURCE)
         self.store.record_ids(batch, staged)
-        report = self._file_report(files_done, self.spark.read.schema("archive_id bigint, member_ord int").parquet(staged),
+        report = self._file_report(parsed.files, self.spark.read.schema("archive_id bigint, member_ord int").parquet(staged),
                                    self.store.sizes(uploads_part))
         report.write.parquet(f"{tmp}/files")
         if not path_exists(self.spark, self._report(name)):

@@ -381,6 +381,16 @@ def import_archive(spark: SparkSession, root: str) -> DataFrame:
     return onboarding.import_all(spark, root).uploads
 
 
+def import_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Import all uploads; the files and entries that the accepted ones hold beside plays, with the reason."""
+    return onboarding.import_all(spark, root).rejects
+
+
+def reconcile_store(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: stored plays against those in their uploads, without importing any."""
+    return onboarding.reconcile(spark, root)
+
+
 def resume_import(spark: SparkSession, root: str) -> DataFrame:
     """Import all accepted uploads in resumable steps; the whole store afterwards."""
     return onboarding.resumable_import(spark, root)

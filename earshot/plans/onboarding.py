@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from earshot.functions.columns import DAYPARTS
 from earshot.functions.workspace import reuse, run_folder
 from earshot.operators import archives, reports, review, validation
-from earshot.plans.imports import Importer, put_body_rule_first, summarize_uploads, upload_gates
+from earshot.operators.ingest import with_fingerprint
+from earshot.plans.imports import Importer, parse_uploads, put_body_rule_first, summarize_uploads, upload_gates
 from earshot.plans.store import PlayStore, path_exists, rename
 from earshot.sources import tables
 
@@ -33,6 +34,7 @@ class ArchiveImport:
     files: DataFrame       # one report row per imported file
     store: PlayStore
     gates: DataFrame       # the offered uploads, with the reason of those refused at once
+    rejects: DataFrame     # what accepted uploads hold beside plays
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -81,7 +83,7 @@ def import_all(spark: SparkSession, root: str, work: str | None = None, chunk: s
     stored = _sizes_at_start(spark, store, gates.select("listener_id").distinct(), f"{work}/sizes")
     run = Importer(spark, store, work, max_body_bytes).run(selected, files, hf, chunk=chunk, stop_after=stop_after)
     return ArchiveImport(uploads=summarize_uploads(gates, run.files, stored, run.refused), files=run.files,
-                         store=store, gates=gates)
+                         store=store, gates=gates, rejects=run.rejects)
 
 
 def _sizes_at_start(spark: SparkSession, store: PlayStore, listeners: DataFrame, path: str) -> DataFrame:
@@ -97,6 +99,43 @@ def _sizes_at_start(spark: SparkSession, store: PlayStore, listeners: DataFrame,
     return spark.read.schema(schema).parquet(path)
 
 
+def reconcile(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each listener's stored plays against those in their accepted uploads; nothing is imported.
+
+    Both sides meet in one aggregation by fingerprint, which folds copies
+    before they are exchanged.
+    """
+    work = work or run_folder(spark, "reconcile")
+    up, mem, hf = _inputs(spark, root)
+    files = archives.manifest(up, mem)
+    accepted = upload_gates(up, mem, None, files).filter("reason is null")
+    parsed = parse_uploads(spark, accepted, files, hf, f"{work}/parsed")
+    return compare_histories(tables.plays(spark, root), with_fingerprint(parsed.entries))
+
+
+def compare_histories(stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per listener: distinct plays on both sides, on one only, and those whose names differ.
+
+    `stored` has the store's columns, `archived` listener_id, hash and the
+    three names. A play's stored names are those of its smallest play_id;
+    nulls equal each other.
+    """
+    names = F.struct("track_name", "artist_name", "album_name")
+    nothing = F.lit(None).cast(stored.select(names.alias("n")).schema["n"].dataType)
+    left = stored.select("listener_id", "hash", F.lit(1).alias("row"), F.struct("play_id", names.alias("names")).alias("stored"), nothing.alias("archived"))
+    right = archived.select("listener_id", "hash", F.lit(0).alias("row"), F.lit(None).cast(left.schema["stored"].dataType).alias("stored"), names.alias("archived"))
+    # some copy differs from the stored names exactly if the least or the greatest does
+    plays = left.unionByName(right).groupBy("listener_id", "hash").agg(
+        F.sum("row").alias("rows"), F.min("stored")["names"].alias("stored"), F.min("archived").alias("least"), F.max("archived").alias("greatest"))
+    here, there = F.col("rows") > 0, F.isnotnull("least")
+    differs = ~(F.col("stored").eqNullSafe(F.col("least")) & F.col("stored").eqNullSafe(F.col("greatest")))
+    return plays.groupBy("listener_id").agg(
+        F.count_if(here).alias("stored_plays"), F.count_if(there).alias("archived_plays"),
+        (F.sum("rows") - F.count_if(here)).alias("repeated_rows"), F.count_if(here & there).alias("in_both"),
+        F.count_if(here & ~there).alias("only_stored"), F.count_if(there & ~here).alias("only_archived"),
+        F.count_if(here & there & differs).alias("renamed"))
+
+
 STORE_OUTPUT = ["listener_id", "ts", "track_uri", "track_name", "artist_name", "album_name",
                 "ms_played", "platform", "skipped", "hash"]
 

@@ -205,7 +205,8 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
                    rows_per_chunk: int = 20000) -> Iterator[pd.DataFrame]:
     def convert(value, text, start, end):
         escaped = text.find("\\u", start, end) != -1
-        return (text[start:end] if keep_text else None,) + _entry_row(value, escaped)
+        row = _entry_row(value, escaped)
+        return (text[start:end] if keep_text or not row[1] else None,) + row
 
     rows: list[tuple] = []
     for pdf in batches:
@@ -239,7 +240,8 @@ def split_history_files(files: DataFrame, keep_text: bool = False, partitions: i
     non-null `entry_ord`. The summary row (null `entry_ord`) carries the
     body's length `n_bytes`, its status, and how many elements are objects
     with a track URI, objects without one, and other values, so per-file
-    counts never need the element rows. Bodies are split where they are read;
+    counts never need the element rows. An element's text is kept if it has no
+    track URI, or always with `keep_text`. Bodies are split where they are read;
     `partitions` spreads them first, for a few large files on many cores.
     """
     src = files.select("archive_id", "member_ord", "path", "body")
