@@ -69,7 +69,13 @@ def _grid_series(grid: DataFrame, key: list[str], name: str, value) -> DataFrame
     return rows.groupBy(*key, name).agg(F.sum("n").alias("plays"), whole_minutes(F.sum("ms")).alias("minutes"))
 
 
-def _grid_years(grid: DataFrame, key: list[str]) -> DataFrame:
+def time_series(grid: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Plays and minutes by month, by year and by hour."""
+    return (_grid_series(grid, key, "month", F.col("month")), _grid_series(grid, key, "year", F.substring("month", 1, 4)),
+            _grid_series(grid, key, "hour", F.col("hour")))
+
+
+def grid_years(grid: DataFrame, key: list[str]) -> DataFrame:
     """(group, integer year, plays, ms) over parsed timestamps; null year keeps the group."""
     year = F.when(F.col("hour").isNotNull(), F.substring("month", 1, 4).try_cast("int"))
     rows = grid.select(*key, year.alias("year"), "n", "ms")
@@ -86,18 +92,21 @@ def dashboard_summary(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFra
     """
     if not by:
         return dashboard_summary(_as_one_group(plays), ["_all"]).drop("_all")
+    # Every part reads the grid; computing it once scans the plays once.
+    return summary_from_grid(reuse(stats.listening_grid(plays, by)), stats.distinct_counts(plays, by), by)
+
+
+def summary_from_grid(grid: DataFrame, distinct: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The dashboard summary of a listening grid; `distinct` counts artists and tracks."""
     key = list(by)
-    # Every part below reads the grid; computing it once scans the plays once.
-    grid = reuse(stats.listening_grid(plays, by))
     totals = _grid_totals(grid, key)
-    distinct = stats.distinct_counts(plays, by)
     sums = profiles.hour_sums_from_grid(grid, by)
     prof = profiles.profile_from_sums(sums, by, keep_unparsed=True).select(
         *key, "primary", round_exact("primary_pct", 1).alias("primary_pct"),
         *[f"{d}_pct" for d in DAYPARTS], "peak_hour")
     month = stats.peak_of(_grid_series(grid, key, "month", F.col("month")), "month", by, "peak_month").select(
         *key, "peak_month")
-    trend = trends.trend_report(None, by, per_year=_grid_years(grid, key)).select(
+    trend = trends.trend_report(None, by, per_year=grid_years(grid, key)).select(
         *key, "peak_year", "trend", "growth", "decline", "recovery", F.col("insights").alias("_trend_insights"))
     j = totals
     for part in (distinct, prof, month, trend):
@@ -106,11 +115,11 @@ def dashboard_summary(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFra
     return j.select(*key, *[c for c in SUMMARY_COLUMNS if c != "insights"], insights.alias("insights"))
 
 
-def _series_array(df: DataFrame, key: list[str], fields: list[str], out: str) -> DataFrame:
+def series_array(df: DataFrame, key: list[str], fields: list[str], out: str) -> DataFrame:
     return df.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(out))
 
 
-def _ranked_array(df: DataFrame, key: list[str], fields: dict[str, str], out: str) -> DataFrame:
+def ranked_array(df: DataFrame, key: list[str], fields: dict[str, str], out: str) -> DataFrame:
     inner = F.struct(*[F.col(src).alias(dst) for dst, src in fields.items()])
     agg = df.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("rank", inner.alias("v")))).alias("_a"))
     return agg.select(*key, F.transform("_a", lambda x: x["v"]).alias(out))
@@ -127,9 +136,9 @@ def range_dashboard(plays: DataFrame, start_month: str | None, end_month: str |
         return range_dashboard(_as_one_group(plays), start_month, end_month, ["_all"], k).drop("_all")
     key = list(by)
     cond = in_month_range("ts", start_month, end_month)
-    top_a = _ranked_array(stats.top_artists(plays, k, by, cond), key, {"name": "artist_name", "minutes": "minutes"},
+    top_a = ranked_array(stats.top_artists(plays, k, by, cond), key, {"name": "artist_name", "minutes": "minutes"},
                           "top_artists")
-    top_t = _ranked_array(stats.top_tracks(plays, k, by, cond), key,
+    top_t = ranked_array(stats.top_tracks(plays, k, by, cond), key,
                           {"name": "track_name", "artist": "artist_name", "minutes": "minutes"}, "top_tracks")
     summary = range_summary(plays, start_month, end_month, by)
     return summary.join(top_a, key, "left").join(top_t, key, "left").select(
@@ -146,21 +155,21 @@ def range_summary(plays: DataFrame, start_month: str | None, end_month: str | No
     Totals, series, peaks and the profile come from one grid keyed by
     whether a play is in range.
     """
-    key = list(by)
     cond = in_month_range("ts", start_month, end_month)
-    grid = reuse(stats.listening_grid(plays, by, cond))
+    return range_summary_from_grid(reuse(stats.listening_grid(plays, by, cond)), stats.distinct_counts(plays, by, cond), by)
+
+
+def range_summary_from_grid(grid: DataFrame, distinct: DataFrame, by: Sequence[str]) -> DataFrame:
+    key = list(by)
     totals = _grid_totals(grid, key)
-    distinct = stats.distinct_counts(plays, by, cond)
     sums = profiles.hour_sums_from_grid(grid.withColumn("hour", F.when(F.col("in_range"), F.col("hour"))), by)
     prof = profiles.rounded_profile_from_sums(sums, by)
-    monthly = _grid_series(grid, key, "month", F.col("month"))
-    yearly = _grid_series(grid, key, "year", F.substring("month", 1, 4))
-    hourly = _grid_series(grid, key, "hour", F.col("hour"))
+    monthly, yearly, hourly = time_series(grid, key)
     month = stats.peak_of(monthly, "month", by, "peak_month").select(*key, "peak_month")
     peak_year = stats.peak_of(yearly, "year", by, "_py").select(*key, F.col("_py").try_cast("int").alias("peak_year"))
-    monthly_a = _series_array(monthly, key, ["month", "plays", "minutes"], "monthly")
-    hourly_a = _series_array(hourly, key, ["hour", "plays", "minutes"], "hourly")
-    yearly_a = _series_array(yearly, key, ["year", "plays", "minutes"], "yearly")
+    monthly_a = series_array(monthly, key, ["month", "plays", "minutes"], "monthly")
+    hourly_a = series_array(hourly, key, ["hour", "plays", "minutes"], "hourly")
+    yearly_a = series_array(yearly, key, ["year", "plays", "minutes"], "yearly")
     j = totals
     for part in (distinct, prof, month, peak_year, monthly_a, hourly_a, yearly_a):
         j = j.join(part, key, "left")
@@ -193,28 +202,27 @@ def stats_report(plays: DataFrame, by: Sequence[str] = LISTENER, k: int = 10) ->
     if not by:
         return stats_report(_as_one_group(plays), ["_all"], k).drop("_all")
     key = list(by)
-    overall = stats.overall_stats(plays, by)
-    prof = profiles.listening_profile(plays, by, keep_unparsed=True).select(
+    # Two scans of the plays: one for everything by time, one for everything by name.
+    grid, names = reuse(stats.listening_grid(plays, by)), reuse(stats.name_totals(plays, by))
+    prof = profiles.profile_from_sums(profiles.hour_sums_from_grid(grid, by), by, keep_unparsed=True).select(
         *key, "primary", "primary_pct", "confidence", "skew", "very_low_night",
         *[f"{d}_pct" for d in DAYPARTS], F.col("peak_hour").alias("profile_peak_hour"),
         F.col("total_minutes").alias("profile_minutes_exact"))
-    monthly = stats.monthly_stats(plays, by)
-    yearly = stats.yearly_stats(plays, by)
-    hourly = stats.hourly_stats(plays, by)
+    monthly, yearly, hourly = time_series(grid, key)
     parts = [
         prof,
-        _ranked_array(stats.top_artists(plays, k, by), key, {"artist_name": "artist_name", "minutes": "minutes"},
+        ranked_array(stats.top_artists(names, k, by), key, {"artist_name": "artist_name", "minutes": "minutes"},
                       "top_artists"),
-        _ranked_array(stats.top_tracks(plays, k, by), key,
+        ranked_array(stats.top_tracks(names, k, by), key,
                       {"track_name": "track_name", "artist_name": "artist_name", "minutes": "minutes"}, "top_tracks"),
-        _series_array(monthly, key, ["month", "plays", "minutes"], "monthly"),
-        _series_array(yearly, key, ["year", "plays", "minutes"], "yearly"),
-        _series_array(hourly, key, ["hour", "plays", "minutes"], "hourly"),
+        series_array(monthly, key, ["month", "plays", "minutes"], "monthly"),
+        series_array(yearly, key, ["year", "plays", "minutes"], "yearly"),
+        series_array(hourly, key, ["hour", "plays", "minutes"], "hourly"),
         stats.peak_of(monthly, "month", by, "peak_month").select(*key, "peak_month"),
         stats.peak_of(yearly, "year", by, "peak_year").select(*key, "peak_year"),
         stats.peak_of(hourly, "hour", by, "peak_hour").select(*key, "peak_hour"),
     ]
-    j = overall
+    j = stats.totals_of(grid, by, F.sum("n"), F.sum("ms"))
     for part in parts:
         j = j.join(part, key, "left")
     return j

@@ -48,6 +48,16 @@ def year_figures(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     return rows.groupBy(*by, "year").agg(*aggs).withColumn("minutes", whole_minutes("total_ms"))
 
 
+def figures_from_grid(grid: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+    """The same figures from a listening grid."""
+    rows = grid.filter(F.col("hour").isNotNull()).withColumn("year", F.substring("month", 1, 4).try_cast("int"))
+    month, ms = F.substring("month", 6, 2), F.col("ms")
+    aggs = [F.sum("n").alias("plays"), F.sum(ms).alias("total_ms")]
+    aggs += [F.sum(F.when(month == f"{m:02d}", ms)).alias(f"m{m:02d}") for m in MONTHS]
+    aggs += [F.sum(F.when(F.col("hour") == h, ms)).alias(f"h{h}") for h in HOURS]
+    return rows.groupBy(*by, "year").agg(*aggs).withColumn("minutes", whole_minutes("total_ms"))
+
+
 def eligible_years(figures: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     """Eligible years with plays, minutes and `is_default` (latest eligible year)."""
     w = Window.partitionBy(*by).orderBy("year")
@@ -144,11 +154,12 @@ def peaks_and_profile(figures: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _eligible_peaks(plays: DataFrame, by: Sequence[str], shared: bool = False) -> tuple[DataFrame, DataFrame]:
     figures = year_figures(plays, by)
-    if shared:
-        figures = reuse(figures)
+    return _years_and_peaks(reuse(figures) if shared else figures, by)
+
+
+def _years_and_peaks(figures: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     years = eligible_years(figures, by)
-    peaks = peaks_and_profile(figures, by).join(years.select(*_key(by)), _key(by), "left_semi")
-    return years, peaks
+    return years, peaks_and_profile(figures, by).join(years.select(*_key(by)), _key(by), "left_semi")
 
 
 def review_peaks(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
@@ -170,20 +181,29 @@ def all_year_reviews(plays: DataFrame, by: Sequence[str] = LISTENER, only: Colum
     # Figures and pair totals feed several branches; each is computed once
     # (both are far smaller than the plays they summarize).
     years, peaks = _eligible_peaks(plays, by, shared=True)
-    key = _key(by)
     if only is not None:
         years = years.filter(only)
         wanted = years.select(*by, F.col("year").alias("_wanted"))
         own = F.substring("ts", 1, 4).try_cast("int")
         plays = plays.withColumn("_wanted", own).join(wanted, [*by, "_wanted"], "left_semi").drop("_wanted")
-    pairs = reuse(pair_minutes(plays, by))
-    arts = review_top_artists(plays, by, years=years, pairs=pairs).groupBy(*key).agg(
+    return _records(years, peaks, reuse(pair_minutes(plays, by)), by)
+
+
+def latest_review(figures: DataFrame, pairs: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+    """Each group's review of its latest eligible year, from its figures and its time per name and year."""
+    years, peaks = _years_and_peaks(figures, by)
+    return _records(years.filter("is_default"), peaks, pairs, by)
+
+
+def _records(years: DataFrame, peaks: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    key = _key(by)
+    arts = _review_top(pairs, ["artist_name"], 5, by, years).groupBy(*key).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", F.struct(F.col("artist_name").alias("artist"), "minutes").alias("v")))),
             lambda x: x["v"],
         ).alias("top_artists")
     )
-    trks = review_top_tracks(plays, by, years=years, pairs=pairs).groupBy(*key).agg(
+    trks = _review_top(pairs, ["track_name", "artist_name"], 5, by, years).groupBy(*key).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct(
                 "rank",

@@ -48,7 +48,8 @@ def _group(df: DataFrame, by: Sequence[str], *extra: str):
     return df.groupBy(*keys) if keys else df.groupBy()
 
 
-def _totals(df: DataFrame, by: Sequence[str], plays: Column, ms: Column) -> DataFrame:
+def totals_of(df: DataFrame, by: Sequence[str], plays: Column, ms: Column) -> DataFrame:
+    """The totals record from aggregates that count plays and sum milliseconds."""
     agg = _group(df, by).agg(plays.alias("total_plays"), F.coalesce(ms, F.lit(0)).cast("bigint").alias("total_ms"))
     return agg.select(
         *by,
@@ -62,7 +63,7 @@ def _totals(df: DataFrame, by: Sequence[str], plays: Column, ms: Column) -> Data
 
 def overall_stats(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
     """Total plays, milliseconds, floored and exact minutes, and hours (1 decimal)."""
-    return _totals(plays, by, F.count(F.lit(1)), F.sum("ms_played"))
+    return totals_of(plays, by, F.count(F.lit(1)), F.sum("ms_played"))
 
 
 def range_overall_stats(plays: DataFrame, start_month: str | None, end_month: str | None,
@@ -73,7 +74,7 @@ def range_overall_stats(plays: DataFrame, start_month: str | None, end_month: st
     unfiltered totals.
     """
     inside = in_month_range("ts", start_month, end_month, keep_null_ts=True)
-    return _totals(plays, by, F.count_if(inside), F.sum(F.when(inside, F.col("ms_played"))))
+    return totals_of(plays, by, F.count_if(inside), F.sum(F.when(inside, F.col("ms_played"))))
 
 
 def _series(plays: DataFrame, key: Column, name: str, by: Sequence[str], cond: Column | None) -> DataFrame:
@@ -269,6 +270,11 @@ def listening_grid(plays: DataFrame, by: Sequence[str] = LISTENER, cond: Column
     )
 
 
+def name_totals(plays: DataFrame, by: Sequence[str] = LISTENER) -> DataFrame:
+    """Milliseconds per (group, artist name, track name), from which both rankings follow."""
+    return _group(plays, by, "artist_name", "track_name").agg(F.sum("ms_played").alias("ms_played"))
+
+
 def distinct_counts(plays: DataFrame, by: Sequence[str] = LISTENER, cond: Column | None = None) -> DataFrame:
     """Exact distinct artists and tracks in one pass over the plays."""
     keep = F.lit(True) if cond is None else cond

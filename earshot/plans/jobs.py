@@ -417,6 +417,12 @@ def year_review_export(spark: SparkSession, root: str, year: int = 2021,
     return onboarding.export_year_reviews(spark, _plays(spark, root), year, generated_at)
 
 
+def api_snapshot(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
+                 end_month: str | None = DEFAULT_END_MONTH, generated_at: str = onboarding.DEFAULT_GENERATED_AT) -> DataFrame:
+    """Write what each statistics route answers for the whole store as one history; the documents."""
+    return onboarding.export_routes(spark, _plays(spark, root), start_month, end_month, generated_at)
+
+
 def range_narrative(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
                     end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
     """Per listener: headline and insight cards of a month range."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import DAYPARTS
 from earshot.functions.workspace import reuse, run_folder
-from earshot.operators import archives, reports, review, validation
+from earshot.operators import archives, reports, review, snapshot, validation
 from earshot.operators.ingest import with_fingerprint
 from earshot.plans.imports import Importer, parse_uploads, put_body_rule_first, summarize_uploads, upload_gates
 from earshot.plans.store import PlayStore, path_exists, rename
@@ -289,6 +289,16 @@ def export_year_reviews(spark: SparkSession, plays: DataFrame, year: int, genera
     return written
 
 
+def export_routes(spark: SparkSession, plays: DataFrame, start_month: str | None, end_month: str | None,
+                  generated_at: str, folder: str | None = None) -> DataFrame:
+    """Write the answer of every statistics route as a JSON document of its own folder; the documents."""
+    folder = folder or run_folder(spark, "api-snapshot")
+    snapshot.route_documents(plays, start_month, end_month, generated_at).write.parquet(f"{folder}/documents")
+    written = spark.read.parquet(f"{folder}/documents")
+    written.select(F.expr("substr(route, 2)").alias("route"), "document").write.partitionBy("route").text(f"{folder}/json")
+    return written
+
+
 def write_all_year_reviews(spark: SparkSession, plays: DataFrame, folder: str | None = None) -> DataFrame:
     """Every eligible year's review, written as a table partitioned by year."""
     folder = folder or run_folder(spark, "year-reviews")
