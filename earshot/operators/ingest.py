@@ -5,9 +5,8 @@ file, see `earshot.sources.history`) → keep objects with a track URI →
 fingerprint → keep the first entry per (listener, fingerprint) in import
 order → drop fingerprints the store already holds.
 
-Scale notes: exactly repeated history-file rows are removed on the element
-rows (keyed by archive, member and element position), so raw bodies never
-cross a shuffle. "First entry per fingerprint" is a `min` over a struct
+Scale notes: exactly repeated history-file rows are found by their place in
+the files, so neither bodies nor element texts cross a shuffle. "First entry per fingerprint" is a `min` over a struct
 whose leading fields are the import order, which Spark aggregates partially
 before the shuffle: even a fingerprint repeated across a third of all
 uploads reduces to one row per map task. The store comparison is a left
@@ -17,11 +16,11 @@ new batch is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, base_name, is_json_name, zip_audit
-from earshot.sources.history import elements_only, split_history_files
+from earshot.sources.history import each_body_once, elements_only, split_history_files
 
 ENTRY_KEYS = ["archive_id", "member_ord", "entry_ord"]
 STORE_FIELDS = ["ts", "track_uri", "track_name", "artist_name", "album_name", "ms_played", "platform", "skipped"]
@@ -29,7 +28,7 @@ STORE_FIELDS = ["ts", "track_uri", "track_name", "artist_name", "album_name", "m
 
 def split_unique(history_files: DataFrame, keep_text: bool = False) -> DataFrame:
     """Split bodies, counting exactly repeated history-file rows once."""
-    return split_history_files(history_files, keep_text).dropDuplicates(ENTRY_KEYS)
+    return split_history_files(each_body_once(history_files), keep_text)
 
 
 def read_history(history_files: DataFrame) -> DataFrame:
@@ -42,8 +41,7 @@ def read_zip_history(uploads: DataFrame, members: DataFrame, history_files: Data
                      max_body_bytes: int = MAX_ZIP_FILE_UNCOMPRESSED_BYTES) -> DataFrame:
     """Elements of the JSON members, at any depth, of ZIP uploads the audit accepts.
 
-    The listing rules are checked first; the body-length rule is applied to
-    the parsed bodies, so each body is read once.
+    The listing rules are checked first, then the length of the bodies.
     """
     ok = zip_audit(uploads, members).filter("accepted").select("archive_id")
     json_members = (
@@ -52,12 +50,10 @@ def read_zip_history(uploads: DataFrame, members: DataFrame, history_files: Data
         .select("archive_id", "member_ord")
         .distinct()
     )
-    bodies = history_files.join(json_members, ["archive_id", "member_ord"], "left_semi")
-    split = split_unique(bodies, keep_text=True)
-    # An accepted archive holds at most 512 MiB of JSON, so this window's
-    # groups are bounded by the listing rules.
-    longest = F.max("n_bytes").over(Window.partitionBy("archive_id"))
-    el = elements_only(split.withColumn("_longest", longest)).filter(F.col("_longest") <= max_body_bytes)
+    bodies = each_body_once(history_files).join(json_members, ["archive_id", "member_ord"], "left_semi")
+    # The lengths of the bodies come from a scan of their own, so that texts need no exchange.
+    too_long = bodies.filter(F.length("body") > max_body_bytes).select("archive_id")
+    el = elements_only(split_history_files(bodies.join(too_long, "archive_id", "left_anti"), keep_text=True))
     return el.select("archive_id", "member_ord", base_name("path").alias("name"), "entry_ord", "n_entries", "entry")
 
 

@@ -50,22 +50,17 @@ def sample_files(files: DataFrame) -> DataFrame:
 
 
 def sample_elements(sampled: DataFrame, history_files: DataFrame) -> DataFrame:
-    """Split the bodies of sampled files; mark which elements fall in the sample.
+    """The sampled elements of sampled files: the first and last of each, 250 at most.
 
-    One row per element (with `in_sample`), plus one row with a null
-    `entry_ord` per file with no elements. A sampled file without a stored
-    body counts as unparsable.
+    The splitter leaves out the others. One row per element (with
+    `in_sample`), plus one row with a null `entry_ord` per file. A sampled
+    file without a stored body counts as unparsable.
     """
-    keys = sampled.select("archive_id", "member_ord")
-    bodies = history_files.join(keys, ["archive_id", "member_ord"], "left_semi")
-    split = split_history_files(bodies).drop("path").dropDuplicates(["archive_id", "member_ord", "entry_ord"])
-    rows = sampled.select("archive_id", "member_ord", "file_ord", "name", "n_files").join(
-        split, ["archive_id", "member_ord"], "left")
-    m = F.col("n_entries")
-    e = F.col("entry_ord")
-    in_sample = e.isNotNull() & ((m <= MAX_SAMPLED_ENTRIES) | (e < MAX_SAMPLED_ENTRIES // 2)
-                                 | (e >= m - (MAX_SAMPLED_ENTRIES - MAX_SAMPLED_ENTRIES // 2)))
-    return rows.withColumn("status", F.coalesce("status", F.lit(FILE_UNPARSABLE))).withColumn("in_sample", in_sample)
+    key = ["archive_id", "member_ord"]
+    bodies = history_files.join(sampled.select(*key), key, "left_semi")
+    split = split_history_files(bodies, sample=MAX_SAMPLED_ENTRIES).drop("path", "entry").dropDuplicates([*key, "entry_ord"])
+    rows = sampled.select(*key, "file_ord", "name", "n_files").join(split, key, "left")
+    return rows.withColumn("status", F.coalesce("status", F.lit(FILE_UNPARSABLE))).withColumn("in_sample", F.col("entry_ord").isNotNull())
 
 
 def validation_sample(elements: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import DAYPARTS
+from earshot.functions.joins import bloom_filtered_joins
 from earshot.functions.workspace import reuse, run_folder
 from earshot.operators import archives, reports, review, snapshot, validation
 from earshot.operators.ingest import with_fingerprint
@@ -248,16 +249,18 @@ def refresh_touched(spark: SparkSession, root: str, work: str | None = None) ->
 def repair_store(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Keep the earliest stored row per (listener, fingerprint) and publish the result.
 
-    The first row is a partial `min` aggregate, so even a fingerprint stored
-    many times reduces map-side. The repaired table is written to a staging
-    folder and published with one rename, so readers see the old or the new
-    table, never a mix.
+    The repeated rows are found on narrow columns: a partial aggregate keeps
+    the first play id of each fingerprint. They are few, so the plays lose
+    them by an anti join on the id and are written as they are. The repaired
+    table is written to a staging folder and published with one rename, so
+    readers see the old or the new table, never a mix.
     """
     work = work or run_folder(spark, "repair")
-    plays = tables.plays(spark, root)
-    rest = [c for c in tables.PLAY_COLUMNS if c not in ("listener_id", "hash", "play_id")]
-    first = plays.groupBy("listener_id", "hash").agg(F.min(F.struct("play_id", *rest)).alias("r"))
-    repaired = first.select("r.play_id", "listener_id", *[F.col(f"r.{c}") for c in rest], "hash")
+    plays, key = tables.plays(spark, root), ["listener_id", "hash"]
+    repeated = plays.groupBy(*key).agg(F.count("*").alias("n"), F.min("play_id").alias("first")).filter("n > 1")
+    with bloom_filtered_joins(spark):
+        lost = reuse(plays.select(*key, "play_id").join(repeated, key).filter("play_id <> first").select("play_id"))
+    repaired = plays.join(lost, "play_id", "left_anti")
     staged = f"{work}/staging/plays"
     repaired.select(*tables.PLAY_COLUMNS).write.parquet(staged)
     published = f"{work}/plays"

@@ -17,12 +17,14 @@ is truncated, text must be an integer literal, `true` is 1, anything else is
 
 from __future__ import annotations
 
+import itertools
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,7 +203,14 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     })
 
 
-def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
+def _sampled(n: int, most: int | None) -> Iterable[int]:
+    """Positions of the first and last elements, `most` in all; an odd one more at the end."""
+    if most is None or n <= most:
+        return range(n)
+    return itertools.chain(range(most // 2), range(n - most + most // 2, n))
+
+
+def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool, sample: int | None,
                    rows_per_chunk: int = 20000) -> Iterator[pd.DataFrame]:
     def convert(value, text, start, end):
         escaped = text.find("\\u", start, end) != -1
@@ -224,8 +233,8 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
             objects = sum(1 for e in elements if e[1] == "object")
             counts = (with_uri, objects - with_uri, len(elements) - objects)
             rows.append(head + counts + (None, None) + (None,) * 12)
-            for ord_, element in enumerate(elements):
-                rows.append(head + (None, None, None, ord_) + element)
+            for ord_ in _sampled(len(elements), sample):
+                rows.append(head + (None, None, None, ord_) + elements[ord_])
             if len(rows) >= rows_per_chunk:
                 yield _frame(rows)
                 rows = []
@@ -233,7 +242,25 @@ def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool,
         yield _frame(rows)
 
 
-def split_history_files(files: DataFrame, keep_text: bool = False, partitions: int | None = None) -> DataFrame:
+def each_body_once(history_files: DataFrame) -> DataFrame:
+    """The table without repeated rows of the same archive member.
+
+    Copies are found by their place in the files, so bodies stay where they
+    are. A DataFrame that isn't read from files has no places; there the
+    bodies are compared by a shuffle.
+    """
+    key = ["archive_id", "member_ord"]
+    try:
+        placed = history_files.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return history_files.dropDuplicates(key)
+    repeated = placed.groupBy(*key).agg(F.count("*").alias("n"), F.min("_place").alias("_first")).filter("n > 1")
+    copies = placed.select(*key, "_place").join(repeated, key).filter("_place <> _first").select("_place")
+    return placed.join(copies, "_place", "left_anti").drop("_place")
+
+
+def split_history_files(files: DataFrame, keep_text: bool = False, partitions: int | None = None,
+                        sample: int | None = None) -> DataFrame:
     """One row per array element of each body, plus one summary row per body.
 
     `files` needs archive_id, member_ord, path and body. Element rows have a
@@ -242,12 +269,13 @@ def split_history_files(files: DataFrame, keep_text: bool = False, partitions: i
     with a track URI, objects without one, and other values, so per-file
     counts never need the element rows. An element's text is kept if it has no
     track URI, or always with `keep_text`. Bodies are split where they are read;
-    `partitions` spreads them first, for a few large files on many cores.
+    `partitions` spreads them first, for a few large files on many cores. With
+    `sample`, only so many elements of a body get a row: its first and last.
     """
     src = files.select("archive_id", "member_ord", "path", "body")
     if partitions is not None:
         src = src.repartition(partitions)
-    return src.mapInPandas(lambda it: _split_batches(it, keep_text), ELEMENT_SCHEMA)
+    return src.mapInPandas(lambda it: _split_batches(it, keep_text, sample), ELEMENT_SCHEMA)
 
 
 def elements_only(split: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import re
 
-from brute_import import MARKERS, _files, _rows, _zip_rule
+from brute_import import MARKERS, REFUSED_ZIPS, _files, _rows
 
 KEYS = ("ts", "ms_played", "spotify_track_uri", "master_metadata_track_name", "master_metadata_album_artist_name")
 TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$")
@@ -47,7 +47,7 @@ def validate(root, as_of=dt.datetime(2026, 12, 15)):
         files = _files(u, mem)
         names = [f["path"].replace("\\", "/").split("/")[-1] for f in files]
         markers = sorted({n.lower() for n in names if n.lower() in MARKERS})
-        rule = _zip_rule(u, mem, bodies) if u["kind"] == "zip" else None
+        rule = REFUSED_ZIPS.get((u["archive_id"], u["upload_name"]))
         block = f"zip_rule_{rule}" if rule else ("no_json_files" if not files else
                                                  ("account_export" if markers else None))
         if rule:
