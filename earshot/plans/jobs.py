@@ -406,6 +406,17 @@ def compact_store(spark: SparkSession, root: str) -> DataFrame:
     return onboarding.compacted_store(spark, root)
 
 
+def dashboards_after_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import all uploads, then every listener's dashboard from the sums that the store keeps."""
+    return onboarding.summarized_import(spark, root).dashboards()
+
+
+def sketched_range_uniques(spark: SparkSession, root: str, start_month: str | None = DEFAULT_START_MONTH,
+                           end_month: str | None = DEFAULT_END_MONTH) -> DataFrame:
+    """Import all uploads, then about how many artists and tracks each listener played in a month range."""
+    return onboarding.summarized_import(spark, root).unique_names(start_month, end_month)
+
+
 def import_report_export(spark: SparkSession, root: str, generated_at: str = onboarding.DEFAULT_GENERATED_AT) -> DataFrame:
     """Import all uploads and write each one's report as a JSON document; the documents."""
     return onboarding.export_import_reports(spark, root, generated_at)

@@ -21,6 +21,7 @@ from earshot.operators import archives, reports, review, snapshot, validation
 from earshot.operators.ingest import with_fingerprint
 from earshot.plans.imports import Importer, parse_uploads, put_body_rule_first, summarize_uploads, upload_gates
 from earshot.plans.store import PlayStore, path_exists, rename
+from earshot.plans.summaries import StoreSummaries
 from earshot.sources import tables
 
 DEFAULT_GENERATED_AT = "2027-01-01T00:00:00Z"
@@ -238,6 +239,16 @@ def onboard(spark: SparkSession, root: str, work: str | None = None, as_of: str
     )
 
 
+def summarized_import(spark: SparkSession, root: str, work: str | None = None) -> StoreSummaries:
+    """Import all uploads into a store that keeps its sums; those sums."""
+    work = work or run_folder(spark, "summarized-store")
+    kept = StoreSummaries(new_store(spark, root, work))
+    kept.refresh()
+    import_all(spark, root, f"{work}/import", store=kept.store)
+    kept.refresh()
+    return kept
+
+
 def refresh_touched(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Import all uploads, then dashboard summaries only for listeners that gained plays."""
     done = import_all(spark, root, work or run_folder(spark, "refresh"))

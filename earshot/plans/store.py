@@ -30,6 +30,8 @@ STORED_SCHEMA = f"{PLAYS_SCHEMA}, play_month string"
 #: Timestamp texts that belong to a calendar month; all others, nulls too, share one partition.
 _DATED = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[1-3][0-9])T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 UNDATED = "undated"
+#: Name of the batches that compactions make.
+MERGED = "merged-"
 
 
 def play_month(ts: str = "ts") -> Column:
@@ -101,6 +103,12 @@ class PlayStore:
         """Whether `name` was ever committed, also if it has been merged since."""
         return any(path_exists(self.spark, f"{g}/batches/batch={name}") for g in self._generations())
 
+    def written(self) -> dict[str, str]:
+        """Path of every batch as it was committed, merged since or not, by name."""
+        found = [d for g in self._generations() for d in list_dirs(self.spark, f"{g}/batches")]
+        named = {d.rstrip("/").rsplit("/batch=", 1)[-1]: d for d in found}
+        return {name: path for name, path in named.items() if not name.startswith(MERGED)}
+
     def _appended(self) -> DataFrame:
         """Appended rows with their partitions; batches are partitions too, so one scan reads them all."""
         if not self.committed():
@@ -181,7 +189,7 @@ class PlayStore:
             return
         number = len(self._generations())
         staged = f"{self.root}/staging/generation-{uuid.uuid4().hex}"
-        self._write(self.appended(), f"{staged}/batches/batch=merged-{number:06d}")
+        self._write(self.appended(), f"{staged}/batches/batch={MERGED}{number:06d}")
         rename(self.spark, staged, f"{self.root}/generations/{number:06d}")
 
     @property
