@@ -7,8 +7,8 @@ similar size: documents that share such terms meet in one shard wherever they
 were stored, and a term held by very many documents spreads over several
 shards by its documents' next terms.
 
-A shard builds a BM25 index over its token ids and fills one window after
-another: a seed document, then its best unused neighbours. The document that
+A shard builds an inverted BM25 index over its token ids and fills one window
+after another: a seed document, then its best unused neighbours. The document that
 overflows a window is cut and opens the next one, so only the very last
 window of a shard is short, and that one is cut at powers of two, which need
 no padding.
@@ -16,7 +16,6 @@ no padding.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,48 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.workspace import reuse
-from earshot.llm.words import in_batches, key_and_text, share, text_bytes
+from earshot.llm.word_tokens import WordTokenizer
+from earshot.llm.words import in_batches, key_and_text, mix, share, text_bytes
 
-#: Words whose ids a worker remembers; common words come first and stay.
-REMEMBERED = 400_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, neighbour_score double")
 
 
-class WordTokenizer:
-    """Ids by a tokenizer that never joins text across white space.
-
-    Texts are cut at ASCII white space and each distinct word is encoded
-    once per worker, which gives the same ids as encoding whole texts.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def encode(self, texts: list[bytes], end: int, step: int = 1 << 20) -> list[np.ndarray]:
-        """Token ids of each text, closed by `end`; about `step` bytes are held as words at a time."""
-        found, first, size = [], 0, 0
-        for k, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= step or k == len(texts):
-                found += self._encode(texts[first:k], np.array([end], np.uint32).tobytes())
-                first, size = k, 0
-        return found
-
-    def _encode(self, texts: list[bytes], last: bytes) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        fresh = list(set().union(*split) - self.known.keys())
-        ids = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(fresh, ids))
-        found = [np.frombuffer(b"".join([*map(self.known.__getitem__, words), last]), np.uint32) for words in split]
-        if len(self.known) > REMEMBERED:
-            for w in fresh:
-                del self.known[w]
-        return found
-
-
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
@@ -100,12 +63,12 @@ class Corpus:
         return cls(len(docs), sum(map(len, docs)) / len(docs), np.bincount(_distinct(docs)[1]))
 
     @classmethod
-    def count(cls, encoded: DataFrame) -> Corpus:
+    def count(cls, encoded: DataFrame, kind: np.dtype) -> Corpus:
         """Over all rows of (ids); the table of counts is as long as the tokenizer's vocabulary."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             using = np.zeros(0, np.int64)
             for table in in_batches(batches, "ids", 4 << 20):
-                more = np.bincount(_distinct(_ids(table))[1], minlength=len(using))
+                more = np.bincount(_distinct(_ids(table, kind))[1], minlength=len(using))
                 more[:len(using)] += using
                 using = more
             token = np.flatnonzero(using)
@@ -115,7 +78,7 @@ class Corpus:
         rows = encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
         using = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 0, np.int64)
         using[rows["token"].to_numpy(np.int64)] = rows["n"]
-        return cls(documents, (size or 0) / 4 / max(1, documents), using)
+        return cls(documents, (size or 0) / kind.itemsize / max(1, documents), using)
 
     def rarity(self) -> np.ndarray:
         return np.log1p((self.documents - self.using + 0.5) / (self.using + 0.5))
@@ -128,17 +91,17 @@ class Corpus:
         return ranks
 
 
-def _ids(table: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint32) for x in table["ids"].to_pylist()]
+def _ids(table: pa.Table, kind: np.dtype) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in table["ids"].to_pylist()]
 
 
-def _rarest(docs: list[np.ndarray], ranks: np.ndarray, most: int = 3) -> list[bytes]:
-    """Sort key of each document: the ranks of its rarest terms."""
+def _rarest(docs: list[np.ndarray], ranks: np.ndarray, most: int = 3) -> np.ndarray:
+    """Sort key of each document: the ranks of its rarest terms, as digits of one number."""
     owner, rank, _ = _distinct([ranks[ids] for ids in docs])
     first = np.searchsorted(owner, np.arange(len(docs) + 1))
     at = first[:-1, None] + np.arange(most)
-    key = np.where(at < first[1:, None], rank[np.minimum(at, len(rank) - 1)], 0xFFFFFFFF).astype(">u4")
-    return [k.tobytes() for k in key]
+    key = np.where(at < first[1:, None], rank[np.minimum(at, len(rank) - 1)], len(ranks))
+    return key @ (len(ranks) + 1) ** np.arange(most)[::-1]
 
 
 class LexicalIndex:
@@ -147,25 +110,28 @@ class LexicalIndex:
     def __init__(self, docs: list[np.ndarray], corpus: Corpus | None = None, k1: float = 1.2, b: float = 0.75):
         corpus = corpus or Corpus.of(docs)
         sizes = np.fromiter(map(len, docs), np.int64, len(docs))
-        doc, self.token, times = _distinct(docs)
-        length = 1 - b + b * sizes / corpus.mean
-        self.weight = corpus.rarity()[self.token] * times * (k1 + 1) / (times + k1 * length[doc])
-        self.vocabulary, self.sizes, self.docs = len(corpus.using), np.bincount(doc, minlength=len(docs)), np.arange(len(docs))
+        doc, token, times = _distinct(docs)
+        weight = corpus.rarity()[token] * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes / corpus.mean)[doc])
+        order = np.argsort(token, kind="stable")
+        self.lists = np.searchsorted(token[order], np.arange(len(corpus.using) + 1))
+        self.doc, self.weight, self.indexed = doc[order].astype(np.int32), weight[order], len(docs)
+
+    def _drop_used(self, free: np.ndarray) -> None:
+        held = free[self.doc]
+        self.lists = np.concatenate(([0], np.cumsum(held)))[self.lists]
+        self.doc, self.weight, self.indexed = self.doc[held], self.weight[held], np.count_nonzero(free)
 
     def neighbours(self, ids: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Free documents that share a term with the seed, best first, with their scores; every shared term counts."""
-        if 4 * np.count_nonzero(free) < 3 * len(self.docs):
-            left = free[self.docs]
-            held = np.repeat(left, self.sizes)
-            self.token, self.weight, self.sizes, self.docs = self.token[held], self.weight[held], self.sizes[left], self.docs[left]
-        if not len(self.docs):
-            return self.docs, self.weight
-        sought = np.zeros(self.vocabulary)
-        sought[ids] = 1
-        score = np.add.reduceat(self.weight * sought[self.token], np.cumsum(self.sizes) - self.sizes)
-        found = np.flatnonzero((score > 0) & free[self.docs])
+        if 4 * np.count_nonzero(free) < 3 * self.indexed:
+            self._drop_used(free)
+        terms = np.unique(ids)
+        first, size = self.lists[terms], self.lists[terms + 1] - self.lists[terms]
+        listed = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        score = np.bincount(self.doc[listed], self.weight[listed], len(free))
+        found = np.flatnonzero((score > 0) & free)
         found = found[np.argsort(-score[found], kind="stable")]
-        return self.docs[found], score[found]
+        return found, score[found]
 
 
 class _Windows:
@@ -186,7 +152,7 @@ class _Windows:
                 self.open, self.used = [], 0
 
     def _write(self, pieces) -> None:
-        self.rows += [(key, start, len(part), zlib.crc32(part.tobytes()), total, self.sequence, at, score) for key, start, part, total, at, score in pieces]
+        self.rows += [(key, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), total, self.sequence, at, score) for key, start, part, total, at, score in pieces]
         self.sequence += 1
 
     def close(self) -> None:
@@ -223,24 +189,46 @@ def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, b
     `block_bytes` of token ids are indexed at a time, and shards hold half of
     that. Other columns are ignored.
     """
+    kind = tokenizer(tokenizer_path).kind
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_batches(batches, "text", 4 << 20):
             ids = tokenizer(tokenizer_path).encode(text_bytes(table["text"]), end)
             yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "ids": pa.array([x.tobytes() for x in ids], pa.binary())})
 
-    encoded = reuse(key_and_text(docs).mapInArrow(encode, "doc_id long, ids binary"))
-    corpus = Corpus.count(encoded)
+    encoded = reuse(key_and_text(docs).mapInArrow(encode, "doc_id long, ids binary")).withColumn("row", F.monotonically_increasing_id())
+    corpus = Corpus.count(encoded, kind)
     shared = docs.sparkSession.sparkContext.broadcast(corpus)
+    shards = share(corpus.documents * corpus.mean * kind.itemsize, block_bytes // 2)
 
-    def sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared.value.ranks()
-        for table in in_batches(batches, "ids", 4 << 20):
-            yield pa.record_batch({k: table[k].combine_chunks() for k in ("doc_id", "ids", "row")} | {"rarest": pa.array(_rarest(_ids(table), ranks), pa.binary())})
+    def sort_keys(borders: np.ndarray):
+        """Each row's sort key, and its shard: the place of that key among the borders."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ranks = shared.value.ranks()
+            for table in in_batches(batches, "ids", 4 << 20):
+                key = _rarest(_ids(table, kind), ranks)
+                # a key that fills several shards is dealt over them by row number
+                low, high = np.searchsorted(borders, key, "left"), np.searchsorted(borders, key, "right")
+                shard = low + mix(table["row"].to_numpy().astype(np.uint64)) % (high - low + 1).astype(np.uint64)
+                yield pa.record_batch({k: table[k].combine_chunks() for k in ("doc_id", "ids", "row")} | {"rarest": key, "shard": shard.astype(np.int32)})
+        return run
+
+    def deal(rows: DataFrame, borders: np.ndarray) -> DataFrame:
+        return rows.mapInArrow(sort_keys(borders), "doc_id long, ids binary, row long, rarest long, shard int")
+
+    # Borders come from about 200 documents a shard, a million at most, as Spark does for its own ranges.
+    every = max(1, corpus.documents // min(200 * shards, 1_000_000))
+    few = deal(encoded.filter(F.pmod(F.xxhash64("row"), F.lit(every)) == 0), np.zeros(0, np.int64)) if shards > 1 else None
+    sample = few.select("rarest", F.length("ids").alias("size")).toPandas().sort_values("rarest") if few else None
+    borders = np.zeros(0, np.int64)
+    if few and len(sample):
+        filled = sample["size"].cumsum().to_numpy()
+        borders = sample["rarest"].to_numpy()[np.searchsorted(filled, filled[-1] * np.arange(1, shards) / shards)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(size, TaskContext.get().partitionId() << 40)
         for table in in_batches(batches, "ids", block_bytes):
-            keys, ids = table["doc_id"].to_pylist(), _ids(table)
+            keys, ids = table["doc_id"].to_pylist(), _ids(table, kind)
             index, free, seed = LexicalIndex(ids, shared.value), np.ones(len(ids), bool), 0
             while seed < len(ids):
                 if not free[seed]:
@@ -260,7 +248,5 @@ def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, b
         windows.close()
         yield windows.take()
 
-    # the row number tells copies apart, so a large group of them can be cut too
-    rows = encoded.withColumn("row", F.monotonically_increasing_id()).mapInArrow(sort_keys, "doc_id long, ids binary, row long, rarest binary")
-    shards = share(corpus.documents * corpus.mean * 4, block_bytes // 2)
-    return rows.repartitionByRange(shards, "rarest", "row").sortWithinPartitions("rarest", "row").select("doc_id", "ids").mapInArrow(run, PIECES)
+    dealt = deal(encoded, borders).repartitionById(shards, "shard").sortWithinPartitions("rarest", "row")
+    return dealt.select("doc_id", "ids").mapInArrow(run, PIECES)

@@ -9,7 +9,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from earshot.llm.packing import LexicalIndex, WordTokenizer, pack
+from earshot.llm.packing import LexicalIndex, pack
+from earshot.llm.word_tokens import WordTokenizer
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="needs TOKENIZER_DIR")
@@ -39,6 +40,36 @@ def test_words_encode_like_whole_texts():
     assert [g.tolist() for g in got] == [whole(t) for t in texts]
 
 
+def test_letters_marks_and_other_signs():
+    # made-up text of letters that have upper case, marks, joined accents, digits and other alphabets
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcXYZéßÉÀÿñ×÷'1,.!? \ńİŒœΣσ—\u0301\u0331", k=rng.randint(0, 200))) for _ in range(300)]
+    texts += ["é" * 12 + " " + "é" * 13, "ü. Ü! a.b a.. .. , H\u0331", " ".join(["Mississippi", "banana", "aaaaaaaa"] * 50)]
+    got = WordTokenizer(PATH).encode([t.encode() for t in texts], 2, step=3000)
+    assert [g.tolist() for g in got] == [whole(t) for t in texts]
+
+
+def test_scores_are_bm25():
+    rng = np.random.default_rng(2)
+    docs = [rng.integers(0, 40, rng.integers(1, 60)) for _ in range(50)]
+    using = [sum(t in d for d in docs) for t in range(40)]
+    mean = sum(map(len, docs)) / len(docs)
+
+    def bm25(seed, doc):
+        found = 0
+        for t in set(seed.tolist()) & set(doc.tolist()):
+            times = (doc == t).sum()
+            found += np.log(1 + (50 - using[t] + 0.5) / (using[t] + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(doc) / mean))
+        return found
+
+    index, free = LexicalIndex(docs), np.ones(50, bool)
+    for seed in range(0, 50, 3):
+        free[seed:seed + 3] = False  # the index drops what was used as it goes
+        found, score = index.neighbours(docs[seed], free)
+        want = {k: s for k in np.flatnonzero(free).tolist() if (s := bm25(docs[seed], docs[k])) > 0}
+        assert dict(zip(found.tolist(), score.tolist())) == pytest.approx(want) and (np.diff(score) <= 0).all()
+
+
 def test_every_token_once(spark):
     texts = made_up(2)
     docs = spark.createDataFrame([(k, t, 7) for k, t in enumerate(texts)], "doc_id long, text string, length int").repartition(3)
