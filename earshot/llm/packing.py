@@ -112,8 +112,16 @@ class LexicalIndex:
         sizes = np.fromiter(map(len, docs), np.int64, len(docs))
         doc, token, times = _distinct(docs)
         weight = corpus.rarity()[token] * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes / corpus.mean)[doc])
+        # Terms that an eighth of the documents hold have a weight for every document, the others a list of those that hold them.
+        held = np.bincount(token, minlength=len(corpus.using))
+        common = np.flatnonzero(held > max(16, len(docs) // 8))
+        self.row = np.full(len(held), -1)
+        self.row[common] = np.arange(len(common))
+        dense, self.dense = self.row[token] >= 0, np.zeros((len(common), len(docs)))
+        self.dense[self.row[token[dense]], doc[dense]] = weight[dense]
+        doc, token, weight = doc[~dense], token[~dense], weight[~dense]
         order = np.argsort(token, kind="stable")
-        self.lists = np.searchsorted(token[order], np.arange(len(corpus.using) + 1))
+        self.lists = np.searchsorted(token[order], np.arange(len(held) + 1))
         self.doc, self.weight, self.indexed = doc[order].astype(np.int32), weight[order], len(docs)
 
     def _drop_used(self, free: np.ndarray) -> None:
@@ -128,7 +136,8 @@ class LexicalIndex:
         terms = np.unique(ids)
         first, size = self.lists[terms], self.lists[terms + 1] - self.lists[terms]
         listed = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        score = np.bincount(self.doc[listed], self.weight[listed], len(free))
+        rows = self.row[terms]
+        score = np.bincount(self.doc[listed], self.weight[listed], len(free)) + self.dense[rows[rows >= 0]].sum(0)
         found = np.flatnonzero((score > 0) & free)
         found = found[np.argsort(-score[found], kind="stable")]
         return found, score[found]
@@ -178,7 +187,7 @@ class _Windows:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in PIECES.split(", ")])
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, block_bytes: int = 8 << 20) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, block_bytes: int = 4 << 20) -> DataFrame:
     """One row per piece: where its tokens lie in the document and in a window.
 
     Every document gives its token ids and `end`; null and empty texts give

@@ -3,7 +3,7 @@
 The tokenizer cuts text at white space and between letters and punctuation,
 then joins the bytes of each part by its ranked merges. Most words are plain
 Latin letters with at most one mark after them. Those are taken together in
-numpy: each distinct word of a batch is merged once, all words in step. Every
+numpy: each distinct word is merged once, all new words in step. Every
 other word goes to the tokenizers library, one call for all of a batch.
 """
 
@@ -18,12 +18,39 @@ from earshot.llm.words import mix
 
 WIDTH = 24
 MARKS = b".,;:!?"
-#: Words of the library that a worker remembers.
-REMEMBERED = 100_000
+#: Words that a worker remembers: spelled by the library, and merged here.
+REMEMBERED, MERGED = 100_000, 400_000
 _NONE = np.iinfo(np.int32).max
 _SEEDS = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
+class _PairTable:
+    """The rank of a pair of ids, in hashed tables: each holds the pairs whose place was taken in the one before."""
+
+    def __init__(self, pairs: np.ndarray, bits: int = 20):
+        self.shift, self.tables, rank = np.uint64(64 - bits), [], np.arange(len(pairs), dtype=np.int32)
+        for seed in _SEEDS:
+            place = (pairs * seed) >> self.shift
+            _, first = np.unique(place, return_index=True)
+            keys, ranks = np.full(1 << bits, 0xFFFFFFFF, np.uint32), np.full(1 << bits, _NONE, np.int32)
+            keys[place[first]], ranks[place[first]] = pairs[first], rank[first]
+            self.tables.append((seed, keys, ranks))
+            rest = np.setdiff1d(np.arange(len(pairs)), first)
+            pairs, rank = pairs[rest], rank[rest]
+            if not len(pairs):
+                return
+        raise ValueError("too many merges for the tables")
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left.astype(np.uint64) << np.uint64(16) | right.astype(np.uint64)
+        found = np.full(pair.shape, _NONE, np.int32)
+        for seed, keys, ranks in self.tables:
+            place = (pair * seed) >> self.shift
+            hit = np.nonzero(keys[place] == pair)
+            found[hit] = ranks[place[hit]]
+        return found
+
+
 class WordTokenizer:
     """Ids by a lower-casing byte-level BPE tokenizer with word ends, which never joins text across white space."""
 
@@ -38,9 +65,7 @@ class WordTokenizer:
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.fast = self.kind == np.uint16
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        pairs = np.array([vocabulary[a] << 16 | vocabulary[b] for a, b in merges], np.uint64)
-        order = np.argsort(pairs)
-        self.pairs, self.ranks = pairs[order], order.astype(np.int32)
+        self.pairs = _PairTable(np.array([vocabulary[a] << 16 | vocabulary[b] for a, b in merges], np.uint64))
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int32)
         # each letter's bytes as the tokenizer writes them, inside a word and at its end
         self.inner, self.last = np.full(256, 0xFFFF, np.int32), np.full(256, 0xFFFF, np.int32)
@@ -49,11 +74,12 @@ class WordTokenizer:
                 shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
                 for byte, sign in zip(letter.encode(), shown, strict=True):
                     self.inner[byte], self.last[byte] = vocabulary[sign], vocabulary[sign + end]
+        self.keys, self.tokens, self.lengths = np.zeros(0, np.uint64), np.zeros((0, WIDTH), np.uint16), np.zeros(0, np.int64)
         self.mark = np.zeros(256, np.int32)
         for byte in MARKS:
             self.mark[byte] = vocabulary[chr(byte) + end]
 
-    def encode(self, texts: list[bytes], end: int, step: int = 1 << 20) -> list[np.ndarray]:
+    def encode(self, texts: list[bytes], end: int, step: int = 4 << 20) -> list[np.ndarray]:
         """Token ids of each text, closed by `end`; about `step` bytes are worked on at a time."""
         found, first, size = [], 0, 0
         for k, text in enumerate(texts, 1):
@@ -116,20 +142,23 @@ class WordTokenizer:
         windows = np.where(np.arange(WIDTH) < size[:, None], windows, 0).astype(np.uint8)
         parts = windows.view(np.uint64)
         key = mix(parts[:, 0] * _SEEDS[0]) ^ mix(parts[:, 1] * _SEEDS[1] + _SEEDS[2]) ^ mix(parts[:, 2] * _SEEDS[2] + _SEEDS[1])
-        _, first, which = np.unique(key, return_index=True, return_inverse=True)
-        words, size = windows[first], size[first]
-        tokens, lengths = np.zeros((len(first), WIDTH), np.int32), np.zeros(len(first), np.int64)
+        key, first, which = np.unique(key, return_index=True, return_inverse=True)
+        tokens, lengths = np.zeros((len(first), WIDTH), np.uint16), np.zeros(len(first), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, key), max(0, len(self.keys) - 1))
+        old = self.keys[at] == key if len(self.keys) else np.zeros(len(key), bool)
+        tokens[old], lengths[old] = self.tokens[at[old]], self.lengths[at[old]]
+        new = np.flatnonzero(~old)
+        words, size = windows[first[new]], size[first[new]]
         for low, high in ((0, 4), (4, 7), (7, 10), (10, 15), (15, WIDTH)):
             some = np.flatnonzero((size > low) & (size <= high))
             if len(some):
-                tokens[some, :high], lengths[some] = self._merge(words[some, :high], size[some])
+                tokens[new[some], :high], lengths[new[some]] = self._merge(words[some, :high], size[some])
+        if len(self.keys) < MERGED:
+            at = np.searchsorted(self.keys, key[new])
+            self.keys, self.lengths = np.insert(self.keys, at, key[new]), np.insert(self.lengths, at, lengths[new])
+            self.tokens = np.insert(self.tokens, at, tokens[new], 0)
         return tokens, lengths, which
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left.astype(np.uint64) << np.uint64(16) | right.astype(np.uint64)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.ranks[at], _NONE)
-
     def _merge(self, words: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join the best-ranked pair of every word, the first of equals, until none has any."""
         rows, width = np.arange(len(words)), words.shape[1]
@@ -139,7 +168,7 @@ class WordTokenizer:
         done, left = np.full((len(words), width), 0xFFFF, np.int32), rows
         # a column more on the right, so that both can be shifted
         now = np.pad(now, ((0, 0), (0, 1)), constant_values=0xFFFF)
-        rank = np.pad(self._rank(now[:, :-1], now[:, 1:]), ((0, 0), (0, 1)), constant_values=_NONE)
+        rank = np.pad(self.pairs.ranks(now[:, :-1], now[:, 1:]), ((0, 0), (0, 1)), constant_values=_NONE)
         column = np.arange(width + 1)
         while len(left):
             best = rank.argmin(1)
@@ -155,9 +184,9 @@ class WordTokenizer:
             now = np.take_along_axis(now, shifted, 1)
             now[rows, best] = self.merged[value]
             rank = np.take_along_axis(rank, shifted, 1)
-            rank[rows, best] = self._rank(now[rows, best], now[rows, np.minimum(best + 1, width)])
+            rank[rows, best] = self.pairs.ranks(now[rows, best], now[rows, np.minimum(best + 1, width)])
             before = np.flatnonzero(best)
-            rank[before, best[before] - 1] = self._rank(now[before, best[before] - 1], now[before, best[before]])
+            rank[before, best[before] - 1] = self.pairs.ranks(now[before, best[before] - 1], now[before, best[before]])
         return done, (done != 0xFFFF).sum(1)
 
 
