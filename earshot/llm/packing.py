@@ -30,6 +30,8 @@ from earshot.functions.workspace import reuse
 from earshot.llm.word_tokens import WordTokenizer
 from earshot.llm.words import in_batches, key_and_text, mix, share, text_bytes
 
+#: Encoded documents, and one row a task with the number of documents that use each token.
+ENCODED = "doc_id long, ids binary, using array<struct<token: int, n: long>>"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, neighbour_score double")
 
 
@@ -63,21 +65,12 @@ class Corpus:
         return cls(len(docs), sum(map(len, docs)) / len(docs), np.bincount(_distinct(docs)[1]))
 
     @classmethod
-    def count(cls, encoded: DataFrame, kind: np.dtype) -> Corpus:
-        """Over all rows of (ids); the table of counts is as long as the tokenizer's vocabulary."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            using = np.zeros(0, np.int64)
-            for table in in_batches(batches, "ids", 4 << 20):
-                more = np.bincount(_distinct(_ids(table, kind))[1], minlength=len(using))
-                more[:len(using)] += using
-                using = more
-            token = np.flatnonzero(using)
-            yield pa.record_batch({"token": token, "n": using[token]})
-
-        documents, size = encoded.agg(F.count("*"), F.sum(F.length("ids"))).first()
-        rows = encoded.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
-        using = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 0, np.int64)
-        using[rows["token"].to_numpy(np.int64)] = rows["n"]
+    def read(cls, encoded: DataFrame, kind: np.dtype) -> Corpus:
+        """From encoded documents, whose tasks have each counted the documents that use a token."""
+        documents, size = encoded.agg(F.count("ids"), F.sum(F.length("ids"))).first()
+        counted = encoded.filter("using is not null").select(F.inline("using")).groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+        using = np.zeros(int(counted["token"].max()) + 1 if len(counted) else 0, np.int64)
+        using[counted["token"].to_numpy(np.int64)] = counted["n"]
         return cls(documents, (size or 0) / kind.itemsize / max(1, documents), using)
 
     def rarity(self) -> np.ndarray:
@@ -91,17 +84,26 @@ class Corpus:
         return ranks
 
 
+def _encoded(keys, ids: list, using: list | None) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.struct([("token", pa.int32()), ("n", pa.int64())]))]
+    columns = [keys, ids, using or [None] * len(ids)]
+    return pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "ids", "using"])
+
+
 def _ids(table: pa.Table, kind: np.dtype) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in table["ids"].to_pylist()]
 
 
 def _rarest(docs: list[np.ndarray], ranks: np.ndarray, most: int = 3) -> np.ndarray:
     """Sort key of each document: the ranks of its rarest terms, as digits of one number."""
-    owner, rank, _ = _distinct([ranks[ids] for ids in docs])
-    first = np.searchsorted(owner, np.arange(len(docs) + 1))
-    at = first[:-1, None] + np.arange(most)
-    key = np.where(at < first[1:, None], rank[np.minimum(at, len(rank) - 1)], len(ranks))
-    return key @ (len(ranks) + 1) ** np.arange(most)[::-1]
+    rank = ranks[np.concatenate(docs)].astype(np.int64)
+    sizes = np.fromiter(map(len, docs), np.int64, len(docs))
+    first, key = np.cumsum(sizes) - sizes, np.zeros(len(docs), np.int64)
+    for _ in range(most):
+        least = np.minimum.reduceat(rank, first)
+        key = key * (len(ranks) + 1) + least
+        rank[rank == np.repeat(least, sizes)] = len(ranks)
+    return key
 
 
 class LexicalIndex:
@@ -187,7 +189,7 @@ class _Windows:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=[x.split()[0] for x in PIECES.split(", ")])
 
 
-def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, block_bytes: int = 4 << 20) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, block_bytes: int = 2 << 20) -> DataFrame:
     """One row per piece: where its tokens lie in the document and in a window.
 
     Every document gives its token ids and `end`; null and empty texts give
@@ -195,20 +197,27 @@ def pack(docs: DataFrame, tokenizer_path: str, end: int = 2, size: int = 4096, b
     ids, and a window that isn't full has a power of two of them. Rows that
     share a doc_id are packed as documents of their own. neighbour_score is
     the BM25 score to the window's seed, null for seeds. At most about
-    `block_bytes` of token ids are indexed at a time, and shards hold half of
-    that. Other columns are ignored.
+    `block_bytes` of token ids are indexed at a time, and a shard has about
+    eight such blocks. Other columns are ignored.
     """
     kind = tokenizer(tokenizer_path).kind
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        using = np.zeros(0, np.int64)
         for table in in_batches(batches, "text", 4 << 20):
             ids = tokenizer(tokenizer_path).encode(text_bytes(table["text"]), end)
-            yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "ids": pa.array([x.tobytes() for x in ids], pa.binary())})
-
-    encoded = reuse(key_and_text(docs).mapInArrow(encode, "doc_id long, ids binary")).withColumn("row", F.monotonically_increasing_id())
-    corpus = Corpus.count(encoded, kind)
+            more = np.bincount(_distinct(ids)[1], minlength=len(using))
+            more[:len(using)] += using
+            using = more
+            yield _encoded(table["doc_id"].combine_chunks(), [x.tobytes() for x in ids], None)
+        token = np.flatnonzero(using)
+        yield _encoded([None], [None], [[{"token": t, "n": n} for t, n in zip(token.tolist(), using[token].tolist(), strict=True)]])
+
+    encoded = reuse(key_and_text(docs).mapInArrow(encode, ENCODED))
+    corpus = Corpus.read(encoded, kind)
+    encoded = encoded.filter("ids is not null").select("doc_id", "ids", F.monotonically_increasing_id().alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(corpus)
-    shards = share(corpus.documents * corpus.mean * kind.itemsize, block_bytes // 2)
+    shards = share(corpus.documents * corpus.mean * kind.itemsize, 8 * block_bytes)
 
     def sort_keys(borders: np.ndarray):
         """Each row's sort key, and its shard: the place of that key among the borders."""
