@@ -13,6 +13,7 @@ from __future__ import annotations
 import gzip
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 #: Payloads of at least this many bytes are stored once.
 LEAST_SHARED = 1000
 END = b"\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = ("record_id string, record_type string, url string, payload_digest string, refers_to string, full_bytes long, "
            "origin_id string, segment int, total long, block binary")
 
@@ -59,13 +61,14 @@ def _record(fields: list[tuple[str, object]], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block
 
 
-def _records(row: dict, segment_bytes: int) -> Iterator[bytes]:
+def _records(row: dict, segment_bytes: int, date: str) -> Iterator[bytes]:
     payload, digest = row["payload"], f"sha1:{row['digest']}"
     name = lambda key, part="": f"<urn:page:{'' if key is None else key}:{row['digest']}{part}>"
-    fields = [("WARC-Target-URI", row["url"]), ("WARC-Payload-Digest", digest)]
+    fields = [("WARC-Date", date), ("Content-Type", "application/http;msgtype=response"), ("WARC-Target-URI", row["url"]), ("WARC-Payload-Digest", digest)]
     if row["refers_to"] is not None:
         http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-        yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", name(row["page_id"])), ("WARC-Refers-To", name(row["refers_to"])), *fields], http)
+        yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", name(row["page_id"])), ("WARC-Refers-To", name(row["refers_to"])),
+                       ("WARC-Profile", SAME_PAYLOAD), *fields], http)
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + _chunked(payload, 16_384)
     parts = _cut(block, segment_bytes)
@@ -77,16 +80,19 @@ def _records(row: dict, segment_bytes: int) -> Iterator[bytes]:
     for k, part in enumerate(parts[1:], 2):
         total = len(block) if k == len(parts) else None
         yield _record([("WARC-Type", "continuation"), ("WARC-Record-ID", name(row["page_id"], f":{k}")), ("WARC-Segment-Origin-ID", name(row["page_id"])),
-                       ("WARC-Segment-Number", k), ("WARC-Segment-Total-Length", total)], part)
+                       ("WARC-Date", date), ("WARC-Segment-Number", k), ("WARC-Segment-Total-Length", total)], part)
 
 
-def write_archives(pages: DataFrame, path: str, segment_bytes: int = 65_536, pages_per_file: int = 2_000) -> None:
+def write_archives(pages: DataFrame, path: str, segment_bytes: int = 65_536, pages_per_file: int = 2_000,
+                   date: datetime | None = None) -> None:
     """Write a record per row of `pages` (page_id, url, html) to new archives in `path`.
 
     A null html is an empty payload. Of rows with equal payloads of at least
     LEAST_SHARED bytes, the largest page_id is stored and the others refer to
-    it; rows that also share that page_id are each stored.
+    it; rows that also share that page_id are each stored. `date` (UTC), by
+    default now, is when the pages were taken.
     """
+    taken = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     stored = (rows.filter(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
@@ -97,7 +103,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 65_536, pag
         for batch in batches:
             for k in range(0, batch.num_rows, 200):
                 rows = batch.slice(k, 200).to_pylist()
-                found = [r for row in rows for r in _records(row | {"payload": row["payload"].encode()}, segment_bytes)]
+                found = [r for row in rows for r in _records(row | {"payload": row["payload"].encode()}, segment_bytes, taken)]
                 yield pa.record_batch({"value": pa.array([r.decode() for r in found], pa.string())})
 
     (known.mapInArrow(run, "value string").write.option("lineSep", END.decode()).option("compression", "gzip")

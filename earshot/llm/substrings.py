@@ -327,27 +327,38 @@ def _resolve(length: int, parts: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in in_batches(batches, "text", 4 << 20):
-        texts, kept, removed, spans = table["text"].to_pylist(), [], [], []
-        for text, ranges in zip(texts, table["found"].to_pylist()):
-            parts, at, gone, runs = [], 0, 0, 0
-            found = np.frombuffer(ranges or b"", "<u4").reshape(-1, 2).astype(np.int64)
-            for a, b in found[np.argsort(found[:, 0])].tolist():
-                if a > at or not runs:
-                    parts.append(text[at:a])
-                    runs += 1
-                    at = a
-                gone += max(0, b - at)
-                at = max(at, b)
-            kept.append(b"".join([*parts, text[at:]]))
-            removed.append(gone)
-            spans.append(runs)
-        yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "rest": table["rest"].combine_chunks(), "n_bytes": pa.array(map(len, texts), pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-                               "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
-
-
-def remove_repeats(docs: DataFrame, length: int = 50, keep: list[str] | None = None) -> DataFrame:
+def _border(text: bytes, at: int, step: int) -> int:
+    """The next place at or beyond `at` where a character starts or the text ends."""
+    while at < len(text) and text[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def _cut(whole: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_batches(batches, "text", 4 << 20):
+            texts, kept, removed, spans = table["text"].to_pylist(), [], [], []
+            for text, ranges in zip(texts, table["found"].to_pylist()):
+                parts, at, gone, runs = [], 0, 0, 0
+                found = np.frombuffer(ranges or b"", "<u4").reshape(-1, 2).astype(np.int64)
+                for a, b in found[np.argsort(found[:, 0])].tolist():
+                    if whole:
+                        a, b = _border(text, a, -1), _border(text, b, 1)
+                    if a > at or not runs:
+                        parts.append(text[at:a])
+                        runs += 1
+                        at = a
+                    gone += max(0, b - at)
+                    at = max(at, b)
+                kept.append(b"".join([*parts, text[at:]]))
+                removed.append(gone)
+                spans.append(runs)
+            yield pa.record_batch({"doc_id": table["doc_id"].combine_chunks(), "rest": table["rest"].combine_chunks(), "n_bytes": pa.array(map(len, texts), pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+                                   "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+    return run
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, keep: list[str] | None = None, whole_characters: bool = False) -> DataFrame:
     """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept (binary).
 
     With `keep`, its columns come along in a struct named `rest`.
@@ -357,7 +368,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep: list[str] | None = N
     never span documents. n_spans counts maximal removed runs. Null and
     shorter texts lose nothing, and a null text counts as empty. Rows that
     share a doc_id don't remove each other's bytes; a null doc_id comes after
-    all others. `kept` may split a multi-byte character. `length` is at least
+    all others. `kept` may split a multi-byte character, unless
+    `whole_characters` has those at the ends of a run removed whole. `length` is at least
     twice the anchors' 20 bytes. Other columns are ignored.
     """
     if not 2 * GRAM <= length < 255 + GRAM:
@@ -374,5 +386,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, keep: list[str] | None = N
               .mapInArrow(_deal_passages(length, share(total, SHARD_BYTES)), _PASSAGES)
               .groupBy("bucket").applyInArrow(_resolve(length, parts), _BY_ROW).groupBy("part").applyInArrow(_gather_rows(8), "row long, found binary"))
     joined = rows.join(ranges, "row", "left").select("doc_id", "rest", "text", "found")
-    cut = joined.mapInArrow(_cut, T.StructType([*joined.schema.fields[:2], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").fields]))
+    cut = joined.mapInArrow(_cut(whole_characters), T.StructType([*joined.schema.fields[:2], *T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary").fields]))
     return cut if keep else cut.drop("rest")

@@ -77,7 +77,7 @@ class TokenTotals:
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Apply a batch once; False if it had been applied before."""
-        folder = f"{self.path}/batch-{quote(batch, safe='').replace('%', '_')}"
+        folder = f"{self.path}/batch-{quote(batch, safe='').replace('_', '%5F').replace('%', '_')}"
         if self._applied(folder):
             return False
         summed = changes.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))

@@ -1,8 +1,11 @@
 """Pages survive a trip through archives, byte for byte."""
 
+import gzip
 import hashlib
 import random
+import re
 from collections import defaultdict
+from datetime import datetime
 
 from earshot.llm.archives import page_of, read_archives, unchunk, write_archives
 
@@ -34,6 +37,19 @@ def test_round_trip(spark, tmp_path):
         assert r.payload is None or hashlib.sha1(r.payload).hexdigest() == r.payload_digest[5:]
 
 
+def test_records_have_the_fields_that_readers_require(spark, tmp_path):
+    pages = [(1, "http://x/1", "a" * 3000), (2, "http://x/2", "a" * 3000), (3, "http://x/3", "b" * 9000)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/c", segment_bytes=4000, date=datetime(2024, 5, 6, 7, 8, 9))
+    seen = set()
+    for path in (tmp_path / "c").glob("part-*"):
+        for head in re.findall(rb"WARC/1\.1\r\n(.*?)\r\n\r\n", gzip.decompress(path.read_bytes()), re.S):
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
+            seen.add(fields["WARC-Type"])
+            assert fields["WARC-Date"] == "2024-05-06T07:08:09Z" and fields["WARC-Record-ID"].startswith("<urn:") and int(fields["Content-Length"]) > 0
+            assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+    assert seen == {"response", "revisit", "continuation"}
+
+
 def test_chunks_with_extensions():
     assert unchunk(b"3;a=b\r\nabc\r\n1\r\nd\r\n0\r\n\r\n") == b"abcd"
 

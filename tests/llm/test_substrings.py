@@ -64,3 +64,13 @@ def test_covered_strings():
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_whole_characters_leave_valid_text(spark):
+    # made-up texts: runs that begin and end inside characters, and a replacement character of the original
+    shared = "\u00e9\u00e8" * 30
+    rows = [(1, "x" + shared), (2, "\ufffd" + shared[1:] + "\u00e0 end"), (3, "\u6f22" * 40), (4, "\u6f22" * 40 + "\ufffd")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(docs, whole_characters=True).collect()}
+    # two neighbours of the run share their first byte with it
+    assert found == {1: "x" + shared, 2: "\ufffd end", 3: "\u6f22" * 40, 4: "\ufffd"}

@@ -15,6 +15,7 @@ def test_deltas(spark, tmp_path):
     first = table((1, "a", "en", "v1", 10), (2, "a", "en", "v1", 5), (3, None, "de", "v1", 7))
     assert rollup.commit("load/1", inserted(first))
     assert not rollup.commit("load/1", inserted(first))
+    assert rollup.commit("load_2F1", inserted(table((4, "a", "en", "v1", 1)))) and rollup.commit("undo", deleted(table((4, "a", "en", "v1", 1))))
     assert rollup.commit("fix", revised(table((2, "a", "en", "v1", 5)), table((2, "b", "en", "v2", 6))))
     assert rollup.commit("gone", deleted(table((3, None, "de", "v1", 7))))
     assert rollup.commit("nothing", inserted(table()))
