@@ -37,9 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the byte strings that an earlier one holds; those left without words go."""
-    cut = substrings.remove_repeats(docs, keep=docs.columns)
-    # a cut may fall inside a character
-    text = F.when(F.col("n_removed") == 0, F.col("rest.text")).otherwise(F.expr("replace(make_valid_utf8(cast(kept as string)), '\ufffd', '')"))
+    cut = substrings.remove_repeats(docs, keep=docs.columns, whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("rest.text")).otherwise(F.col("kept").cast("string"))
     left = cut.withColumn("left", text).filter((F.col("n_removed") == 0) | F.col("left").rlike("\\S"))
     new = {"text": F.col("left"), "n_chars": F.when(F.col("n_removed") == 0, F.col("rest.n_chars")).otherwise(F.length("left"))}
     return left.select(*(new.get(c, F.col(f"rest.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
