@@ -19,7 +19,7 @@ from earshot.llm.words import mix
 WIDTH = 24
 MARKS = b".,;:!?"
 #: Words that a worker remembers: spelled by the library, and merged here.
-REMEMBERED, MERGED = 100_000, 400_000
+REMEMBERED, MERGED = 50_000, 250_000
 _NONE = np.iinfo(np.int32).max
 _SEEDS = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -27,7 +27,7 @@ _SEEDS = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x16566
 class _PairTable:
     """The rank of a pair of ids, in hashed tables: each holds the pairs whose place was taken in the one before."""
 
-    def __init__(self, pairs: np.ndarray, bits: int = 20):
+    def __init__(self, pairs: np.ndarray, bits: int = 18):
         self.shift, self.tables, rank = np.uint64(64 - bits), [], np.arange(len(pairs), dtype=np.int32)
         for seed in _SEEDS:
             place = (pairs * seed) >> self.shift
@@ -79,7 +79,7 @@ class WordTokenizer:
         for byte in MARKS:
             self.mark[byte] = vocabulary[chr(byte) + end]
 
-    def encode(self, texts: list[bytes], end: int, step: int = 4 << 20) -> list[np.ndarray]:
+    def encode(self, texts: list[bytes], end: int, step: int = 2 << 20) -> list[np.ndarray]:
         """Token ids of each text, closed by `end`; about `step` bytes are worked on at a time."""
         found, first, size = [], 0, 0
         for k, text in enumerate(texts, 1):

@@ -7,6 +7,7 @@ normalises a text and the words are the runs of non-space bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -89,6 +90,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def _hand_back() -> None:
+    """Return freed memory to the system: workers live on between stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def in_batches(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.Table]:
     """Gather Arrow batches until `column` holds about `most` bytes."""
     held, size = [], 0
@@ -104,8 +112,7 @@ def in_batches(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Ite
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
         held = []
-    # workers live on between stages; what this one took goes back
-    pa.default_memory_pool().release_unused()
+    _hand_back()
 
 
 def key_and_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
