@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from earshot.functions.workspace import reuse
 from earshot.operators.archives import manifest
-from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, split_unique, with_fingerprint
+from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
 from earshot.plans.imports import upload_gates
 from earshot.plans.store import PlayStore
-from earshot.sources.history import elements_only
+from earshot.sources.history import elements_only, split_history_files
 from earshot.sources.tables import HISTORY_FILES_SCHEMA, PLAY_COLUMNS
 from earshot.streaming.sources import stream_path
 
@@ -42,7 +42,8 @@ def import_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, store:
     rows = batch.join(files, ["archive_id", "member_ord"])
     meta = rows.groupBy("archive_id", "member_ord").agg(
         F.min("received_ts").alias("received_ts"), F.first("listener_id").alias("listener_id"))
-    parsed = elements_only(split_unique(rows.select("archive_id", "member_ord", "path", "body")))
+    # entries of repeated files share their place in the order, so the first per fingerprint takes them as one
+    parsed = elements_only(split_history_files(rows))
     entries = with_fingerprint(parsed).join(meta, ["archive_id", "member_ord"])
     order = ["received_ts", "archive_id", "member_ord", "entry_ord"]
     winners = first_per_fingerprint(entries, order, STORE_FIELDS)
