@@ -1,104 +1,105 @@
 """Toxicity scores from class-conditional Kneser-Ney word models.
 
-Each class has smoothed counts of the documents that use a word. As in
-Kneser-Ney smoothing, a word counts by the different words it follows in the
-whole corpus, not by how often copies of one text repeat it, and a fixed
-discount moves the mass of rare words to a backoff count that both classes
-share, so expressions seen a few times say nothing. A document's score
-compares its log-likelihood per word under both models. Every word's log
-ratio enters with its cube: a few strong expressions then outweigh the chance
-differences of thousands of ordinary words.
-
-Words are hashed into a fixed number of slots, so the model has the same size
-for any corpus. All documents add to the corpus counts; labels come from a
-bounded sample.
+Each class, toxic and ordinary, has a smoothed distribution of words. As in
+Kneser-Ney smoothing, a word counts by the different words that it follows,
+not by how often copies of one text repeat it; a fixed discount is taken off
+every count, and its mass goes to a backoff that both classes share: how many
+different words each word follows in the whole corpus. So an expression seen
+once or twice says nothing. All words that neither class knows are one word.
+
+A document's score compares its log-likelihoods per word under both models.
+Every word's log ratio enters with its cube: a few strong expressions then
+outweigh the chance differences of thousands of ordinary words.
+
+Labels come from a bounded sample, which bounds the vocabulary. The corpus
+counts are exact, cover all documents and are made in a distributed table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text, per_text, text_bytes
+from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text, mix, per_text, text_bytes
 
-SLOTS = 1 << 20
-PARTS = 64
-DISCOUNT, BACKOFF = 0.75, 1.0
-_TALLY = "part int, slots binary, toxic binary, ordinary binary, used binary, follows binary"
+DISCOUNT = 2.0
+#: A context is one long: the known word's number above this many bits of the preceding word's hash.
+_BEFORE_BITS = 40
+_MOST_HELD = 1 << 21
 
 
-def _document_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (document, slot) pairs; and for every word its slot and a class of the word before it."""
+def _words_in_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's hash, that of the word before it (0 at the start of a text), and its text's number."""
     words, bounds = hash_words(texts, ALPHANUMERIC)
-    slot = (words >> np.uint64(44)).astype(np.int64)
-    before = np.concatenate((np.zeros(1, np.int64), (words[:-1] & np.uint64(63)).astype(np.int64)))[:len(words)]
-    firsts = bounds[:-1][np.diff(bounds) > 0]
-    before[firsts] = 0
-    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * SLOTS + slot)
-    return pairs // SLOTS, pairs % SLOTS, slot, before
+    sizes = np.diff(bounds)
+    before = np.concatenate((np.zeros(1, np.uint64), words[:-1]))[:len(words)]
+    before[bounds[:-1][sizes > 0]] = 0
+    return words, before, np.repeat(np.arange(len(texts)), sizes)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slot: toxic, ordinary and all documents that use it, and the classes of words before it."""
-    counts, masks = np.zeros((3, SLOTS), np.int32), np.zeros(SLOTS, np.uint64)
+def _labelled_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word of each labelled text once, with the word before its first occurrence."""
     for table in in_batches(batches, "text", 4 << 20):
-        owner, used, slot, before = _document_words(text_bytes(table["text"]))
-        label = table["toxic"].fill_null(-1).to_numpy()[owner] if len(owner) else owner
-        counts[0] += np.bincount(used[label == 1], minlength=SLOTS).astype(np.int32)
-        counts[1] += np.bincount(used[label == 0], minlength=SLOTS).astype(np.int32)
-        counts[2] += np.bincount(used, minlength=SLOTS).astype(np.int32)
-        np.bitwise_or.at(masks, slot, np.uint64(1) << before.astype(np.uint64))
-    each = SLOTS // PARTS
-    for part in range(PARTS):
-        c, m = counts[:, part * each:(part + 1) * each], masks[part * each:(part + 1) * each]
-        at = np.flatnonzero(c[2])
-        if len(at):
-            yield pa.record_batch({"part": pa.array([part], pa.int32())} | {
-                k: pa.array([v.tobytes()], pa.binary())
-                for k, v in (("slots", at.astype(np.int32)), ("toxic", c[0][at]), ("ordinary", c[1][at]), ("used", c[2][at]), ("follows", m[at]))})
-
-
-def _add(table: pa.Table) -> pa.Table:
-    each = SLOTS // PARTS
-    counts, masks = np.zeros((3, each), np.int64), np.zeros(each, np.uint64)
-    for row in table.to_pylist():
-        at = np.frombuffer(row["slots"], np.int32)
-        for k, name in enumerate(("toxic", "ordinary", "used")):
-            counts[k][at] += np.frombuffer(row[name], np.int32)
-        masks[at] |= np.frombuffer(row["follows"], np.uint64)
-    distinct = np.bitwise_count(masks).astype(np.float64)
-    # 64 hashed classes tell up to about 250 neighbours apart; a full mask stands for any number
-    neighbours = np.where(distinct < 63, -64 * np.log1p(-np.minimum(distinct, 63) / 64), np.inf)
-    weight = np.minimum(1, neighbours / np.maximum(counts[2], 1)).astype(np.float32)
-    return pa.table({"part": table["part"][:1], "toxic": pa.array([counts[0].astype(np.float32).tobytes()], pa.binary()),
-                     "ordinary": pa.array([counts[1].astype(np.float32).tobytes()], pa.binary()), "weight": pa.array([weight.tobytes()], pa.binary())})
-
-
-@dataclass
+        words, before, owner = _words_in_order(text_bytes(table["text"]))
+        _, first = np.unique(words ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
+        yield pa.record_batch({"word": pa.array(words[first].view(np.int64)), "before": pa.array(before[first].view(np.int64)),
+                               "toxic": pa.array(table["toxic"].to_numpy()[owner[first]], pa.int32())})
+
+
 class ToxicityModel:
-    """Document counts by class, Kneser-Ney weights by slot, and the logistic curve of the scores."""
+    """Class counts of the known words, their shared backoff, and the logistic curve of the scores.
 
-    counts: np.ndarray
-    weight: np.ndarray
-    slope: float = 0.0
-    shift: float = 0.0
+    `counts` holds a row for toxic and one for ordinary texts. Its last column
+    stands for all words that aren't in `vocabulary`.
+    """
+
+    def __init__(self, vocabulary: np.ndarray, counts: np.ndarray):
+        order = np.argsort(vocabulary)
+        self.vocabulary = np.append(vocabulary[order], np.uint64(0))
+        self.counts = np.concatenate((counts[:, :-1][:, order], counts[:, -1:]), axis=1).astype(float)
+        self.cubes = np.zeros((3, len(self.vocabulary)))
+        self.slope = self.shift = 0.0
+
+    def number(self, words: np.ndarray) -> np.ndarray:
+        """Place of each word in the vocabulary; the last one for unknown words."""
+        unknown = len(self.vocabulary) - 1
+        at = np.searchsorted(self.vocabulary[:unknown], words)
+        return np.where(self.vocabulary[at] == words, at, unknown)
+
+    def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distinct pairs of a known word and the word before it, mostly once per task."""
+        held = np.zeros(0, np.int64)
+        for table in in_batches(batches, "text", 4 << 20):
+            words, before, _ = _words_in_order(text_bytes(table["text"]))
+            pairs = self.number(words) << _BEFORE_BITS | (before >> np.uint64(64 - _BEFORE_BITS)).astype(np.int64)
+            held = np.union1d(held, pairs)
+            if len(held) >= _MOST_HELD:
+                yield pa.record_batch({"pair": pa.array(held)})
+                held = held[:0]
+        yield pa.record_batch({"pair": pa.array(held)})
+
+    def smooth(self, follows: np.ndarray) -> None:
+        """Set the log ratios, given how many different words each known word follows in the corpus."""
+        shared = np.maximum(follows, 1) / np.maximum(follows, 1).sum()
+
+        def likelihood(counts: np.ndarray, without: int) -> np.ndarray:
+            total = max(1.0, counts.sum())
+            freed = np.minimum(counts, DISCOUNT).sum() / total
+            return np.log(np.maximum(counts - without - DISCOUNT, 0) / total + max(freed, 1e-9) * shared)
+
+        toxic, ordinary = self.counts
+        # by the label of the text that is left out: ordinary, toxic, none
+        self.cubes = np.stack([likelihood(toxic, y == 1) - likelihood(ordinary, y == 0) for y in (0, 1, -1)]) ** 3
 
     def evidence(self, texts: list[bytes], labels: np.ndarray | None = None) -> np.ndarray:
         """Length-normalised log-likelihood ratio; a labelled text is left out of its own model."""
-        owner, used, _, _ = _document_words(texts)
-        toxic, ordinary = self.counts[0][used], self.counts[1][used]
-        if labels is not None:
-            toxic, ordinary = toxic - (labels[owner] == 1), ordinary - (labels[owner] == 0)
-        scale = self.counts[0].sum() / max(1.0, self.counts[1].sum())
-        smooth = lambda c: np.log(np.maximum(c * self.weight[used] - DISCOUNT, 0) + BACKOFF)
-        ratio = smooth(toxic) - smooth(ordinary * scale)
-        length = np.bincount(owner, minlength=len(texts))
-        return np.cbrt(np.bincount(owner, weights=ratio ** 3, minlength=len(texts)) / np.maximum(length, 1))
+        words, _, owner = _words_in_order(texts)
+        cubes = self.cubes[-1 if labels is None else labels[owner], self.number(words)]
+        return np.cbrt(np.bincount(owner, weights=cubes, minlength=len(texts)) / np.maximum(np.bincount(owner, minlength=len(texts)), 1))
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -500, 500)))
@@ -117,31 +118,51 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0] / spread), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 100_000) -> ToxicityModel:
+def count_words(labelled: DataFrame) -> ToxicityModel:
+    """Class counts from texts with their label `toxic`; words within the discount in both classes are unknown."""
+    seen = labelled.mapInArrow(_labelled_contexts, "word long, before long, toxic int").distinct()
+    counts = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+    known = F.when(F.greatest("toxic", "ordinary") > DISCOUNT, F.col("word"))
+    found = counts.groupBy(known.alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow()
+    unknown = found["word"].is_null().to_numpy()
+    by_class = np.stack([found[c].to_numpy() for c in ("toxic", "ordinary")])
+    words = found["word"].drop_null().to_numpy().astype(np.int64).view(np.uint64)
+    return ToxicityModel(words, np.concatenate((by_class[:, ~unknown], by_class[:, unknown].sum(axis=1, keepdims=True)), axis=1))
+
+
+def count_contexts(docs: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """How many different words each known word follows in all of `docs`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    pairs = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(lambda batches: shared.value.contexts(batches), "pair long")
+    # tasks send hardly any pair twice, so they are dealt out before they are compared
+    found = pairs.repartition("pair").distinct().groupBy(F.shiftright("pair", _BEFORE_BITS).alias("word")).count().toArrow()
+    follows = np.zeros(len(model.vocabulary))
+    follows[found["word"].to_numpy()] = found["count"].to_numpy()
+    return follows
+
+
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> ToxicityModel:
     """Fit on `docs` (doc_id, text) and `labels` (doc_id, toxic 0/1).
 
-    Corpus counts cover all documents. At most `most_labelled` labelled ids,
-    taken in hash order, are used; an id labelled twice is toxic if either
+    Corpus counts cover all documents. About `most_labelled` labelled ids at
+    most, chosen by a hash, are used; an id labelled twice is toxic if either
     label says so, and null labels are left out. Without labels of both kinds
     every score is the share of toxic labels.
     """
-    chosen = (labels.filter("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-              .agg(F.max(F.col("toxic").cast("int")).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
-    rows = key_and_text(docs).join(F.broadcast(chosen), "doc_id", "left").select("text", "toxic")
-    counts, weight = np.zeros((2, SLOTS), np.float32), np.ones(SLOTS, np.float32)
-    each = SLOTS // PARTS
-    for row in rows.mapInArrow(_tally, _TALLY).groupBy("part").applyInArrow(_add, "part int, toxic binary, ordinary binary, weight binary").collect():
-        at = slice(row["part"] * each, (row["part"] + 1) * each)
-        counts[0][at], counts[1][at], weight[at] = (np.frombuffer(row[k], np.float32) for k in ("toxic", "ordinary", "weight"))
-    model = ToxicityModel(counts, weight)
+    named = labels.filter("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    chance = int(min(1.0, most_labelled / max(1, named.count())) * (1 << 30))
+    chosen = named.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < chance).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = key_and_text(docs).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    model = count_words(labelled)
+    model.smooth(count_contexts(docs, model))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def left_out(batches):
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_batches(batches, "text", 4 << 20):
             y = table["toxic"].to_numpy()
             yield pa.record_batch({"x": shared.value.evidence(text_bytes(table["text"]), y), "y": pa.array(y, pa.int32())})
 
-    sample = np.array(rows.filter("toxic is not null").mapInArrow(left_out, "x double, y int").toPandas(), float).reshape(-1, 2)
+    sample = np.array(labelled.mapInArrow(left_out, "x double, y int").toPandas(), float).reshape(-1, 2)
     toxic = sample[:, 1].mean() if len(sample) else 0.0
     if 0 < toxic < 1:
         model.slope, model.shift = _fit_curve(sample[:, 0], sample[:, 1])

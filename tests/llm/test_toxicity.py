@@ -1,8 +1,12 @@
-"""Held-out accuracy on made-up insults, and defined scores for odd rows."""
+"""Scores against a plain Python model, held-out accuracy on made-up insults, and defined scores for odd rows."""
 
+import math
 import random
 
-from earshot.llm.toxicity import score, train
+import numpy as np
+import pytest
+
+from earshot.llm.toxicity import DISCOUNT, count_contexts, count_words, score, train
 
 
 def corpus(seed, n=1500):
@@ -36,3 +40,43 @@ def test_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert score(docs, train(docs, labels)).first().score < 1e-9
     assert score(docs.limit(0), train(docs.limit(0), labels)).collect() == []
+
+
+def plain_evidence(rows, text):
+    """The same smoothing with dictionaries of words."""
+    split = lambda t: t.lower().split()
+    seen = set()
+    for _, t, y in rows:
+        words = split(t)
+        seen |= {(w, words[k - 1] if k else "", y) for k, w in enumerate(words) if w not in words[:k]}
+    raw = [{}, {}]
+    for w, _, y in seen:
+        raw[y][w] = raw[y].get(w, 0) + 1
+    known = {w for counts in raw for w, n in counts.items() if n > DISCOUNT}
+    name = lambda w: w if w in known else None
+    counts = [{}, {}]
+    for y in (0, 1):
+        for w, n in raw[y].items():
+            counts[y][name(w)] = counts[y].get(name(w), 0) + n
+    pairs = {(words[k - 1] if k else "", name(w)) for words in (split(t) for _, t, _ in rows) for k, w in enumerate(words)}
+    follows = {w: sum(v == w for _, v in pairs) for w in {v for _, v in pairs}}
+
+    def likelihood(y, w):
+        total = sum(counts[y].values())
+        everywhere = known | {None}
+        freed = sum(min(counts[y].get(v, 0), DISCOUNT) for v in everywhere) / total
+        shared = max(1, follows.get(w, 0)) / sum(max(1, follows.get(v, 0)) for v in everywhere)
+        return math.log(max(counts[y].get(w, 0) - DISCOUNT, 0) / total + freed * shared)
+
+    ratios = [likelihood(1, name(w)) - likelihood(0, name(w)) for w in split(text)]
+    return np.cbrt(sum(r ** 3 for r in ratios) / len(ratios))
+
+
+def test_equals_a_plain_model(spark):
+    rows = corpus(5, 120)
+    rows += [(1000 + k, rows[0][1], rows[0][2]) for k in range(40)]  # copies of one text count once
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    model = count_words(docs.select("text", "toxic"))
+    model.smooth(count_contexts(docs, model))
+    texts = [rows[3][1], rows[0][1], "GROB1 abc neverseen"]
+    assert model.evidence([t.encode() for t in texts]) == pytest.approx([plain_evidence(rows, t) for t in texts])
