@@ -5,7 +5,8 @@ Kneser-Ney smoothing, a word counts by the different words that it follows,
 not by how often copies of one text repeat it; a fixed discount is taken off
 every count, and its mass goes to a backoff that both classes share: how many
 different words each word follows in the whole corpus. So an expression seen
-once or twice says nothing. All words that neither class knows are one word.
+once or twice says nothing. All words that neither class knows count as one,
+which is frequent in both and needs no backoff.
 
 A document's score compares its log-likelihoods per word under both models.
 Every word's log ratio enters with its cube: a few strong expressions then
@@ -28,8 +29,8 @@ from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text
 
 DISCOUNT = 2.0
 #: A context is one long: the known word's number above this many bits of the preceding word's hash.
-_BEFORE_BITS = 40
-_MOST_HELD = 1 << 21
+_BEFORE_BITS = 32
+_MOST_HELD = 1 << 22
 
 
 def _words_in_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,8 +76,9 @@ class ToxicityModel:
         held = np.zeros(0, np.int64)
         for table in in_batches(batches, "text", 4 << 20):
             words, before, _ = _words_in_order(text_bytes(table["text"]))
-            pairs = self.number(words) << _BEFORE_BITS | (before >> np.uint64(64 - _BEFORE_BITS)).astype(np.int64)
-            held = np.union1d(held, pairs)
+            number = self.number(words)
+            pairs = number << _BEFORE_BITS | (before >> np.uint64(64 - _BEFORE_BITS)).astype(np.int64)
+            held = np.union1d(held, pairs[number < len(self.vocabulary) - 1])
             if len(held) >= _MOST_HELD:
                 yield pa.record_batch({"pair": pa.array(held)})
                 held = held[:0]
@@ -84,12 +86,12 @@ class ToxicityModel:
 
     def smooth(self, follows: np.ndarray) -> None:
         """Set the log ratios, given how many different words each known word follows in the corpus."""
-        shared = np.maximum(follows, 1) / np.maximum(follows, 1).sum()
+        shared = follows / max(1, follows.sum())
 
         def likelihood(counts: np.ndarray, without: int) -> np.ndarray:
-            total = max(1.0, counts.sum())
-            freed = np.minimum(counts, DISCOUNT).sum() / total
-            return np.log(np.maximum(counts - without - DISCOUNT, 0) / total + max(freed, 1e-9) * shared)
+            freed = max(1.0, np.minimum(counts[:-1], DISCOUNT).sum())
+            known = np.maximum(counts[:-1] - without - DISCOUNT, 0) + freed * shared
+            return np.log(np.append(known, max(1.0, counts[-1])) / max(1.0, counts.sum()))
 
         toxic, ordinary = self.counts
         # by the label of the text that is left out: ordinary, toxic, none
@@ -136,7 +138,7 @@ def count_contexts(docs: DataFrame, model: ToxicityModel) -> np.ndarray:
     pairs = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(lambda batches: shared.value.contexts(batches), "pair long")
     # tasks send hardly any pair twice, so they are dealt out before they are compared
     found = pairs.repartition("pair").distinct().groupBy(F.shiftright("pair", _BEFORE_BITS).alias("word")).count().toArrow()
-    follows = np.zeros(len(model.vocabulary))
+    follows = np.zeros(len(model.vocabulary) - 1)
     follows[found["word"].to_numpy()] = found["count"].to_numpy()
     return follows
 

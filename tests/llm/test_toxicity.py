@@ -58,15 +58,15 @@ def plain_evidence(rows, text):
     for y in (0, 1):
         for w, n in raw[y].items():
             counts[y][name(w)] = counts[y].get(name(w), 0) + n
-    pairs = {(words[k - 1] if k else "", name(w)) for words in (split(t) for _, t, _ in rows) for k, w in enumerate(words)}
-    follows = {w: sum(v == w for _, v in pairs) for w in {v for _, v in pairs}}
+    pairs = {(words[k - 1] if k else "", w) for words in (split(t) for _, t, _ in rows) for k, w in enumerate(words) if w in known}
+    follows = {w: sum(v == w for _, v in pairs) for w in known}
 
     def likelihood(y, w):
         total = sum(counts[y].values())
-        everywhere = known | {None}
-        freed = sum(min(counts[y].get(v, 0), DISCOUNT) for v in everywhere) / total
-        shared = max(1, follows.get(w, 0)) / sum(max(1, follows.get(v, 0)) for v in everywhere)
-        return math.log(max(counts[y].get(w, 0) - DISCOUNT, 0) / total + freed * shared)
+        if w is None:
+            return math.log(counts[y][None] / total)
+        freed = sum(min(counts[y].get(v, 0), DISCOUNT) for v in known)
+        return math.log((max(counts[y].get(w, 0) - DISCOUNT, 0) + freed * follows[w] / len(pairs)) / total)
 
     ratios = [likelihood(1, name(w)) - likelihood(0, name(w)) for w in split(text)]
     return np.cbrt(sum(r ** 3 for r in ratios) / len(ratios))
