@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from earshot.llm.words import ALPHANUMERIC, hash_words, in_batches, key_and_text, mix, per_text, text_bytes
 
 DISCOUNT = 2.0
-#: A context is one long: the known word's number above this many bits of the preceding word's hash.
-_BEFORE_BITS = 32
+#: Contexts that a task gathers before it hands them on.
 _MOST_HELD = 1 << 22
 
 
@@ -51,6 +50,17 @@ def _labelled_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                                "toxic": pa.array(table["toxic"].to_numpy()[owner[first]], pa.int32())})
 
 
+def _dealt(held: list[np.ndarray], parts: int) -> pa.RecordBatch:
+    """One row per part; sorted words and their predecessors apart take half the space of pairs."""
+    pairs = np.unique(np.concatenate(held))
+    part = (pairs & 0xFFFFFFFF) % parts
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    offsets = pa.array(np.append(0, ends), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(v[order].astype(np.uint32).view(np.int32))) for v in (pairs >> 32, pairs & 0xFFFFFFFF)]
+    return pa.record_batch({"part": pa.array(np.arange(parts), pa.int32()), "word": lists[0], "before": lists[1]})
+
+
 class ToxicityModel:
     """Class counts of the known words, their shared backoff, and the logistic curve of the scores.
 
@@ -71,18 +81,20 @@ class ToxicityModel:
         at = np.searchsorted(self.vocabulary[:unknown], words)
         return np.where(self.vocabulary[at] == words, at, unknown)
 
-    def contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct pairs of a known word and the word before it, mostly once per task."""
-        held = np.zeros(0, np.int64)
+    def contexts(self, batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+        """Distinct pairs of a known word and the word before it, mostly once per task, in `parts` by the latter."""
+        held, size = [], 0
         for table in in_batches(batches, "text", 4 << 20):
             words, before, _ = _words_in_order(text_bytes(table["text"]))
             number = self.number(words)
-            pairs = number << _BEFORE_BITS | (before >> np.uint64(64 - _BEFORE_BITS)).astype(np.int64)
-            held = np.union1d(held, pairs[number < len(self.vocabulary) - 1])
-            if len(held) >= _MOST_HELD:
-                yield pa.record_batch({"pair": pa.array(held)})
-                held = held[:0]
-        yield pa.record_batch({"pair": pa.array(held)})
+            pairs = number << 32 | (before >> np.uint64(32)).astype(np.int64)
+            held.append(np.unique(pairs[number < len(self.vocabulary) - 1]))
+            size += len(held[-1])
+            if size >= _MOST_HELD:
+                yield _dealt(held, parts)
+                held, size = [], 0
+        if size:
+            yield _dealt(held, parts)
 
     def smooth(self, follows: np.ndarray) -> None:
         """Set the log ratios, given how many different words each known word follows in the corpus."""
@@ -134,10 +146,13 @@ def count_words(labelled: DataFrame) -> ToxicityModel:
 
 def count_contexts(docs: DataFrame, model: ToxicityModel) -> np.ndarray:
     """How many different words each known word follows in all of `docs`."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    pairs = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(lambda batches: shared.value.contexts(batches), "pair long")
-    # tasks send hardly any pair twice, so they are dealt out before they are compared
-    found = pairs.repartition("pair").distinct().groupBy(F.shiftright("pair", _BEFORE_BITS).alias("word")).count().toArrow()
+    spark = docs.sparkSession
+    shared, parts = spark.sparkContext.broadcast(model), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    dealt = texts.mapInArrow(lambda batches: shared.value.contexts(batches, parts), "part int, word array<int>, before array<int>").repartition("part")
+    # equal pairs share a part, so comparing them needs no further exchange
+    pairs = dealt.select("part", F.inline(F.arrays_zip("word", "before"))).distinct()
+    found = pairs.groupBy("word").count().toArrow()
     follows = np.zeros(len(model.vocabulary) - 1)
     follows[found["word"].to_numpy()] = found["count"].to_numpy()
     return follows
