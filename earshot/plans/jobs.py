@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.functions.workspace import run_folder
-from earshot.operators import archives, ingest, profiles, reports, review, stats, trends, validation
-from earshot.plans import onboarding
+from earshot.operators import archives, discoveries, ingest, names, profiles, reports, review, stats, trends, validation
+from earshot.plans import onboarding, podcasts
 from earshot.streaming import incremental, rollups
 from earshot.sources import tables
 
@@ -465,6 +465,23 @@ def all_year_reviews(spark: SparkSession, root: str) -> DataFrame:
     return onboarding.write_all_year_reviews(spark, _plays(spark, root))
 
 
+def yearly_discoveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener and year: the artists heard for the first time, their minutes and the favourite."""
+    return discoveries.yearly_discoveries(_plays(spark, root))
+
+
+def unify_names(spark: SparkSession, root: str) -> DataFrame:
+    """Write the plays with one spelling per artist and missing names filled; each play's names."""
+    folder = run_folder(spark, "unify-names")
+    names.unify_names(_plays(spark, root)).write.parquet(tables.table_path(folder, "plays"))
+    return _plays(spark, folder).select("play_id", *names.NAMES)
+
+
+def import_podcasts(spark: SparkSession, root: str) -> DataFrame:
+    """Import the podcast plays of all accepted uploads into a table of their own; that table."""
+    return podcasts.import_podcasts(spark, root)
+
+
 # Streams.
 
 def incremental_import_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

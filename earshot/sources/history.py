@@ -27,6 +27,7 @@ from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions with each task, so executors need only the
 # standard library and pandas, not this package.
@@ -280,3 +281,39 @@ def split_history_files(files: DataFrame, keep_text: bool = False, partitions: i
 
 def elements_only(split: DataFrame) -> DataFrame:
     return split.filter(F.col("entry_ord").isNotNull())
+
+
+def podcast_plays(entries: DataFrame, keep: list[str]) -> DataFrame:
+    """Podcast plays among `entries`, objects without a track URI that have their text in `entry`.
+
+    A podcast play has a non-empty string as its episode URI. Its other values
+    are read as those of a track. `keep` names columns to carry along.
+    """
+    rows = entries.select(*keep, "entry")
+    kept = [f for f in rows.schema.fields if f.name != "entry"]
+    added = ("episode_uri string, episode_name string, show_name string, ts string, platform string, "
+             "ms_played bigint, ms_text string, skipped boolean")
+    names = [c.split()[0] for c in added.split(", ")]
+
+    def read(text: str) -> tuple | None:
+        value = json.loads(text)
+        uri = value.get("spotify_episode_uri")
+        if type(uri) is not str or uri == "":
+            return None
+        as_track = {**value, "spotify_track_uri": uri, "master_metadata_track_name": value.get("episode_name"),
+                    "master_metadata_album_artist_name": value.get("episode_show_name")}
+        _, _, _, ts, uri, episode, show, _, platform, ms, ms_text, skipped = _entry_row(as_track, "\\u" in text)
+        return uri, episode, show, ts, platform, ms, ms_text, skipped
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [read(text) for text in batch["entry"]]
+            at = [k for k, row in enumerate(found) if row is not None]
+            columns = zip(*(found[k] for k in at)) if at else [()] * len(names)
+            out = batch.iloc[at].drop(columns="entry").reset_index(drop=True)
+            for name, values, part in zip(names, columns, added.split(", ")):
+                out[name] = pd.array(list(values), dtype=_DTYPES[part.split()[1]])
+            yield out
+
+    schema = T.StructType([*kept, *T.StructType.fromDDL(added).fields])
+    return rows.filter(F.col("entry").contains("spotify_episode_uri") | F.col("entry").contains("\\u")).mapInPandas(run, schema)
