@@ -9,25 +9,26 @@ first entry in import order winning. Per file it reports attempted,
 inserted and duplicate entries, entries without a track URI, non-object
 entries, and the listener's store size after the file.
 
-Uploads are processed in chunks in import order (one chunk by default).
-Each chunk is one step that survives being stopped at any point:
+An import is one pass over all uploads that it hasn't finished yet:
 
-1. parse the chunk's bodies into a table under the run folder, with one
-   summary row per body (length, status, counts);
+1. parse their bodies into a table under the run folder, with one summary
+   row per body (length, status, counts);
 2. keep the first entry of each fingerprint and write those too;
 3. stage the ones that the store doesn't hold, looked up in their months only;
-4. write the chunk's per-file report and what its files hold beside plays;
-5. commit the staged plays by an atomic folder rename;
-6. record the chunk as done.
+4. publish the per-file report and what the files hold beside plays.
 
-A restart skips done chunks; a chunk whose plays were committed but not
-recorded keeps its report; anything else is recomputed against the store,
-which already holds every committed play, so no play is stored twice.
+The staged plays join the store in steps in import order, one step by
+default and otherwise one for each month, day or other time of arrival. A
+step is one atomic folder rename and is then recorded as done, so the cost of
+an import hardly depends on its number of steps.
+
+A restart makes a new pass over the uploads of unfinished steps only. Its
+plays are compared with the store, which holds every committed play, so no
+play is stored twice.
 """
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from dataclasses import dataclass
 
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_export_type, manifest, zip_audit
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
 from earshot.sources.history import FILE_OK, split_history_files
-from earshot.plans.store import PlayStore, path_exists, rename, touch
+from earshot.plans.store import PlayStore, list_dirs, path_exists, rename, touch
 
 ACCEPTED_MODES = ("historical_backfill", "ongoing_sync_prep")
 
@@ -163,14 +164,18 @@ class Importer:
         # and other runs into the same store never clash with them.
         self.tag = uuid.uuid5(uuid.NAMESPACE_URL, self.work).hex
 
-    def _done(self, chunk: str) -> str:
-        return f"{self.work}/progress/{chunk}.done"
+    def _done(self, batch: str) -> str:
+        return f"{self.work}/progress/{batch}.done"
 
-    def _uploads(self, chunk: str) -> str:
-        return f"{self.work}/steps/{chunk}"
+    def _passes(self) -> list[str]:
+        return list_dirs(self.spark, f"{self.work}/passes")
 
-    def _report(self, chunk: str) -> str:
-        return f"{self.work}/reports/{chunk}"
+    def _finished(self, folder: str) -> DataFrame:
+        """(archive_id, batch) of the uploads in finished steps of a pass."""
+        uploads = self.spark.read.schema(_STEPS_SCHEMA).parquet(f"{folder}/uploads")
+        batches = [r[0] for r in uploads.select("batch").distinct().collect()]
+        done = [b for b in batches if path_exists(self.spark, self._done(b)) or self.store.has_batch(b)]
+        return uploads.filter(F.col("batch").isin(done))
 
     def run(self, selected: DataFrame, files: DataFrame, history_files: DataFrame,
             chunk: str | None = None, stop_after: int | None = None) -> ImportRun:
@@ -180,66 +185,58 @@ class Importer:
         splits uploads into steps ("month", "day", ...), or None for one step.
         `stop_after` stops after that many steps, as a crash would.
         """
-        sel = selected.select("archive_id", "listener_id", "uploaded_ts", "kind").withColumn("_chunk", _chunk_key(chunk))
-        if chunk is None:
-            chunks = ["all"]
-        else:
-            chunks = [r[0] for r in sel.select("_chunk").distinct().orderBy("_chunk").collect()]
-        ran, steps = 0, []
-        for name in chunks:
-            rest = sel.filter(F.col("_chunk") == name).drop("_chunk")
-            for turn in itertools.count(1):
-                # a step keeps the uploads it began with; later ones get a step of their own
-                step = name if turn == 1 else f"{name}-{turn}"
-                if not path_exists(self.spark, self._uploads(step)):
-                    if turn > 1 and rest.isEmpty():
-                        break
-                    staged = f"{self.work}/reports-staging/{step}-{_uid()}"
-                    rest.select("archive_id").distinct().write.parquet(staged)
-                    rename(self.spark, staged, self._uploads(step))
-                own = self.spark.read.schema("archive_id bigint").parquet(self._uploads(step))
-                if not path_exists(self.spark, self._done(step)):
-                    if stop_after is not None and ran >= stop_after:
-                        raise InterruptedError(f"stopped before step {step}")
-                    self._step(step, rest.join(own, "archive_id", "left_semi"), files, history_files)
-                    ran += 1
-                steps.append(step)
-                rest = rest.join(own, "archive_id", "left_anti")
-        if steps:
-            report = self.spark.read.parquet(*[f"{self._report(c)}/files" for c in steps])
-            refused = self.spark.read.parquet(*[f"{self._report(c)}/refused" for c in steps])
-            rejects = self.spark.read.schema(REJECTS_SCHEMA).parquet(*[f"{self._report(c)}/rejects" for c in steps])
-        else:
-            report = self.spark.createDataFrame([], _REPORT_WITH_KEYS)
-            refused = self.spark.createDataFrame([], "archive_id bigint, member_ord int")
-            rejects = self.spark.createDataFrame([], REJECTS_SCHEMA)
-        return ImportRun(files=report, refused=refused, rejects=rejects, store=self.store)
-
-    def _step(self, name: str, uploads_part: DataFrame, files: DataFrame, history_files: DataFrame) -> None:
-        batch = f"{self.tag}-{name}"
-        if self.store.has_batch(batch):
-            touch(self.spark, self._done(name))
-            return
-        parsed_path = f"{self.work}/parsed/{name}-{_uid()}"
-        parsed = parse_uploads(self.spark, uploads_part, files, history_files, parsed_path, self.max_body_bytes)
-        tmp = f"{self.work}/reports-staging/{name}-{_uid()}"
-        parsed.refused.write.parquet(f"{tmp}/refused")
-        rejected_entries(parsed).write.parquet(f"{tmp}/rejects")
+        passes = {folder: self._finished(folder) for folder in self._passes()}
+        rest = selected.select("archive_id", "listener_id", "uploaded_ts", "kind")
+        for finished in passes.values():
+            rest = rest.join(finished, "archive_id", "left_anti")
+        number = len(passes) + 1
+        batch = F.concat(F.lit(f"{self.tag}-"), _chunk_key(chunk), F.lit(f"-{number}"))
+        tmp = f"{self.work}/passes-staging/{_uid()}"
+        rest.select("archive_id", batch.alias("batch")).filter("batch is not null").distinct().write.parquet(f"{tmp}/uploads")
+        steps = self.spark.read.schema(_STEPS_SCHEMA).parquet(f"{tmp}/uploads")
+        batches = [r[0] for r in steps.select("batch").distinct().orderBy("batch").collect()]
+        if batches:
+            staged = self._prepare(f"{self.tag}-{number}", rest.join(steps, "archive_id", "left_semi"), steps, files, history_files, tmp)
+            folder = f"{self.work}/passes/{number:06d}"
+            rename(self.spark, tmp, folder)
+            for ran, name in enumerate(batches):
+                if stop_after is not None and ran >= stop_after:
+                    raise InterruptedError(f"stopped before step {name}")
+                if path_exists(self.spark, f"{staged}/batch={name}"):  # a step without new plays has none
+                    self.store.commit(f"{staged}/batch={name}", name)
+                touch(self.spark, self._done(name))
+            passes[folder] = self.spark.read.schema(_STEPS_SCHEMA).parquet(f"{folder}/uploads")
+        return ImportRun(files=self._reported(passes, "files", _REPORT_WITH_KEYS),
+                         refused=self._reported(passes, "refused", "archive_id bigint, member_ord int"),
+                         rejects=self._reported(passes, "rejects", REJECTS_SCHEMA), store=self.store)
+
+    def _reported(self, passes: dict[str, DataFrame], table: str, schema: str) -> DataFrame:
+        """What the passes reported about the uploads that they finished."""
+        rows = self.spark.createDataFrame([], schema)
+        for k, (folder, finished) in enumerate(passes.items()):
+            own = self.spark.read.schema(schema).parquet(f"{folder}/{table}").join(finished, "archive_id", "left_semi")
+            rows = rows.unionByName(own) if k else own
+        return rows
+
+    def _prepare(self, name: str, uploads: DataFrame, steps: DataFrame, files: DataFrame, history_files: DataFrame,
+                 reports: str) -> str:
+        """Write the reports on `uploads` and stage their new plays; the staging folder, with a batch for each step."""
+        parsed_path = f"{self.work}/parsed/{_uid()}"
+        parsed = parse_uploads(self.spark, uploads, files, history_files, parsed_path, self.max_body_bytes)
+        parsed.refused.write.parquet(f"{reports}/refused")
+        rejected_entries(parsed).write.parquet(f"{reports}/rejects")
         order = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
         winners = first_per_fingerprint(with_fingerprint(parsed.entries), order, ["member_ord", *STORE_FIELDS])
         winners.write.parquet(f"{parsed_path}-plays")
         winners = self.spark.read.parquet(f"{parsed_path}-plays")
-        new = winners.join(self.store.held(winners), ["listener_id", "hash"], "left_anti")
+        new = winners.join(self.store.held(winners), ["listener_id", "hash"], "left_anti").join(steps, "archive_id")
         staged_rows = new.withColumn("play_id", F.lit(self.store.next_play_id()) + F.monotonically_increasing_id())
-        staged = self.store.stage(staged_rows, batch, *_SOURCE)
-        self.store.record_ids(batch, staged)
+        staged = self.store.stage_batches(staged_rows, name, *_SOURCE)
+        self.store.record_ids(name, staged)
         report = self._file_report(parsed.files, self.spark.read.schema("archive_id bigint, member_ord int").parquet(staged),
-                                   self.store.sizes(uploads_part))
-        report.write.parquet(f"{tmp}/files")
-        if not path_exists(self.spark, self._report(name)):
-            rename(self.spark, tmp, self._report(name))
-        self.store.commit(staged, batch)
-        touch(self.spark, self._done(name))
+                                   self.store.sizes(uploads))
+        report.write.parquet(f"{reports}/files")
+        return staged
 
     @staticmethod
     def _file_report(files_done: DataFrame, staged: DataFrame, before: DataFrame) -> DataFrame:
@@ -265,6 +262,7 @@ class Importer:
         )
 
 
+_STEPS_SCHEMA = "archive_id bigint, batch string"
 _REPORT_WITH_KEYS = FILE_REPORT_SCHEMA + ", listener_id bigint, uploaded_ts timestamp_ntz, file_ord int"
 
 

@@ -13,7 +13,7 @@ from archive_builders import Tables, entry
 from builders import make_plays
 from earshot.functions.columns import in_month_range
 from earshot.functions.workspace import run_folder
-from earshot.plans import jobs, onboarding, store as stores
+from earshot.plans import imports, jobs, onboarding, store as stores
 
 
 def _three_months():
@@ -33,6 +33,25 @@ def test_later_import_adds_only_what_the_store_lacks(spark):
                     (2, 102): (3, 1, 2, 7)}
 
 
+def _parsed_uploads(monkeypatch):
+    """The archive ids of each reading of bodies from now on."""
+    seen, parse = [], imports.parse_uploads
+
+    def noted(spark, selected, *args):
+        seen.append(sorted(r.archive_id for r in selected.select("archive_id").collect()))
+        return parse(spark, selected, *args)
+    monkeypatch.setattr(imports, "parse_uploads", noted)
+    return seen
+
+
+def test_all_steps_share_one_reading_of_the_bodies(spark, monkeypatch):
+    root, work = _three_months().write(spark), run_folder(spark, "test-steps")
+    store, seen = onboarding.new_store(spark, root, work), _parsed_uploads(monkeypatch)
+    onboarding.import_all(spark, root, work, chunk="day", store=store)
+    assert seen == [[100, 101, 102]]
+    assert [spark.read.parquet(batch).count() for batch in store.committed()] == [3, 3, 1]
+
+
 def _rows(store):
     return sorted(map(tuple, store.read().collect()), key=repr)
 
