@@ -52,6 +52,17 @@ def test_all_steps_share_one_reading_of_the_bodies(spark, monkeypatch):
     assert [spark.read.parquet(batch).count() for batch in store.committed()] == [3, 3, 1]
 
 
+def test_restart_reads_only_unfinished_uploads(spark, monkeypatch):
+    root, work = _three_months().write(spark), run_folder(spark, "test-restart")
+    seen = _parsed_uploads(monkeypatch)
+    with pytest.raises(InterruptedError):
+        onboarding.import_all(spark, root, work, chunk="day", stop_after=1)
+    for _ in range(2):
+        done = onboarding.import_all(spark, root, work, chunk="day")
+        assert seen == [[100, 101, 102], [101, 102]]
+        assert {(r.archive_id, r.inserted, r.total_rows) for r in done.files.collect()} == {(100, 3, 3), (101, 3, 6), (102, 1, 7)}
+
+
 def _rows(store):
     return sorted(map(tuple, store.read().collect()), key=repr)
 
