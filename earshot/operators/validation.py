@@ -16,7 +16,7 @@ from earshot.functions.columns import parse_instant, round_exact
 from earshot.functions.workspace import reuse
 from earshot.operators.archives import detect_export_type, manifest, zip_audit
 from earshot.operators.stats import store_state
-from earshot.sources.history import EXPECTED_KEYS, FILE_NOT_ARRAY, FILE_UNPARSABLE, split_history_files
+from earshot.sources.history import EXPECTED_KEYS, FILE_NOT_ARRAY, FILE_UNPARSABLE, few_bodies_at_a_time, split_history_files
 
 MAX_SAMPLED_FILES = 8
 MAX_SAMPLED_ENTRIES = 250
@@ -155,7 +155,8 @@ class Validation:
         self.audit = reuse(zip_audit(uploads, members, history_files))
         self.inspected = eligible_files(uploads, self.files, self.audit)
         self.sampled = sample_files(self.inspected)
-        self.elements = reuse(sample_elements(self.sampled, history_files))
+        with few_bodies_at_a_time(history_files.sparkSession):
+            self.elements = reuse(sample_elements(self.sampled, history_files))
         self.exports = detect_export_type(self.files)
         # Only uploaders' stored plays matter; the semi join drops the rest
         # before the aggregation's shuffle.

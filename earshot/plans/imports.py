@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_export_type, manifest, zip_audit
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
-from earshot.sources.history import FILE_OK, split_history_files
+from earshot.sources.history import FILE_OK, few_bodies_at_a_time, split_history_files
 from earshot.plans.store import PlayStore, list_dirs, path_exists, rename, touch
 
 ACCEPTED_MODES = ("historical_backfill", "ongoing_sync_prep")
@@ -105,7 +105,8 @@ def parse_uploads(spark: SparkSession, selected: DataFrame, files: DataFrame, hi
     """
     f = files.join(selected, "archive_id")
     bodies = history_files.join(f.select("archive_id", "member_ord"), ["archive_id", "member_ord"], "left_semi")
-    split_history_files(bodies).drop("path").write.parquet(path)
+    with few_bodies_at_a_time(spark):
+        split_history_files(bodies).drop("path").write.parquet(path)
     parsed = spark.read.parquet(path)
     summary = parsed.filter(F.col("entry_ord").isNull()).dropDuplicates(["archive_id", "member_ord"])
     # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.

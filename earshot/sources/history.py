@@ -4,7 +4,7 @@ A history file is a UTF-8 JSON array of play objects. Spark's JSON reader
 cannot keep an element's position, its exact text, or the difference between
 a key holding null and an absent key, and it re-serialises numbers; the
 fingerprint of a play depends on all of these. So each body is split by a
-small Python function run with `mapInPandas`: files are independent, each
+small Python function run with `mapInArrow`: files are independent, each
 body is read by one task, and everything after the split (hashing, ordering,
 deduplication, counting) is ordinary Spark work.
 
@@ -17,18 +17,22 @@ is truncated, text must be an integer literal, `true` is 1, anything else is
 
 from __future__ import annotations
 
-import itertools
 import json
 import sys
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from earshot.functions.settings import session_settings
+
 # Ship this module's functions with each task, so executors need only the
 # standard library and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,7 +68,7 @@ def _skip_ws(s: str, i: int) -> int:
     return i
 
 
-def split_array(text: str, convert=None) -> tuple[str, list]:
+def split_array(text: str, convert=None, out=None) -> tuple[str, list]:
     """Split a JSON document into (status, [(element text, element value)]).
 
     Status is `ok` for an array, `not_array` for any other valid JSON value
@@ -72,7 +76,8 @@ def split_array(text: str, convert=None) -> tuple[str, list]:
     document, without the surrounding white space and commas. With
     `convert(value, text, start, end)`, each element is replaced by what it
     returns as soon as it is decoded, so a large body never holds all its
-    decoded values at once.
+    decoded values at once. `out` takes the elements instead of a new list; if
+    the document turns out to be broken, it holds those before the break.
     """
     decoder = json.JSONDecoder()
     n = len(text)
@@ -85,7 +90,7 @@ def split_array(text: str, convert=None) -> tuple[str, list]:
         except ValueError:
             return FILE_UNPARSABLE, []
         return (FILE_NOT_ARRAY if _skip_ws(text, end) == n else FILE_UNPARSABLE), []
-    out: list = []
+    out = [] if out is None else out
     i = _skip_ws(text, i + 1)
     if i < n and text[i] == "]":
         i += 1
@@ -189,58 +194,83 @@ def _entry_row(value: object, escaped: bool) -> tuple:
 
 
 _COLUMNS = [c.split()[0] for c in ELEMENT_SCHEMA.split(", ")]
+_ARROW = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
+_TYPES = [_ARROW[c.split()[1]] for c in ELEMENT_SCHEMA.split(", ")]
+# Columns that tell of the whole body; those of an element follow.
+_OF_BODY = _COLUMNS.index("entry_ord")
 # Nullable pandas dtypes, so large integers never pass through float64.
 _DTYPES = {
     "bigint": "Int64", "int": "Int32", "boolean": "boolean", "string": "object",
 }
-_COLUMN_DTYPES = [_DTYPES[c.split()[1]] for c in ELEMENT_SCHEMA.split(", ")]
+# Rows, and bytes of bodies, that are held as Python values at a time.
+_MOST_ROWS, _MOST_BYTES = 4000, 4 << 20
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    cols = list(zip(*rows))
-    return pd.DataFrame({
-        name: pd.array(list(values), dtype=dtype)
-        for name, dtype, values in zip(_COLUMNS, _COLUMN_DTYPES, cols)
-    })
+def _arrays(rows: list[tuple], types: list[pa.DataType]) -> list[pa.Array]:
+    return [pa.array(values, dtype) for values, dtype in zip(zip(*rows), types)]
 
 
-def _sampled(n: int, most: int | None) -> Iterable[int]:
-    """Positions of the first and last elements, `most` in all; an odd one more at the end."""
-    if most is None or n <= most:
-        return range(n)
-    return itertools.chain(range(most // 2), range(n - most + most // 2, n))
+class _Elements:
+    """The converted elements of one body with their positions, and their counts.
 
+    Most of a long body is held as Arrow columns, which are far smaller than
+    Python values. With `sample`, only so many elements stay: the first and
+    the last ones, an odd one more at the end.
+    """
 
-def _split_batches(batches: Iterator[pd.DataFrame], keep_text: bool, sample: int | None,
-                   rows_per_chunk: int = 20000) -> Iterator[pd.DataFrame]:
+    def __init__(self, sample: int | None):
+        self.n = self.with_uri = self.objects = 0
+        self.packed: list[list[pa.Array]] = []
+        self.rows: list[tuple] = []
+        self.first = None if sample is None else sample // 2
+        self.last: deque = deque(maxlen=None if sample is None else sample - sample // 2)
+
+    def append(self, row: tuple) -> None:
+        at, self.n = self.n, self.n + 1
+        self.with_uri += row[2]
+        self.objects += row[1] == "object"
+        if self.first is not None and at >= self.first:
+            self.last.append((at, *row))
+            return
+        self.rows.append((at, *row))
+        if len(self.rows) >= _MOST_ROWS:
+            self.packed.append(_arrays(self.rows, _TYPES[_OF_BODY:]))
+            self.rows = []
+
+
+def _split_batches(batches: Iterator[pa.RecordBatch], keep_text: bool, sample: int | None) -> Iterator[pa.RecordBatch]:
     def convert(value, text, start, end):
         escaped = text.find("\\u", start, end) != -1
         row = _entry_row(value, escaped)
         return (text[start:end] if keep_text or not row[1] else None,) + row
 
     rows: list[tuple] = []
-    for pdf in batches:
-        for archive_id, member_ord, path, body in zip(
-            pdf["archive_id"], pdf["member_ord"], pdf["path"], pdf["body"]
-        ):
-            raw = bytes(body)
+    held = 0
+    for batch in batches:
+        # one body at a time leaves the Arrow batch
+        for archive_id, member_ord, path, body in zip(*(batch.column(c) for c in ("archive_id", "member_ord", "path", "body"))):
+            raw = body.as_py()
+            elements = _Elements(sample)
             try:
-                status, elements = split_array(raw.decode("utf-8"), convert)
+                status, _ = split_array(raw.decode("utf-8"), convert, elements)
             except (UnicodeDecodeError, RecursionError):
-                status, elements = FILE_UNPARSABLE, []
-            n = len(elements) if status == FILE_OK else None
-            head = (int(archive_id), int(member_ord), path, len(raw), status, n)
-            with_uri = sum(1 for e in elements if e[2])
-            objects = sum(1 for e in elements if e[1] == "object")
-            counts = (with_uri, objects - with_uri, len(elements) - objects)
-            rows.append(head + counts + (None, None) + (None,) * 12)
-            for ord_ in _sampled(len(elements), sample):
-                rows.append(head + (None, None, None, ord_) + elements[ord_])
-            if len(rows) >= rows_per_chunk:
-                yield _frame(rows)
-                rows = []
+                status = FILE_UNPARSABLE
+            if status != FILE_OK:
+                elements = _Elements(sample)
+            head = (archive_id.as_py(), member_ord.as_py(), path.as_py(), len(raw), status, elements.n if status == FILE_OK else None)
+            counts = (elements.with_uri, elements.objects - elements.with_uri, elements.n - elements.objects)
+            rows.append(head + counts + (None,) * (len(_COLUMNS) - _OF_BODY))
+            head += (None,) * len(counts)
+            for columns in elements.packed:
+                same = [pa.repeat(pa.scalar(v, dtype), len(columns[0])) for v, dtype in zip(head, _TYPES)]
+                yield pa.record_batch(same + columns, _COLUMNS)
+            rows.extend(head + row for part in (elements.rows, elements.last) for row in part)
+            held += len(raw)
+            if len(rows) >= _MOST_ROWS or held >= _MOST_BYTES:
+                yield pa.record_batch(_arrays(rows, _TYPES), _COLUMNS)
+                rows, held = [], 0
     if rows:
-        yield _frame(rows)
+        yield pa.record_batch(_arrays(rows, _TYPES), _COLUMNS)
 
 
 def each_body_once(history_files: DataFrame) -> DataFrame:
@@ -276,7 +306,15 @@ def split_history_files(files: DataFrame, keep_text: bool = False, partitions: i
     src = files.select("archive_id", "member_ord", "path", "body")
     if partitions is not None:
         src = src.repartition(partitions)
-    return src.mapInPandas(lambda it: _split_batches(it, keep_text, sample), ELEMENT_SCHEMA)
+    return src.mapInArrow(lambda it: _split_batches(it, keep_text, sample), ELEMENT_SCHEMA)
+
+
+def few_bodies_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
+    """Actions in this block hand bodies to Python about 4 MB at a time.
+
+    Spark's own limit is 64 MB, of which a worker holds two batches at once.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_MOST_BYTES)})
 
 
 def elements_only(split: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from earshot.operators.archives import manifest
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
 from earshot.plans.imports import upload_gates
 from earshot.plans.store import PlayStore
-from earshot.sources.history import elements_only, split_history_files
+from earshot.sources.history import elements_only, few_bodies_at_a_time, split_history_files
 from earshot.sources.tables import HISTORY_FILES_SCHEMA, PLAY_COLUMNS
 from earshot.streaming.sources import stream_path
 
@@ -47,7 +47,8 @@ def import_batch(spark: SparkSession, batch: DataFrame, files: DataFrame, store:
     entries = with_fingerprint(parsed).join(meta, ["archive_id", "member_ord"])
     order = ["received_ts", "archive_id", "member_ord", "entry_ord"]
     winners = first_per_fingerprint(entries, order, STORE_FIELDS)
-    winners = reuse(winners)
+    with few_bodies_at_a_time(batch.sparkSession):
+        winners = reuse(winners)
     new = winners.join(store.held(winners), ["listener_id", "hash"], "left_anti")
     new = new.withColumn("play_id", F.lit(store.next_play_id()) + F.monotonically_increasing_id())
     staged = store.stage(new.select(*PLAY_COLUMNS), name)
