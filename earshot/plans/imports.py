@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from earshot.operators.archives import MAX_ZIP_FILE_UNCOMPRESSED_BYTES, detect_export_type, manifest, zip_audit
 from earshot.operators.ingest import STORE_FIELDS, first_per_fingerprint, with_fingerprint
 from earshot.sources.history import FILE_OK, few_bodies_at_a_time, split_history_files
+from earshot.sources.tables import no_rows
 from earshot.plans.store import PlayStore, list_dirs, path_exists, rename, touch
 
 ACCEPTED_MODES = ("historical_backfill", "ongoing_sync_prep")
@@ -103,10 +104,14 @@ def parse_uploads(spark: SparkSession, selected: DataFrame, files: DataFrame, hi
 
     Exactly repeated bodies give repeated entries with the same position.
     """
-    f = files.join(selected, "archive_id")
+    f = files.join(selected, "archive_id").select("archive_id", "member_ord", "file_ord", "path", "listener_id", "uploaded_ts", "kind")
+    # Read from a table of known size, a short list of files joins bodies and entries without exchanging them.
+    f.write.parquet(f"{path}-files")
+    f = spark.read.schema(f.schema).parquet(f"{path}-files")
     bodies = history_files.join(f.select("archive_id", "member_ord"), ["archive_id", "member_ord"], "left_semi")
     with few_bodies_at_a_time(spark):
-        split_history_files(bodies).drop("path").write.parquet(path)
+        # Splitting takes far longer than reading, so all cores share it however few files hold the bodies.
+        split_history_files(bodies, partitions=3 * spark.sparkContext.defaultParallelism).drop("path").write.parquet(path)
     parsed = spark.read.parquet(path)
     summary = parsed.filter(F.col("entry_ord").isNull()).dropDuplicates(["archive_id", "member_ord"])
     # ZIP rule 12: a JSON body longer than the per-file limit refuses its upload.
@@ -213,7 +218,7 @@ class Importer:
 
     def _reported(self, passes: dict[str, DataFrame], table: str, schema: str) -> DataFrame:
         """What the passes reported about the uploads that they finished."""
-        rows = self.spark.createDataFrame([], schema)
+        rows = no_rows(self.spark, schema)
         for k, (folder, finished) in enumerate(passes.items()):
             own = self.spark.read.schema(schema).parquet(f"{folder}/{table}").join(finished, "archive_id", "left_semi")
             rows = rows.unionByName(own) if k else own

@@ -94,7 +94,7 @@ def _sizes_at_start(spark: SparkSession, store: PlayStore, listeners: DataFrame,
     Listeners whose uploads came later are counted when they are first seen.
     """
     schema = "listener_id bigint, n_before bigint"
-    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else tables.no_rows(spark, schema)
     new = listeners.join(known, "listener_id", "left_anti")
     counted = new.join(store.sizes(new), "listener_id", "left").fillna(0, ["n_before"])
     counted.write.mode("append").parquet(path)

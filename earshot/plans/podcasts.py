@@ -23,7 +23,7 @@ _ORDER = ["uploaded_ts", "archive_id", "file_ord", "entry_ord"]
 def stored_podcasts(spark: SparkSession, store: str) -> DataFrame:
     """All podcast plays in the folder `store`; none if nothing was imported yet."""
     if not path_exists(spark, f"{store}/batches"):
-        return spark.createDataFrame([], PODCAST_SCHEMA)
+        return tables.no_rows(spark, PODCAST_SCHEMA)
     return spark.read.schema(f"{PODCAST_SCHEMA}, batch string").parquet(f"{store}/batches").drop("batch")
 
 

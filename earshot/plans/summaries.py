@@ -18,7 +18,7 @@ from earshot.functions.columns import in_month_range, text_month, track_identity
 from earshot.functions.workspace import reuse
 from earshot.operators import reports, stats
 from earshot.plans.store import UNDATED, PlayStore, path_exists, play_month, rename
-from earshot.sources.tables import PLAYS_SCHEMA
+from earshot.sources.tables import PLAYS_SCHEMA, no_rows
 
 #: odd_ts: the timestamp text itself where it isn't dated, as month ranges compare texts.
 KEYS = "listener_id bigint, month string, odd_ts string"
@@ -79,7 +79,7 @@ class StoreSummaries:
     def _read(self, table: str) -> DataFrame:
         schema, path = TABLES[table][0], f"{self.root}/{table}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(f"{schema}, batch string").parquet(path).drop("batch")
 
     def _within(self, start_month: str | None, end_month: str | None) -> Column:

@@ -305,7 +305,7 @@ def split_history_files(files: DataFrame, keep_text: bool = False, partitions: i
     """
     src = files.select("archive_id", "member_ord", "path", "body")
     if partitions is not None:
-        src = src.repartition(partitions)
+        src = src.repartition(partitions, "archive_id", "member_ord")
     return src.mapInArrow(lambda it: _split_batches(it, keep_text, sample), ELEMENT_SCHEMA)
 
 

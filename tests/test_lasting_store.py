@@ -14,6 +14,7 @@ from builders import make_plays
 from earshot.functions.columns import in_month_range
 from earshot.functions.workspace import run_folder
 from earshot.plans import imports, jobs, onboarding, store as stores
+from earshot.sources import tables
 
 
 def _three_months():
@@ -63,6 +64,22 @@ def test_restart_reads_only_unfinished_uploads(spark, monkeypatch):
         assert {(r.archive_id, r.inserted, r.total_rows) for r in done.files.collect()} == {(100, 3, 3), (101, 3, 6), (102, 1, 7)}
 
 
+def test_all_cores_share_the_bodies_of_one_file(spark):
+    t = Tables()
+    for k in range(12):
+        t.directory(100 + k, 7, [("f.json", [entry("2020-01-01T00:00:00Z", f"u{k}", k)])])
+    work = run_folder(spark, "test-spread")
+    assert onboarding.import_all(spark, t.write(spark), work).store.appended().count() == 12
+    (parsed,) = [d for d in stores.list_dirs(spark, f"{work}/parsed") if "-" not in d.rsplit("/", 1)[-1]]
+    assert len(spark.read.parquet(parsed).inputFiles()) > 4
+
+
+def test_empty_store_starts_no_python_worker(spark):
+    stored = onboarding.PlayStore(spark, run_folder(spark, "test-empty") + "/store").read()
+    assert stored.count() == 0 and stored.columns == tables.PLAY_COLUMNS
+    assert "ExistingRDD" not in _plan(stored)
+
+
 def _rows(store):
     return sorted(map(tuple, store.read().collect()), key=repr)
 
